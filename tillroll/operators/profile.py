@@ -122,15 +122,27 @@ def profile_completeness(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def approx_profile_distinct(df: DataFrame, table_name: str, relative_error: float = 0.01) -> DataFrame:
-    """Per column: exact rows and NULLs, approximate distinct non-NULL values
-    (HyperLogLog++ with the given relative standard deviation)."""
+    """Per column: exact rows and NULLs, approximate distinct non-NULL values.
+
+    Cells are unpivoted to (column, value as text) and each column keeps one
+    HyperLogLog++ sketch (relative standard deviation ``relative_error``);
+    tasks merge partial sketches, so the shuffle carries sketches, not values.
+    Text compares exactly, so distinct text stays distinct.
+    """
     cols = df.columns
-    agg = df.agg(F.count(F.lit(1)).alias("_rows"),
-                 *[F.approx_count_distinct(F.col(c), relative_error).alias(f"_d{i}") for i, c in enumerate(cols)],
-                 *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)])
-    structs = [F.struct(F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"),
-                        F.col("_rows").alias("row_count"), F.col(f"_n{i}").alias("null_count"),
-                        _pct(F.col(f"_n{i}"), F.col("_rows")).alias("null_percentage"),
-                        F.col(f"_d{i}").alias("approx_unique_values"))
-               for i, c in enumerate(cols)]
-    return _explode(agg, structs)
+    counts = df.agg(F.count(F.lit(1)).alias("_rows"),
+                    *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)])
+    nulls = counts.select("_rows", F.inline(F.array(*[
+        F.struct(F.lit(i).alias("position"), F.col(f"_n{i}").alias("null_count")) for i in range(len(cols))])))
+    cells = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("position"), F.col(c).cast("string").alias("value")) for i, c in enumerate(cols)])))
+    sketches = (cells.groupBy("position")
+                .agg(F.approx_count_distinct("value", relative_error).alias("approx_unique_values")))
+    names = df.sparkSession.createDataFrame(list(enumerate(cols)), "position int, column_name string")
+    return (nulls.join(F.broadcast(names), "position")
+            .join(sketches, "position", "left")
+            .select(F.lit(table_name).alias("table_name"), "column_name",
+                    F.col("_rows").alias("row_count"), "null_count",
+                    _pct(F.col("null_count"), F.col("_rows")).alias("null_percentage"),
+                    F.coalesce("approx_unique_values", F.lit(0)).alias("approx_unique_values"))
+            .orderBy("position"))

@@ -238,15 +238,17 @@ def dimension_scores(checks: DataFrame) -> DataFrame:
     grade = when_chain([(overall >= 99, "A+ (Excellent)"), (overall >= 95, "A (Very Good)"),
                         (overall >= 90, "B (Good)"), (overall >= 80, "C (Acceptable)")], "F (Needs Attention)")
     none = F.lit(None).cast("string")
+
+    def row(name: str, violations: Column, score_col: Column, grade_col: Column) -> Column:
+        return F.struct(F.lit(name).alias("dimension"), violations.cast("bigint").alias("violations"),
+                        score_col.alias("score"), grade_col.alias("grade"))
+
     return scored.select(F.inline(F.array(
-        F.struct(F.lit("completeness").alias("dimension"), F.col("completeness").alias("violations"),
-                 F.col("s_completeness").alias("score"), none.alias("grade")),
-        F.struct(F.lit("validity"), F.col("validity"), F.col("s_validity"), none),
-        F.struct(F.lit("consistency"), F.col("consistency"), F.col("s_consistency"), none),
-        F.struct(F.lit("uniqueness"), F.lit(None).cast("bigint"), F.col("s_uniqueness"), none),
-        F.struct(F.lit("overall"),
-                 (F.col("completeness") + F.col("validity") + F.col("consistency")).cast("bigint"),
-                 overall, grade))))
+        row("completeness", F.col("completeness"), F.col("s_completeness"), none),
+        row("validity", F.col("validity"), F.col("s_validity"), none),
+        row("consistency", F.col("consistency"), F.col("s_consistency"), none),
+        row("uniqueness", F.lit(None), F.col("s_uniqueness"), none),
+        row("overall", F.col("completeness") + F.col("validity") + F.col("consistency"), overall, grade))))
 
 
 GATE_GROUPS = {
@@ -360,9 +362,12 @@ def value_issues(tables: Tables, as_of: datetime | None = None) -> DataFrame:
     return (both.select(F.inline(F.array(
         F.struct(F.lit("Negative Order Amounts").alias("issue_type"), c("neg").alias("count"),
                  F.lit("CRITICAL").alias("severity")),
-        F.struct(F.lit("Invalid Product Prices"), c("price"), F.lit("CRITICAL")),
-        F.struct(F.lit("Zero/Negative Quantities"), c("qty"), F.lit("CRITICAL")),
-        F.struct(F.lit("Future Order Dates"), c("future"), F.lit("WARNING")))))
+        F.struct(F.lit("Invalid Product Prices").alias("issue_type"), c("price").alias("count"),
+                 F.lit("CRITICAL").alias("severity")),
+        F.struct(F.lit("Zero/Negative Quantities").alias("issue_type"), c("qty").alias("count"),
+                 F.lit("CRITICAL").alias("severity")),
+        F.struct(F.lit("Future Order Dates").alias("issue_type"), c("future").alias("count"),
+                 F.lit("WARNING").alias("severity")))))
             .filter(c("count") > 0)
             .select("issue_type", c("count").cast("bigint"), F.lit(0).cast(T.DecimalType(10, 2)).alias("percentage"),
                     "severity"))

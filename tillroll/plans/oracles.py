@@ -1,0 +1,3 @@
+"""Reference SQL of the queries, collected by name."""
+
+ORACLE_SQL: dict[str, str] = {}

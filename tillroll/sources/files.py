@@ -1,21 +1,28 @@
 """Writing tables and reports.
 
 :func:`save_table` never leaves a half-written table readable: each write goes
-to a new version folder and a small pointer file is switched only after the
-write succeeded.  Readers follow the pointer, so a failed or interrupted
-refresh leaves the previous version in place.  Old versions are kept; pruning
-them is left to the owner of the folder.
+to a new version folder, and a commit marker naming it is created only after
+the write succeeded.  Readers take the newest marker, so a failed or
+interrupted refresh leaves the previous version in place.  Nothing is ever
+deleted; pruning old versions is left to the owner of the folder.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.session import run_stamp
 
-POINTER = "_CURRENT"
+COMMITS = "_commits"
+
+
+def _stamp() -> str:
+    """A stamp that sorts in time order, unique per call."""
+    return datetime.now().strftime("%Y%m%d_%H%M%S_%f") + "_" + uuid.uuid4().hex[:6]
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -25,15 +32,15 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically (write a sibling, then rename)."""
+    """Create a small text file atomically: write a sibling, then rename it to
+    ``path``, which must not exist yet."""
     fs, target, jvm = _hadoop_fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(path + "." + run_stamp() + ".tmp")
-    out = fs.create(tmp, True)
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{_stamp()}.tmp")
+    out = fs.create(tmp, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
+    if not fs.rename(tmp, target):
+        raise RuntimeError(f"could not create {path}")
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -51,22 +58,57 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return "\n".join(lines)
 
 
-def save_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, target, _ = _hadoop_fs(spark, path)
+    return bool(fs.exists(target))
+
+
+def publish_folder(spark: SparkSession, staged: str, final: str) -> bool:
+    """Move a fully written folder to its final name in one rename.  Returns
+    False (and leaves ``staged`` alone) when ``final`` already exists."""
+    fs, target, jvm = _hadoop_fs(spark, final)
+    if fs.exists(target):
+        return False
+    fs.mkdirs(target.getParent())
+    return bool(fs.rename(jvm.org.apache.hadoop.fs.Path(staged), target))
+
+
+def save_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None,
+               fmt: str = "parquet", options: dict[str, str] | None = None) -> str:
     """Write ``df`` as a new version of table ``name`` under ``root`` and make
-    it current.  Returns the version folder."""
-    version = f"{root.rstrip('/')}/{name}/v_{run_stamp()}"
-    writer = df.write.mode("errorifexists")
+    it current by adding a commit marker.  Returns the version folder.
+
+    The marker is created only after the data is complete, so readers never
+    see a partial version, and a new version replaces the earlier one for
+    every reader without deleting it.
+    """
+    stamp = _stamp()
+    table = f"{root.rstrip('/')}/{name}"
+    version = f"{table}/v_{stamp}"
+    writer = df.write.mode("errorifexists").options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(version)
-    write_text(df.sparkSession, f"{root.rstrip('/')}/{name}/{POINTER}", version)
+    writer.format(fmt).save(version)
+    write_text(df.sparkSession, f"{table}/{COMMITS}/{stamp}", version)
     return version
 
 
+def current_version(spark: SparkSession, root: str, name: str) -> str | None:
+    """Folder of the newest committed version of a saved table."""
+    fs, folder, _ = _hadoop_fs(spark, f"{root.rstrip('/')}/{name}/{COMMITS}")
+    if not fs.exists(folder):
+        return None
+    marks = sorted(st.getPath().getName() for st in fs.listStatus(folder)
+                   if not st.getPath().getName().endswith(".tmp"))
+    if not marks:
+        return None
+    return read_text(spark, f"{root.rstrip('/')}/{name}/{COMMITS}/{marks[-1]}").strip()
+
+
 def load_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     """The current version of a saved table, or None if it was never saved."""
-    version = read_text(spark, f"{root.rstrip('/')}/{name}/{POINTER}")
-    return spark.read.parquet(version.strip()) if version else None
+    version = current_version(spark, root, name)
+    return spark.read.parquet(version) if version else None
 
 
 def save_json(df: DataFrame, root: str, name: str, stamp: str | None = None) -> str:
@@ -77,18 +119,23 @@ def save_json(df: DataFrame, root: str, name: str, stamp: str | None = None) ->
     return path
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header, overwriting earlier files; NULL is an empty cell and
-    fields holding commas, quotes or line breaks are quoted with doubled quotes.
-    Dates are yyyy-MM-dd and times yyyy-MM-dd HH:mm:ss."""
-    (df.write.mode("overwrite")
-       .option("header", True)
-       .option("quote", '"').option("escape", '"')
-       .option("nullValue", "").option("emptyValue", '""')
-       .option("dateFormat", "yyyy-MM-dd")
-       .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-       .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
-       .csv(path))
+# CSV layout of exported tables: a header; NULL as an empty cell; fields with
+# commas, quotes or line breaks quoted, quotes doubled; yyyy-MM-dd dates and
+# yyyy-MM-dd HH:mm:ss times.
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
+               "dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+               "timestampFormat": "yyyy-MM-dd HH:mm:ss"}
+
+
+def write_csv(df: DataFrame, root: str, name: str) -> str:
+    """Export ``df`` as CSV file ``name`` under ``root``.  Each export is a new
+    version that replaces the earlier one for readers of :func:`read_csv_export`."""
+    return save_table(df, root, name, fmt="csv", options=CSV_OPTIONS)
+
+
+def read_csv_export(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    version = current_version(spark, root, name)
+    return read_csv(spark, version) if version else None
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:

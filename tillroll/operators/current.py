@@ -2,7 +2,11 @@
 
 Stored tables can hold exact copies and several versions of one key.  The
 job keeps, per key, the row with the latest ``updated_at`` (then the latest
-``created_at``); exact copies collapse to one row.
+``created_at``); exact copies collapse to one row.  Versions that tie on both
+times are settled deterministically: the most complete row (fewest NULL
+cells) wins, then the smallest values column by column.  That tie-break reads
+every column; pass ``settle_ties=False`` for tables whose (key, updated_at)
+is known to be unique and only the needed columns will be read.
 
 Spark plans ``row_number() == 1`` with a partial group limit before the
 shuffle, so every map task forwards at most one row per key: a key that holds
@@ -17,8 +21,20 @@ from pyspark.sql import functions as F
 from tillroll.schemas import CUSTOMERS, ORDERS, PRODUCTS, TableSpec
 
 
-def current_rows(df: DataFrame, key: str, order_cols: tuple[str, ...] = ("updated_at", "created_at")) -> DataFrame:
-    window = Window.partitionBy(key).orderBy(*[F.col(c).desc_nulls_last() for c in order_cols])
+def version_order(df: DataFrame, key: str, order_cols: tuple[str, ...] = ("updated_at", "created_at"),
+                  settle_ties: bool = True) -> list[F.Column]:
+    """Newest version first, as described in the module docstring."""
+    order = [F.col(c).desc_nulls_last() for c in order_cols]
+    if settle_ties:
+        rest = [c for c in df.columns if c != key and c not in order_cols]
+        filled = sum((F.col(c).isNotNull().cast("int") for c in rest), F.lit(0))
+        order += [filled.desc()] + [F.col(c).asc_nulls_last() for c in rest]
+    return order
+
+
+def current_rows(df: DataFrame, key: str, order_cols: tuple[str, ...] = ("updated_at", "created_at"),
+                 settle_ties: bool = True) -> DataFrame:
+    window = Window.partitionBy(key).orderBy(*version_order(df, key, order_cols, settle_ties))
     return (df.withColumn("_version", F.row_number().over(window))
               .filter(F.col("_version") == 1)
               .drop("_version"))

@@ -112,7 +112,8 @@ def anomaly_summary(amount: DataFrame, quantity: DataFrame, spend: DataFrame, da
         rules.agg(F.lit("Business Rule Violations").alias("type"),
                   F.count_if(F.col("violations") > 0).alias("count"),
                   F.lit("WARNING").alias("severity"),
-                  F.concat_ws(", ", F.collect_list(F.when(F.col("violations") > 0, F.col("rule_name"))))
+                  F.concat_ws(", ", F.array_sort(F.collect_list(F.when(F.col("violations") > 0,
+                                                                       F.col("rule_name")))))
                   .alias("details")),
     ]
     out = parts[0]

@@ -42,7 +42,7 @@ def drop_duplicated_keys(df: DataFrame, key: str) -> DataFrame:
     """
     repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
                 .filter((F.col("_n") > 1) & F.col(key).isNotNull()).select(key))
-    return df.join(repeated, key, "left_anti")
+    return df.join(repeated, key, "left_anti").select(*df.columns)
 
 
 def drop_invalid_orders(orders: DataFrame) -> DataFrame:
@@ -72,7 +72,8 @@ def cascade_delete(parents: DataFrame, children: DataFrame, key: str,
     children with a NULL or unmatched key stay."""
     test = F.expr(condition) if isinstance(condition, str) else condition
     deleted = parents.filter(F.coalesce(test, F.lit(False))).select(key).distinct()
-    return parents.join(deleted, key, "left_anti"), children.join(deleted, key, "left_anti")
+    return (parents.join(deleted, key, "left_anti").select(*parents.columns),
+            children.join(deleted, key, "left_anti").select(*children.columns))
 
 
 def truncate(df: DataFrame) -> DataFrame:

@@ -35,9 +35,8 @@ def version_order(df: DataFrame, key: str, order_cols: tuple[str, ...] = ("updat
 def current_rows(df: DataFrame, key: str, order_cols: tuple[str, ...] = ("updated_at", "created_at"),
                  settle_ties: bool = True) -> DataFrame:
     window = Window.partitionBy(key).orderBy(*version_order(df, key, order_cols, settle_ties))
-    return (df.withColumn("_version", F.row_number().over(window))
-              .filter(F.col("_version") == 1)
-              .drop("_version"))
+    ranked = df.select("*", F.row_number().over(window).alias("_version"))
+    return ranked.where(F.col("_version") == 1).select(*df.columns)
 
 
 def current(df: DataFrame, spec: TableSpec) -> DataFrame:

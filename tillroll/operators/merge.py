@@ -39,6 +39,10 @@ from tillroll.operators.feeds import (
 from tillroll.schemas import CUSTOMERS, ORDERS, PRODUCTS, TableSpec
 
 
+# Batches settled between two checkpoints of the email state.
+CHECKPOINT_EVERY = 8
+
+
 @dataclass
 class LoadResult:
     """A merged table plus the figures of the load."""
@@ -90,8 +94,8 @@ def _email_rejections(base: DataFrame, candidates: DataFrame, batch_ids: list[in
 
     ``candidates`` are lines of batches that pass every line rule.  The state
     tracked here is (customer_id, email) of the customers those lines touch or
-    whose email they use; it is checkpointed after each batch so the plan does
-    not grow with the number of batches.
+    whose email they use; it is checkpointed every few batches so the plan
+    does not grow with the number of batches.
     """
     lines = candidates.select("batch_id", "line_no", "customer_id", "email")
     emails = lines.select("email").filter(F.col("email").isNotNull()).distinct()
@@ -100,7 +104,7 @@ def _email_rejections(base: DataFrame, candidates: DataFrame, batch_ids: list[in
              .unionByName(base.select("customer_id", "email").join(emails, "email", "left_semi"))
              .distinct())
     rejected = []
-    for batch in batch_ids:
+    for step, batch in enumerate(batch_ids, start=1):
         batch_lines = lines.filter(F.col("batch_id") == batch)
         winners = _latest_line(batch_lines, "customer_id").select("customer_id", "email")
         after = state.join(winners.select("customer_id"), "customer_id", "left_anti").unionByName(winners)
@@ -110,7 +114,7 @@ def _email_rejections(base: DataFrame, candidates: DataFrame, batch_ids: list[in
                  .join(holders, "email", "inner")
                  .filter((F.col("_lo") != F.col("customer_id")) | (F.col("_hi") != F.col("customer_id"))))
         if clash.isEmpty():
-            state = after.checkpoint()
+            state = after.checkpoint() if step % CHECKPOINT_EVERY == 0 else after
         else:
             rejected.append(batch)
     return rejected

@@ -10,16 +10,16 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import reconcile, summaries, views
 from tillroll.plans.common import Shop
-from tillroll.schemas import SUMMARY_TABLES
+from tillroll.schemas import BASE_TABLES, SUMMARY_TABLES
 from tillroll.session import run_folder
 from tillroll.sources.files import load_table, save_json, save_table
 from tillroll.sources.tables import read_base
-from tillroll.schemas import BASE_TABLES
 
 
 def customer_summary(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
@@ -175,19 +175,29 @@ def _summaries(shop: Shop) -> dict[str, DataFrame]:
 def refresh_summaries(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                       as_of: datetime | None = None) -> DataFrame:
     """Rebuild the four summary tables in full under ``out_dir`` and report each
-    one's row count.  Every table is written as a new version and switched in
-    only when complete, so a failed refresh leaves the previous one readable."""
+    one's row count.
+
+    The current rows of the three tables are computed once and kept (memory,
+    spilling to disk) while the four summaries are written.  Every table is
+    written as a new version and switched in only when complete, so a failed
+    refresh leaves the previous one readable; row counts are observed while
+    writing, so nothing is read back.
+    """
     out_dir = out_dir or run_folder(spark, "summaries")
     shop = Shop(spark, data_dir, as_of)
+    kept = [shop.customers.persist(StorageLevel.MEMORY_AND_DISK),
+            shop.products.persist(StorageLevel.MEMORY_AND_DISK),
+            shop.orders.persist(StorageLevel.MEMORY_AND_DISK)]
     counts = []
-    for name, df in _summaries(shop).items():
-        save_table(df, out_dir, name)
-        stored = load_table(spark, out_dir, name)
-        counts.append(stored.agg(F.lit(name).alias("summary_name"), F.count(F.lit(1)).alias("rows_written")))
-    out = counts[0]
-    for row in counts[1:]:
-        out = out.unionByName(row)
-    return out
+    try:
+        for name, df in _summaries(shop).items():
+            seen = Observation(name)
+            save_table(df.observe(seen, F.count(F.lit(1)).alias("rows")), out_dir, name)
+            counts.append((name, int(seen.get["rows"])))
+    finally:
+        for df in kept:
+            df.unpersist()
+    return spark.createDataFrame(counts, "summary_name string, rows_written bigint")
 
 
 def verify_aggregations(spark: SparkSession, data_dir: str, out_dir: str | None = None,

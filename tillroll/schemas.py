@@ -38,6 +38,7 @@ class TableSpec:
 
 
 _TS = T.TimestampNTZType()
+TimestampNTZ = _TS
 
 CUSTOMERS = TableSpec(
     name="customers",
@@ -115,10 +116,26 @@ ORDERS = TableSpec(
 
 BASE_TABLES = (CUSTOMERS, PRODUCTS, ORDERS)
 
+
+def feed_schema(spec: TableSpec, columns: list[str] | tuple[str, ...] | None = None,
+                received_at: bool = False) -> T.StructType:
+    """Raw feed layout: batch and line number, then every data column as text."""
+    fields = [T.StructField("batch_id", T.IntegerType()), T.StructField("line_no", T.LongType())]
+    fields += [T.StructField(c, T.StringType()) for c in (columns or spec.data_columns)]
+    if received_at:
+        fields.append(T.StructField("received_at", TimestampNTZ))
+    return T.StructType(fields)
+
 # Column order of an order CSV file or feed line: order_date follows total_amount.
 ORDER_FILE_COLUMNS = ("order_id", "customer_id", "product_id", "quantity", "unit_price",
                       "total_amount", "order_date", "payment_method", "order_status")
 
+FEED_SCHEMAS = {
+    CUSTOMERS.feed: feed_schema(CUSTOMERS),
+    PRODUCTS.feed: feed_schema(PRODUCTS),
+    ORDERS.feed: feed_schema(ORDERS, ORDER_FILE_COLUMNS, received_at=True),
+}
+
 # Columns declared NOT NULL (keys included), as a profile reports them.
 NOT_NULL_COLUMNS = {spec.name: set(spec.required) for spec in BASE_TABLES}
 

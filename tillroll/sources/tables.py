@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.schemas import CUSTOMERS, ORDERS, PRODUCTS, TableSpec
+from tillroll.schemas import CUSTOMERS, FEED_SCHEMAS, ORDERS, PRODUCTS, TableSpec
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,8 +20,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_base(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """A base table as stored, repeated rows included, in its declared column order."""
-    return read_table(spark, data_dir, spec.stored).select(*spec.columns)
+    """A base table as stored, repeated rows included, read with its declared
+    schema (no schema inference from file footers)."""
+    return spark.read.schema(spec.schema).parquet(table_path(data_dir, spec.stored))
 
 
 def stored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,4 +38,5 @@ def stored_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    return read_table(spark, data_dir, spec.feed)
+    """A raw feed with its declared layout: batch, line and text cells."""
+    return spark.read.schema(FEED_SCHEMAS[spec.feed]).parquet(table_path(data_dir, spec.feed))

@@ -8,7 +8,7 @@ from datetime import date, datetime
 
 import pytest
 
-from conftest import compare_with_sql, duck
+from comparing import compare_with_sql, duck
 from tillroll.plans import loading, streams
 from tillroll.plans import loading_sql as sql
 

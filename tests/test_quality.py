@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import compare_with_sql
+from comparing import compare_with_sql
 from tillroll.plans import quality
 from tillroll.plans import quality_sql as sql
 

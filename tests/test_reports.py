@@ -18,6 +18,7 @@ CASES = [
     ("daily_revenue_per_order", sql.DAILY_REVENUE_PER_ORDER_SQL, False),
     ("product_profitability", sql.PRODUCT_PROFITABILITY_SQL, False),
     ("period_sales_detail", sql.PERIOD_SALES_DETAIL_SQL, False),
+    ("monthly_sales_detail", sql.MONTHLY_SALES_DETAIL_SQL, False),
     ("top_customers", sql.TOP_CUSTOMERS_SQL, True),
     ("top_products", sql.TOP_PRODUCTS_SQL, True),
     ("customer_rfm_segments", sql.CUSTOMER_RFM_SEGMENTS_SQL, True),

@@ -65,6 +65,12 @@ def period_sales_detail(spark: SparkSession, data_dir: str, grain: str = "day")
     return summaries.period_sales_detail(Shop(spark, data_dir).orders, grain)
 
 
+def monthly_sales_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered sales per month with products sold, smallest and largest
+    order and a yyyy-MM label."""
+    return summaries.period_sales_detail(Shop(spark, data_dir).orders, "month")
+
+
 def top_customers(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     return views.top_customers(Shop(spark, data_dir, as_of).customer_summary())
 

@@ -191,6 +191,18 @@ SELECT CAST(order_date AS DATE) AS period_start, strftime(CAST(order_date AS DAT
        min(total_amount) AS min_order_value, max(total_amount) AS max_order_value
 FROM delivered GROUP BY 1"""
 
+MONTHLY_SALES_DETAIL_SQL = f"""
+WITH {CUR_ORDERS}, {DELIVERED}
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS period_start,
+       strftime(CAST(date_trunc('month', order_date) AS DATE), '%Y-%m') AS period_label,
+       CAST(count(*) AS BIGINT) AS total_orders, CAST(count(DISTINCT customer_id) AS BIGINT) AS unique_customers,
+       CAST(count(DISTINCT product_id) AS BIGINT) AS products_sold,
+       CAST(sum(total_amount) AS DECIMAL(22,2)) AS total_revenue,
+       CAST({exact_r2('sum(total_amount)', 'count(total_amount)')} AS DECIMAL(22,2)) AS avg_order_value,
+       CAST(sum(quantity) AS BIGINT) AS total_units,
+       min(total_amount) AS min_order_value, max(total_amount) AS max_order_value
+FROM delivered GROUP BY 1"""
+
 TOP_CUSTOMERS_SQL = f"""{CUSTOMER_SUMMARY_CTE}
 SELECT customer_id, customer_name, email, city, state, total_orders, total_spent, avg_order_value,
        days_since_last_order, customer_status,

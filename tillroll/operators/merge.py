@@ -21,7 +21,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import as_of_literal
@@ -45,18 +45,26 @@ CHECKPOINT_EVERY = 8
 
 @dataclass
 class LoadResult:
-    """A merged table plus the figures of the load."""
+    """A merged table plus what is needed to report the load.
+
+    ``added`` is filled while the merged table is written: the branch of the
+    merge that carries new keys counts them as they pass, so the figures need
+    no second pass over the table.
+    """
     table: DataFrame
-    rows_before: DataFrame          # one row: rows_before
+    added: Observation
     rows_processed: DataFrame       # one row: rows_processed
     rejected: DataFrame             # batch_id of every rejected batch
 
-    def stats(self, table_name: str) -> DataFrame:
-        after = self.table.agg(F.count(F.lit(1)).alias("rows_after"))
+    def stats(self, table_name: str, written: DataFrame) -> DataFrame:
+        """Load figures, given the merged table as written."""
+        added = int(self.added.get["added"])
+        after = written.agg(F.count(F.lit(1)).alias("rows_after"))
         rejected = self.rejected.agg(F.count(F.lit(1)).alias("batches_rejected"))
-        return (self.rows_before.crossJoin(self.rows_processed).crossJoin(after).crossJoin(rejected)
-                .select(F.lit(table_name).alias("table_name"), "rows_before", "rows_processed", "rows_after",
-                        (F.col("rows_after") - F.col("rows_before")).alias("rows_added"), "batches_rejected"))
+        return (after.crossJoin(self.rows_processed).crossJoin(rejected)
+                .select(F.lit(table_name).alias("table_name"),
+                        (F.col("rows_after") - F.lit(added)).alias("rows_before"), "rows_processed",
+                        "rows_after", F.lit(added).cast("bigint").alias("rows_added"), "batches_rejected"))
 
 
 def _typed_lines(feed: DataFrame, rules: FeedRules) -> DataFrame:
@@ -74,18 +82,20 @@ def _latest_line(lines: DataFrame, key: str) -> DataFrame:
     return lines.withColumn("_pick", F.row_number().over(order)).filter("_pick = 1").drop("_pick")
 
 
-def _upsert(base: DataFrame, winners: DataFrame, spec: TableSpec, as_of: datetime | None) -> DataFrame:
+def _upsert(base: DataFrame, winners: DataFrame, spec: TableSpec, as_of: datetime | None,
+            added: Observation) -> DataFrame:
     """Winners overwrite every data column; stored keys keep their audit times,
-    new keys get ``as_of`` for both."""
+    new keys get ``as_of`` for both.  New keys are counted into ``added``."""
     now = as_of_literal(as_of)
     key = spec.key
     times = base.select(key, F.col("created_at").alias("_c"), F.col("updated_at").alias("_u"))
     updated = (winners.select(*spec.data_columns)
                .join(times, key, "left")
+               .observe(added, F.count_if(F.col("_c").isNull()).alias("added"))
                .withColumn("created_at", F.coalesce("_c", now))
                .withColumn("updated_at", F.coalesce("_u", now))
                .select(*spec.columns))
-    untouched = base.join(winners.select(key), key, "left_anti")
+    untouched = base.join(winners.select(key), key, "left_anti").select(*spec.columns)
     return untouched.unionByName(updated)
 
 
@@ -133,9 +143,9 @@ def load_customers(stored: DataFrame, feed: DataFrame, as_of: datetime | None =
     rejected = bad_local.unionByName(
         spark.createDataFrame([(b,) for b in email_rejected], "batch_id int")).distinct()
     accepted = candidates.join(rejected, "batch_id", "left_anti")
-    merged = _upsert(base, _latest_line(accepted, "customer_id"), CUSTOMERS, as_of)
-    return LoadResult(merged, base.agg(F.count(F.lit(1)).alias("rows_before")),
-                      feed.agg(F.count(F.lit(1)).alias("rows_processed")), rejected)
+    added = Observation("customers_added")
+    merged = _upsert(base, _latest_line(accepted, "customer_id"), CUSTOMERS, as_of, added)
+    return LoadResult(merged, added, feed.agg(F.count(F.lit(1)).alias("rows_processed")), rejected)
 
 
 def load_products(stored: DataFrame, feed: DataFrame, as_of: datetime | None = None) -> LoadResult:
@@ -145,9 +155,9 @@ def load_products(stored: DataFrame, feed: DataFrame, as_of: datetime | None = N
     lines = _typed_lines(feed, PRODUCT_FEED)
     rejected = _bad_batches(lines, F.size("_violations") > 0)
     accepted = lines.join(rejected, "batch_id", "left_anti")
-    merged = _upsert(base, _latest_line(accepted, "product_id"), PRODUCTS, as_of)
-    return LoadResult(merged, base.agg(F.count(F.lit(1)).alias("rows_before")),
-                      feed.agg(F.count(F.lit(1)).alias("rows_processed")), rejected)
+    added = Observation("products_added")
+    merged = _upsert(base, _latest_line(accepted, "product_id"), PRODUCTS, as_of, added)
+    return LoadResult(merged, added, feed.agg(F.count(F.lit(1)).alias("rows_processed")), rejected)
 
 
 def typed_order_lines(feed: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -180,5 +190,6 @@ def load_orders(stored: DataFrame, feed: DataFrame, customers: DataFrame, produc
     or product; insert unseen order ids only; stored rows never change."""
     base = current(stored, ORDERS)
     inserted, rejected = new_orders(typed_order_lines(feed, customers, products), base, as_of)
-    return LoadResult(base.unionByName(inserted), base.agg(F.count(F.lit(1)).alias("rows_before")),
-                      feed.agg(F.count(F.lit(1)).alias("rows_processed")), rejected)
+    added = Observation("orders_added")
+    merged = base.unionByName(inserted.observe(added, F.count(F.lit(1)).alias("added")))
+    return LoadResult(merged, added, feed.agg(F.count(F.lit(1)).alias("rows_processed")), rejected)

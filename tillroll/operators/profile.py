@@ -29,30 +29,57 @@ def _explode(df: DataFrame, structs: list[Column]) -> DataFrame:
     return df.select(F.inline(F.array(*structs)))
 
 
-def profile_table(df: DataFrame, table_name: str, not_null: set[str] | None = None) -> DataFrame:
-    """Per column: position, Spark type name, declared nullability, rows,
-    exact distinct non-NULL values, NULL count and NULL share.
+def _cells(df: DataFrame, table_name: str) -> DataFrame:
+    """Every cell as (table_name, position, value as text); NULL stays NULL.
 
-    ``not_null`` names the columns declared NOT NULL (parquet reads every
-    column as nullable, so the declaration comes from the table spec);
-    ``None`` marks every column nullable.
+    Text forms are exact per type (decimals keep their scale, times their
+    fraction), so distinct values stay distinct.
     """
-    not_null = not_null or set()
-    cols = df.columns
-    agg = df.agg(F.count(F.lit(1)).alias("_rows"),
-                 *[F.countDistinct(F.col(c)).alias(f"_d{i}") for i, c in enumerate(cols)],
-                 *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)])
-    structs = [F.struct(F.lit(table_name).alias("table_name"),
-                        F.lit(c).alias("column_name"),
-                        F.lit(i + 1).cast("int").alias("position"),
-                        F.lit(df.schema[c].dataType.simpleString()).alias("data_type"),
-                        F.lit(c not in not_null).alias("nullable"),
-                        F.col("_rows").alias("row_count"),
-                        F.col(f"_d{i}").alias("unique_values"),
-                        F.col(f"_n{i}").alias("null_count"),
-                        _pct(F.col(f"_n{i}"), F.col("_rows")).alias("null_percentage"))
-               for i, c in enumerate(cols)]
-    return _explode(agg, structs)
+    return df.select(F.inline(F.array(*[
+        F.struct(F.lit(table_name).alias("table_name"), F.lit(i + 1).alias("position"),
+                 F.col(c).cast("string").alias("value"))
+        for i, c in enumerate(df.columns)])))
+
+
+def profile_tables(tables: list[tuple[str, DataFrame, set[str] | None]]) -> DataFrame:
+    """Per table and column: position, Spark type name, declared nullability,
+    rows, exact distinct non-NULL values, NULL count and NULL share.
+
+    All tables are profiled in one job: their cells are counted per (table,
+    column, value) -- repeats collapse inside each task before the shuffle,
+    so a value filling a third of a column costs one row per task -- and then
+    per (table, column).  ``not_null`` names the columns declared NOT NULL
+    (parquet reads every column as nullable); ``None`` marks all nullable.
+    """
+    spark = tables[0][1].sparkSession
+    cells = None
+    meta = []
+    rows = None
+    for name, df, not_null in tables:
+        part = _cells(df, name)
+        cells = part if cells is None else cells.unionByName(part)
+        count = df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
+        rows = count if rows is None else rows.unionByName(count)
+        meta += [(name, c, i + 1, df.schema[c].dataType.simpleString(), c not in (not_null or set()))
+                 for i, c in enumerate(df.columns)]
+    per_value = cells.groupBy("table_name", "position", "value").agg(F.count(F.lit(1)).alias("_n"))
+    per_column = (per_value.groupBy("table_name", "position")
+                  .agg(F.count("value").alias("unique_values"),
+                       F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0))
+                       .alias("null_count")))
+    columns = spark.createDataFrame(
+        meta, "table_name string, column_name string, position int, data_type string, nullable boolean")
+    return (columns.join(F.broadcast(rows), "table_name")
+            .join(per_column, ["table_name", "position"], "left")
+            .select("table_name", "column_name", "position", "data_type", "nullable", "row_count",
+                    F.coalesce("unique_values", F.lit(0)).cast("bigint").alias("unique_values"),
+                    F.coalesce("null_count", F.lit(0)).cast("bigint").alias("null_count"),
+                    _pct(F.coalesce("null_count", F.lit(0)), F.col("row_count")).alias("null_percentage")))
+
+
+def profile_table(df: DataFrame, table_name: str, not_null: set[str] | None = None) -> DataFrame:
+    """The profile of one table; see :func:`profile_tables`."""
+    return profile_tables([(table_name, df, not_null)])
 
 
 def _is_numeric(dtype: T.DataType) -> bool:

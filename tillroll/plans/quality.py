@@ -196,8 +196,8 @@ def _each_base(spark: SparkSession, data_dir: str, fn) -> DataFrame:
 
 
 def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _each_base(spark, data_dir,
-                      lambda df, spec: profile.profile_table(df, spec.name, NOT_NULL_COLUMNS[spec.name]))
+    return profile.profile_tables([(spec.name, read_base(spark, data_dir, spec), NOT_NULL_COLUMNS[spec.name])
+                                   for spec in BASE_TABLES])
 
 
 def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,20 +224,17 @@ def profile_all_tables(spark: SparkSession, data_dir: str, as_of: datetime | Non
     parts = []
     for spec in BASE_TABLES:
         try:
-            parts.append(profile.profile_table(read_base(spark, data_dir, spec), spec.name,
-                                               NOT_NULL_COLUMNS[spec.name]))
+            parts.append((spec.name, read_base(spark, data_dir, spec), NOT_NULL_COLUMNS[spec.name]))
         except PySparkException:
             continue
     for name in ("customer_summary", "product_summary", "daily_sales_summary", "monthly_sales_summary"):
         try:
-            parts.append(profile.profile_table(getattr(shop, name)(), name, None))
+            parts.append((name, getattr(shop, name)(), None))
         except PySparkException:
             continue
     if not parts:
         raise RuntimeError(f"no table in {data_dir} could be read")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = profile.profile_tables(parts)
     out = out.cache()
     save_json(out, out_dir or run_folder(spark, "profile"), "profile")
     return out

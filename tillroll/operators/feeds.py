@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import PARSERS, parse_failed
@@ -73,6 +73,34 @@ ORDER_FEED = FeedRules(
 FEED_RULES = {"customers": CUSTOMER_FEED, "products": PRODUCT_FEED, "orders": ORDER_FEED}
 
 
+def read_csv_batch(spark, path: str, rules: FeedRules, batch_id: int = 1) -> DataFrame:
+    """A CSV file with a header as feed lines: every cell as text, columns bound
+    by the header's names (their order in the file does not matter), an empty
+    cell as NULL, plus ``batch_id`` and a 1-based ``line_no``.
+
+    Line numbers follow the order in which Spark reads the file's splits
+    (for one file, the file's own order) and are computed without moving the
+    rows: each split's row index plus the row counts of the splits before it.
+    """
+    from tillroll.sources.files import read_csv
+    raw = read_csv(spark, path)
+    unknown = [c for c in raw.columns if c not in rules.columns]
+    if unknown:
+        raise ValueError(f"unknown columns in {path}: {unknown}")
+    # Row index inside each split plus the rows of all earlier splits.  The
+    # offsets table has one row per split, so broadcasting it is bounded.
+    ids = raw.select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_id"))
+    sizes = ids.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    ordered = (ids.join(F.broadcast(offsets), "_part")
+               .withColumn("line_no", (F.col("_offset") + F.col("_id") - F.shiftleft(F.col("_part").cast("long"), 33)
+                                       + 1).cast("long")))
+    return ordered.select(F.lit(batch_id).cast("int").alias("batch_id"), "line_no",
+                          *[(F.col(c) if c in raw.columns else F.lit(None).cast("string")).alias(c)
+                            for c in rules.columns])
+
+
 def distinct_lines(feed: DataFrame) -> DataFrame:
     """A file line delivered twice (same batch and line number, every cell
     equal) counts once."""

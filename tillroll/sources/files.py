@@ -121,10 +121,12 @@ def save_json(df: DataFrame, root: str, name: str, stamp: str | None = None) ->
 
 # CSV layout of exported tables: a header; NULL as an empty cell; fields with
 # commas, quotes or line breaks quoted, quotes doubled; yyyy-MM-dd dates and
-# yyyy-MM-dd HH:mm:ss times.
+# yyyy-MM-dd HH:mm:ss times; text kept exactly (Spark's writer would
+# otherwise strip leading and trailing spaces).
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
                "dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
-               "timestampFormat": "yyyy-MM-dd HH:mm:ss"}
+               "timestampFormat": "yyyy-MM-dd HH:mm:ss", "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_csv(df: DataFrame, root: str, name: str) -> str:
@@ -142,7 +144,8 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """A CSV file with a header, every column as text; bind columns by name
     afterwards (the header, not the position, decides)."""
     return (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-            .option("multiLine", True).option("inferSchema", False).csv(path))
+            .option("multiLine", True).option("inferSchema", False)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def dumps_rows(rows: list[dict]) -> str:

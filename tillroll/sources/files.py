@@ -63,6 +63,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(target))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, target, _ = _hadoop_fs(spark, path)
+    fs.mkdirs(target)
+
+
 def publish_folder(spark: SparkSession, staged: str, final: str) -> bool:
     """Move a fully written folder to its final name in one rename.  Returns
     False (and leaves ``staged`` alone) when ``final`` already exists."""

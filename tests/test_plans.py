@@ -50,3 +50,17 @@ def test_rules_scan_each_table_in_one_aggregate(spark, sf001):
     checks = quality.check_validity(spark, sf001)
     scans = plan_text(checks).count("FileScan parquet")
     assert scans <= 3
+
+
+def test_top_values_keep_k_rows_per_task(spark, sf001):
+    text = plan_text(quality.profile_top_values(spark, sf001))
+    assert "WindowGroupLimit" in text
+
+
+def test_stream_ids_are_broadcast_not_shuffled(spark, sf001):
+    from tillroll.schemas import FEED_SCHEMAS
+    from tillroll.streaming.ingest import ACCEPTED_SCHEMA, ingest_batch
+    feed = spark.read.schema(FEED_SCHEMAS["purchase_feed"]).parquet(f"{sf001}/purchase_feed.parquet")
+    accepted, _ = ingest_batch(feed, stored_orders(spark, sf001), spark.createDataFrame([], ACCEPTED_SCHEMA))
+    text = plan_text(accepted)
+    assert "BroadcastHashJoin" in text and "LeftSemi" in text

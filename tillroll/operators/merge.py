@@ -37,6 +37,7 @@ from tillroll.operators.feeds import (
     row_violations,
 )
 from tillroll.schemas import CUSTOMERS, ORDERS, PRODUCTS, TableSpec
+from tillroll.session import shared_folder
 
 
 # Batches settled between two checkpoints of the email state.
@@ -134,6 +135,7 @@ def load_customers(stored: DataFrame, feed: DataFrame, as_of: datetime | None =
     """Merge customer batches: reject a batch with any bad line or one that
     leaves an email with two customers; upsert the newest line per id."""
     spark = stored.sparkSession
+    shared_folder(spark)            # the email state is checkpointed there
     base = current(stored, CUSTOMERS)
     lines = _typed_lines(feed, CUSTOMER_FEED)
     bad_local = _bad_batches(lines, F.size("_violations") > 0)

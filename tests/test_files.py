@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from decimal import Decimal as D
+
+import pytest
 from pyspark.sql import functions as F
 
 from comparing import assert_same_rows
@@ -48,3 +51,24 @@ def test_views_answer_parameterised_sql(spark, sf001):
                           {"s": "Champions"}).first().n
     assert champions >= 0
     assert ORDERS.stored == "purchases"
+
+
+def test_csv_binds_by_header_and_fills_defaults(spark, tmp_path):
+    # product lines made up for this test; columns in a different order, no stock column
+    path = tmp_path / "products.csv"
+    path.write_text('price,product_id,product_name,category,supplier\n'
+                    '"1,299.00",7,"Lamp, ""big""",Home ,"North\nYard"\n'
+                    '12.50,8,Cup,Kitchen,\n')
+    lines = feeds.read_csv_batch(spark, str(path), feeds.PRODUCT_FEED, batch_id=3)
+    typed = {r.product_id: r for r in feeds.conform(lines, feeds.PRODUCT_FEED).collect()}
+    assert typed[7].bad_columns == ["price"] and typed[7].price is None
+    assert typed[7].product_name == 'Lamp, "big"' and typed[7].category == "Home " and typed[7].supplier == "North\nYard"
+    assert typed[8].price == D("12.50") and typed[8].stock_quantity == 0 and typed[8].supplier is None
+    assert sorted(r.line_no for r in lines.collect()) == [1, 2]
+
+
+def test_csv_with_unknown_column_is_refused(spark, tmp_path):
+    path = tmp_path / "orders.csv"
+    path.write_text("order_id,discount_applied\n1,5\n")
+    with pytest.raises(ValueError):
+        feeds.read_csv_batch(spark, str(path), feeds.ORDER_FEED)

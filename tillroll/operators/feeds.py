@@ -87,6 +87,7 @@ def read_csv_batch(spark, path: str, rules: FeedRules, batch_id: int = 1) -> Dat
     unknown = [c for c in raw.columns if c not in rules.columns]
     if unknown:
         raise ValueError(f"unknown columns in {path}: {unknown}")
+    present = [c for c in rules.columns if c in raw.columns]
     # Row index inside each split plus the rows of all earlier splits.  The
     # offsets table has one row per split, so broadcasting it is bounded.
     ids = raw.select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_id"))
@@ -96,9 +97,7 @@ def read_csv_batch(spark, path: str, rules: FeedRules, batch_id: int = 1) -> Dat
     ordered = (ids.join(F.broadcast(offsets), "_part")
                .withColumn("line_no", (F.col("_offset") + F.col("_id") - F.shiftleft(F.col("_part").cast("long"), 33)
                                        + 1).cast("long")))
-    return ordered.select(F.lit(batch_id).cast("int").alias("batch_id"), "line_no",
-                          *[(F.col(c) if c in raw.columns else F.lit(None).cast("string")).alias(c)
-                            for c in rules.columns])
+    return ordered.select(F.lit(batch_id).cast("int").alias("batch_id"), "line_no", *present)
 
 
 def distinct_lines(feed: DataFrame) -> DataFrame:
@@ -112,7 +111,9 @@ def conform(feed: DataFrame, rules: FeedRules, keep: tuple[str, ...] = ("batch_i
 
     Returns ``keep`` columns, the typed data columns in feed order and
     ``bad_columns``: names of present cells that did not parse, in parse order.
-    Columns are bound by name, so the feed's own column order does not matter.
+    Columns are bound by name, so the feed's own column order does not matter;
+    a column absent from the feed gets the table's default (or NULL), and a
+    column the table does not know is an error.
     """
     unknown = [c for c in feed.columns if c not in rules.columns and c not in keep
                and c not in ("batch_id", "line_no", "received_at")]
@@ -121,7 +122,8 @@ def conform(feed: DataFrame, rules: FeedRules, keep: tuple[str, ...] = ("batch_i
     typed = []
     failures = {}
     for col in rules.columns:
-        raw = F.col(col) if col in feed.columns else F.lit(None).cast("string")
+        # a column missing from the file takes the table's default, else NULL
+        raw = F.col(col) if col in feed.columns else F.lit(rules.spec.defaults.get(col)).cast("string")
         if col in rules.kinds:
             value = PARSERS[rules.kinds[col]](raw)
             failures[col] = parse_failed(raw, value)

@@ -22,6 +22,7 @@ class TableSpec:
     not_null: tuple[str, ...]       # besides the key
     lengths: dict[str, int] = field(default_factory=dict)
     feed: str | None = None         # raw batch table that feeds it
+    defaults: dict[str, str] = field(default_factory=dict)   # for a column absent from a file
 
     @property
     def columns(self) -> list[str]:
@@ -88,6 +89,7 @@ PRODUCTS = TableSpec(
     lengths={"product_name": 255, "category": 100, "subcategory": 100,
              "brand": 100, "supplier": 255},
     feed="merchandise_feed",
+    defaults={"stock_quantity": "0"},
 )
 
 ORDERS = TableSpec(
@@ -112,6 +114,7 @@ ORDERS = TableSpec(
     # VARCHAR limits of the order table
     lengths={"payment_method": 50, "order_status": 50},
     feed="purchase_feed",
+    defaults={"order_status": "Processing"},
 )
 
 BASE_TABLES = (CUSTOMERS, PRODUCTS, ORDERS)

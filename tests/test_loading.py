@@ -143,3 +143,29 @@ def test_customer_load_matches_replay(spark, request, folder):
             if hasattr(want, "date") and col == "registration_date":
                 want = want.date()
             assert got[key][col] == want, (key, col, got[key][col], want)
+
+
+def test_email_rule_depends_on_earlier_batches(spark):
+    from tillroll.operators.merge import load_customers
+    from tillroll.schemas import CUSTOMERS, FEED_SCHEMAS
+
+    # customers and feed lines made up for this test
+    t0 = datetime(2024, 1, 1)
+    stored = spark.createDataFrame(
+        [(1, "Ann", "A", "e@x.example", None, None, None, None, None, 30, None, t0, t0),
+         (2, "Bo", "B", "b@x.example", None, None, None, None, None, 30, None, t0, t0)], CUSTOMERS.schema)
+
+    def line(batch, no, cid, email):
+        return (batch, no, cid, "N", "M", email, None, None, None, None, None, "40", None)
+
+    feed = spark.createDataFrame([
+        line(1, 1, "1", "f@x.example"),      # Ann moves off e
+        line(2, 1, "2", "e@x.example"),      # Bo takes e: free only because batch 1 ran
+        line(3, 1, "3", "e@x.example"),      # a new customer wants e: Bo holds it
+        line(3, 2, "4", "g@x.example"),
+        line(4, 1, "5", "h@x.example"),      # no contested email at all
+    ], FEED_SCHEMAS["shopper_feed"])
+    result = load_customers(stored, feed, datetime(2024, 6, 30))
+    emails = {r.customer_id: r.email for r in result.table.collect()}
+    assert emails == {1: "f@x.example", 2: "e@x.example", 5: "h@x.example"}
+    assert [r.batch_id for r in result.rejected.collect()] == [3]

@@ -100,15 +100,40 @@ def _upsert(base: DataFrame, winners: DataFrame, spec: TableSpec, as_of: datetim
     return untouched.unionByName(updated)
 
 
-def _email_rejections(base: DataFrame, candidates: DataFrame, batch_ids: list[int]) -> list[int]:
+def _contested_batches(base: DataFrame, lines: DataFrame) -> list[int]:
+    """Batches whose acceptance can depend on the unique-email rule.
+
+    An email is contested when two or more customer ids hold it across the
+    stored rows and the feed lines.  Only a batch with a line that uses a
+    contested email, or that touches an id holding one, can meet a conflict
+    or change who holds a contested email; every other batch passes the rule
+    in any order.  The list returned is of batch ids only.
+    """
+    pairs = (base.select("customer_id", "email").unionByName(lines.select("customer_id", "email"))
+             .filter(F.col("email").isNotNull()).distinct())
+    contested = (pairs.groupBy("email").agg(F.count(F.lit(1)).alias("_ids"))
+                 .filter(F.col("_ids") > 1).select("email"))
+    holders = pairs.join(contested, "email", "left_semi").select("customer_id").distinct()
+    batches = (lines.join(contested, "email", "left_semi").select("batch_id")
+               .unionByName(lines.join(holders, "customer_id", "left_semi").select("batch_id")).distinct())
+    return [r.batch_id for r in batches.orderBy("batch_id").collect()]
+
+
+def _email_rejections(base: DataFrame, candidates: DataFrame) -> list[int]:
     """Batches whose lines leave an email with another customer id afterwards.
 
-    ``candidates`` are lines of batches that pass every line rule.  The state
-    tracked here is (customer_id, email) of the customers those lines touch or
-    whose email they use; it is checkpointed every few batches so the plan
-    does not grow with the number of batches.
+    ``candidates`` are lines of batches that pass every line rule.  Only the
+    contested batches are replayed, in order; the state tracked is (customer_id,
+    email) of the customers their lines touch or whose email they use, and it
+    is checkpointed every few batches so the plan does not grow with the
+    number of batches.
     """
     lines = candidates.select("batch_id", "line_no", "customer_id", "email")
+    batch_ids = _contested_batches(base, lines)
+    if not batch_ids:
+        return []
+    lines = lines.join(F.broadcast(lines.sparkSession.createDataFrame([(b,) for b in batch_ids], "batch_id int")),
+                       "batch_id", "left_semi").checkpoint()
     emails = lines.select("email").filter(F.col("email").isNotNull()).distinct()
     ids = lines.select("customer_id").distinct()
     state = (base.select("customer_id", "email").join(ids, "customer_id", "left_semi")
@@ -139,9 +164,8 @@ def load_customers(stored: DataFrame, feed: DataFrame, as_of: datetime | None =
     base = current(stored, CUSTOMERS)
     lines = _typed_lines(feed, CUSTOMER_FEED)
     bad_local = _bad_batches(lines, F.size("_violations") > 0)
-    candidates = lines.join(bad_local, "batch_id", "left_anti").checkpoint()
-    batch_ids = [r.batch_id for r in candidates.select("batch_id").distinct().orderBy("batch_id").collect()]
-    email_rejected = _email_rejections(base, candidates, batch_ids)
+    candidates = lines.join(bad_local, "batch_id", "left_anti")
+    email_rejected = _email_rejections(base, candidates)
     rejected = bad_local.unionByName(
         spark.createDataFrame([(b,) for b in email_rejected], "batch_id int")).distinct()
     accepted = candidates.join(rejected, "batch_id", "left_anti")

@@ -34,6 +34,7 @@ CASES = [
     ("profile_numeric", sql.PROFILE_NUMERIC_SQL, False),
     ("profile_top_values", sql.PROFILE_TOP_VALUES_SQL, False),
     ("profile_completeness", sql.PROFILE_COMPLETENESS_SQL, False),
+    ("profile_all_tables", sql.PROFILE_ALL_TABLES_SQL, False),
 ]
 
 

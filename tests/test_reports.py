@@ -43,6 +43,7 @@ CASES = [
     ("reconcile_product_revenue", sql.RECONCILE_PRODUCT_REVENUE_SQL, False),
     ("batch_metrics", sql.BATCH_METRICS_SQL, False),
     ("table_row_counts", sql.TABLE_ROW_COUNTS_SQL, False),
+    ("verify_aggregations", sql.VERIFY_AGGREGATIONS_SQL, False),
 ]
 
 

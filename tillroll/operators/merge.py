@@ -18,9 +18,10 @@ table is then merged once.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
@@ -56,6 +57,12 @@ class LoadResult:
     added: Observation
     rows_processed: DataFrame       # one row: rows_processed
     rejected: DataFrame             # batch_id of every rejected batch
+    kept: list[DataFrame] = field(default_factory=list)
+
+    def release(self) -> None:
+        """Drop intermediate results kept for the merge; call after writing."""
+        for df in self.kept:
+            df.unpersist()
 
     def stats(self, table_name: str, written: DataFrame) -> DataFrame:
         """Load figures, given the merged table as written."""
@@ -103,14 +110,17 @@ def _upsert(base: DataFrame, winners: DataFrame, spec: TableSpec, as_of: datetim
 def _contested_batches(base: DataFrame, lines: DataFrame) -> list[int]:
     """Batches whose acceptance can depend on the unique-email rule.
 
-    An email is contested when two or more customer ids hold it across the
-    stored rows and the feed lines.  Only a batch with a line that uses a
+    An email of a feed line is contested when two or more customer ids hold it
+    across the stored rows and the feed lines (stored emails that no line uses
+    cannot cause a conflict and are never grouped).  Only a batch with a line that uses a
     contested email, or that touches an id holding one, can meet a conflict
     or change who holds a contested email; every other batch passes the rule
     in any order.  The list returned is of batch ids only.
     """
-    pairs = (base.select("customer_id", "email").unionByName(lines.select("customer_id", "email"))
-             .filter(F.col("email").isNotNull()).distinct())
+    line_pairs = lines.select("customer_id", "email").filter(F.col("email").isNotNull())
+    stored_pairs = base.select("customer_id", "email").join(line_pairs.select("email").distinct(), "email",
+                                                           "left_semi")
+    pairs = stored_pairs.unionByName(line_pairs).distinct()
     contested = (pairs.groupBy("email").agg(F.count(F.lit(1)).alias("_ids"))
                  .filter(F.col("_ids") > 1).select("email"))
     holders = pairs.join(contested, "email", "left_semi").select("customer_id").distinct()
@@ -161,7 +171,7 @@ def load_customers(stored: DataFrame, feed: DataFrame, as_of: datetime | None =
     leaves an email with two customers; upsert the newest line per id."""
     spark = stored.sparkSession
     shared_folder(spark)            # the email state is checkpointed there
-    base = current(stored, CUSTOMERS)
+    base = current(stored, CUSTOMERS).persist(StorageLevel.MEMORY_AND_DISK)
     lines = _typed_lines(feed, CUSTOMER_FEED)
     bad_local = _bad_batches(lines, F.size("_violations") > 0)
     candidates = lines.join(bad_local, "batch_id", "left_anti")
@@ -171,7 +181,7 @@ def load_customers(stored: DataFrame, feed: DataFrame, as_of: datetime | None =
     accepted = candidates.join(rejected, "batch_id", "left_anti")
     added = Observation("customers_added")
     merged = _upsert(base, _latest_line(accepted, "customer_id"), CUSTOMERS, as_of, added)
-    return LoadResult(merged, added, feed.agg(F.count(F.lit(1)).alias("rows_processed")), rejected)
+    return LoadResult(merged, added, feed.agg(F.count(F.lit(1)).alias("rows_processed")), rejected, [base])
 
 
 def load_products(stored: DataFrame, feed: DataFrame, as_of: datetime | None = None) -> LoadResult:
@@ -214,8 +224,8 @@ def load_orders(stored: DataFrame, feed: DataFrame, customers: DataFrame, produc
                 as_of: datetime | None = None) -> LoadResult:
     """Add order batches: reject a batch with any bad line or unknown customer
     or product; insert unseen order ids only; stored rows never change."""
-    base = current(stored, ORDERS)
+    base = current(stored, ORDERS).persist(StorageLevel.MEMORY_AND_DISK)
     inserted, rejected = new_orders(typed_order_lines(feed, customers, products), base, as_of)
     added = Observation("orders_added")
     merged = base.unionByName(inserted.observe(added, F.count(F.lit(1)).alias("added")))
-    return LoadResult(merged, added, feed.agg(F.count(F.lit(1)).alias("rows_processed")), rejected)
+    return LoadResult(merged, added, feed.agg(F.count(F.lit(1)).alias("rows_processed")), rejected, [base])

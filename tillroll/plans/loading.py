@@ -104,6 +104,7 @@ def enforce_order_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _write_load(spark: SparkSession, result: merge.LoadResult, name: str, out_dir: str) -> DataFrame:
     save_table(result.table, out_dir, name)
+    result.release()
     written = load_table(spark, out_dir, name)
     save_json(result.stats(name, written), out_dir, f"{name}_load_stats")
     return written
@@ -153,16 +154,19 @@ def load_all(spark: SparkSession, data_dir: str, out_dir: str, as_of: datetime |
     cust = merge.load_customers(customers if customers is not None else shop.stored_customers,
                                 shop.feed(CUSTOMERS), as_of)
     save_table(cust.table, out_dir, CUSTOMERS.name)
+    cust.release()
     merged_customers = load_table(spark, out_dir, CUSTOMERS.name)
     stats.append(cust.stats(CUSTOMERS.name, merged_customers))
     prod = merge.load_products(products if products is not None else shop.stored_products,
                                shop.feed(PRODUCTS), as_of)
     save_table(prod.table, out_dir, PRODUCTS.name)
+    prod.release()
     merged_products = load_table(spark, out_dir, PRODUCTS.name)
     stats.append(prod.stats(PRODUCTS.name, merged_products))
     orde = merge.load_orders(orders if orders is not None else shop.stored_orders, shop.feed(ORDERS),
                              merged_customers, merged_products, as_of)
     save_table(orde.table, out_dir, ORDERS.name)
+    orde.release()
     merged_orders = load_table(spark, out_dir, ORDERS.name)
     stats.append(orde.stats(ORDERS.name, merged_orders))
     report = stats[0].unionByName(stats[1]).unionByName(stats[2]).cache()

@@ -5,6 +5,10 @@ from __future__ import annotations
 
 from tillroll.plans.reports_sql import (
     AS_OF,
+    CUSTOMER_SUMMARY_SQL,
+    DAILY_SALES_SUMMARY_SQL,
+    MONTHLY_SALES_SUMMARY_SQL,
+    PRODUCT_SUMMARY_SQL,
     CUR_CUSTOMERS,
     CUR_ORDERS,
     CUR_PRODUCTS,
@@ -260,22 +264,53 @@ UNION ALL SELECT 2, 'Customers with more than 20 Delivered orders',
 UNION ALL SELECT 3, 'Orders with a total of 0', (SELECT count(*) FROM cur_orders WHERE total_amount = 0)"""
 
 
-def _profile_table(spec) -> str:
+def _profile(name: str, source: str, columns: list[tuple[str, str]], not_null: set[str]) -> str:
     rows = []
-    not_null = NOT_NULL_COLUMNS[spec.name]
-    for i, field in enumerate(spec.schema.fields):
-        c = field.name
+    for i, (c, dtype) in enumerate(columns):
         rows.append(
-            f"SELECT '{spec.name}' AS table_name, '{c}' AS column_name, {i + 1} AS position, "
-            f"'{field.dataType.simpleString()}' AS data_type, {str(c not in not_null).lower()} AS nullable, "
+            f"SELECT '{name}' AS table_name, '{c}' AS column_name, {i + 1} AS position, "
+            f"'{dtype}' AS data_type, {str(c not in not_null).lower()} AS nullable, "
             f"count(*) AS row_count, count(DISTINCT {c}) AS unique_values, count_if({c} IS NULL) AS null_count, "
             f"CAST(coalesce({exact_r2(f'count_if({c} IS NULL) * 100', 'count(*)')}, 0) AS DECIMAL(10,2)) "
-            f"AS null_percentage FROM {spec.stored}")
+            f"AS null_percentage FROM {source}")
     return "\nUNION ALL ".join(rows)
 
 
+def _profile_table(spec) -> str:
+    return _profile(spec.name, spec.stored, [(f.name, f.dataType.simpleString()) for f in spec.schema.fields],
+                    NOT_NULL_COLUMNS[spec.name])
+
+
 PROFILE_TABLE_SQL = "\nUNION ALL ".join(_profile_table(spec) for spec in BASE_TABLES)
 
+# Column types of the four summaries, as Spark names them.
+SUMMARY_COLUMNS = {
+    "customer_summary": [("customer_id", "bigint"), ("customer_name", "string"), ("email", "string"),
+                         ("city", "string"), ("state", "string"), ("total_orders", "bigint"),
+                         ("total_spent", "decimal(22,2)"), ("avg_order_value", "double"),
+                         ("first_purchase_date", "timestamp_ntz"), ("last_purchase_date", "timestamp_ntz"),
+                         ("days_since_last_order", "int"), ("unique_products_purchased", "bigint"),
+                         ("customer_status", "string"), ("last_updated", "timestamp_ntz")],
+    "product_summary": [("product_id", "bigint"), ("product_name", "string"), ("category", "string"),
+                        ("brand", "string"), ("price", "decimal(10,2)"), ("times_sold", "bigint"),
+                        ("total_orders", "bigint"), ("total_units_sold", "bigint"),
+                        ("total_revenue", "decimal(22,2)"), ("unique_customers", "bigint"),
+                        ("profit_margin_pct", "decimal(22,2)"), ("last_updated", "timestamp_ntz")],
+    "daily_sales_summary": [("sale_date", "date"), ("total_orders", "bigint"), ("unique_customers", "bigint"),
+                            ("total_revenue", "decimal(22,2)"), ("avg_order_value", "decimal(22,2)"),
+                            ("total_units", "bigint"), ("last_updated", "timestamp_ntz")],
+    "monthly_sales_summary": [("month", "date"), ("total_orders", "bigint"), ("unique_customers", "bigint"),
+                              ("total_revenue", "decimal(22,2)"), ("avg_order_value", "decimal(22,2)"),
+                              ("total_units", "bigint"), ("prev_month_revenue", "decimal(22,2)"),
+                              ("mom_growth_pct", "decimal(22,2)"), ("last_updated", "timestamp_ntz")],
+}
+_SUMMARY_SQL = {"customer_summary": CUSTOMER_SUMMARY_SQL, "product_summary": PRODUCT_SUMMARY_SQL,
+                "daily_sales_summary": DAILY_SALES_SUMMARY_SQL, "monthly_sales_summary": MONTHLY_SALES_SUMMARY_SQL}
+
+PROFILE_ALL_TABLES_SQL = "\nUNION ALL ".join(
+    [PROFILE_TABLE_SQL] + [_profile(name, f"({_SUMMARY_SQL[name]})", cols, set())
+                           for name, cols in SUMMARY_COLUMNS.items()])
+
 
 def _numeric(spec) -> str:
     rows = []

@@ -422,3 +422,9 @@ SELECT 'customer_summary' AS summary_name, CAST(count(*) AS BIGINT) AS rows_writ
 UNION ALL SELECT 'product_summary', count(*) FROM product_summary
 UNION ALL SELECT 'daily_sales_summary', count(*) FROM daily_sales_summary
 UNION ALL SELECT 'monthly_sales_summary', count(*) FROM monthly_sales_summary"""
+
+VERIFY_AGGREGATIONS_SQL = f"""
+SELECT 'daily_vs_orders' AS check_name, status FROM ({RECONCILE_DAILY_REVENUE_SQL})
+UNION ALL SELECT 'monthly_consistency', status FROM ({MONTHLY_COVERAGE_SQL})
+UNION ALL SELECT 'customer_reconciliation', status FROM ({RECONCILE_CUSTOMER_ORDERS_SQL})
+UNION ALL SELECT 'product_revenue', status FROM ({RECONCILE_PRODUCT_REVENUE_SQL})"""

@@ -24,26 +24,32 @@ from tillroll.sources.files import load_table, read_csv_export, save_json, save_
 
 
 def standardize_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers with trimmed names and lower-case emails where both names are present."""
     return clean.standardize_customers(Shop(spark, data_dir).stored_customers)
 
 
 def fill_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers with missing names and emails replaced by UNKNOWN."""
     return clean.fill_nulls(Shop(spark, data_dir).stored_customers)
 
 
 def drop_duplicated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored orders without any order id that occurs more than once."""
     return clean.drop_duplicated_keys(Shop(spark, data_dir).stored_orders, "order_id")
 
 
 def drop_invalid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored orders without negative totals or non-positive quantities."""
     return clean.drop_invalid_orders(Shop(spark, data_dir).stored_orders)
 
 
 def repair_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products with a price at or below zero set to 1000.00."""
     return clean.repair_prices(Shop(spark, data_dir).stored_products)
 
 
 def clamp_future_dates(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Stored orders with order dates after ``as_of`` moved back to it."""
     return clean.clamp_future_dates(Shop(spark, data_dir).stored_orders, as_of)
 
 
@@ -90,11 +96,13 @@ def append_order_rows(spark: SparkSession, data_dir: str, as_of: datetime | None
 
 
 def enforce_customer_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer feed line that breaks a table rule, with the rules broken."""
     shop = Shop(spark, data_dir)
     return feeds.enforce_customer_constraints(shop.feed(CUSTOMERS), shop.stored_customers)
 
 
 def enforce_order_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order feed line that breaks a table rule, with the rules broken."""
     shop = Shop(spark, data_dir)
     return feeds.enforce_order_constraints(shop.feed(ORDERS), shop.stored_customers, shop.stored_products)
 

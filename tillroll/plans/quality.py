@@ -34,22 +34,27 @@ def _rules(spark: SparkSession, data_dir: str, first: int, last: int, as_of: dat
 
 
 def check_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules 1-6: NULLs in the six required fields."""
     return _rules(spark, data_dir, 1, 6, None).select("rule_id", "actual", "status")
 
 
 def check_validity(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Rules 7-12: out-of-range ages, prices, totals, quantities, bad emails, future dates."""
     return _rules(spark, data_dir, 7, 12, as_of).select("rule_id", "actual", "status")
 
 
 def check_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules 13-16: orphan orders, totals off list price, buyers against summary rows."""
     return _rules(spark, data_dir, 13, 16, None).select("rule_id", "severity", "actual", "status")
 
 
 def check_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules 17-20: surplus rows per key and per customer email."""
     return _rules(spark, data_dir, 17, 20, None).select("rule_id", "actual", "status")
 
 
 def pass_rate_grade(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Totals, pass rate and letter grade over the twenty rule results."""
     shop = Shop(spark, data_dir, as_of)
     return quality.pass_rate_grade(quality.run_checks(shop.stored_tables(), as_of=as_of))
 
@@ -68,24 +73,29 @@ def enforce_gate(gate: DataFrame) -> None:
 
 
 def dimension_scores(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Completeness, validity, consistency and uniqueness scores with an overall grade."""
     shop = Shop(spark, data_dir, as_of)
     rules = [r for r in quality.rule_suite(as_of) if r.rule_id <= 15]
     return quality.dimension_scores(quality.run_checks(shop.stored_tables(), rules=rules, as_of=as_of))
 
 
 def null_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One issue per watched column holding NULLs, with count, share and severity."""
     return quality.null_issues(Shop(spark, data_dir).stored_tables())
 
 
 def duplicate_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One issue per base table whose key values repeat."""
     return quality.duplicate_issues(Shop(spark, data_dir).stored_tables())
 
 
 def value_issues(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Negative totals, non-positive prices and quantities, and future dates as issues."""
     return quality.value_issues(Shop(spark, data_dir, as_of).stored_tables(), as_of)
 
 
 def issue_score(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """One hundred minus five per critical and two per warning issue, graded."""
     return quality.issue_score(quality.all_issues(Shop(spark, data_dir, as_of).stored_tables(), as_of))
 
 
@@ -139,27 +149,33 @@ def daily_quality_check(spark: SparkSession, data_dir: str, as_of: datetime | No
 
 
 def order_amount_anomalies(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:
+    """Delivered orders whose amount is a z-score outlier on either side."""
     return anomalies.order_amount_anomalies(Shop(spark, data_dir).orders, threshold)
 
 
 def quantity_anomalies(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
+    """Delivered orders with more than ``limit`` units, with the product name."""
     shop = Shop(spark, data_dir)
     return anomalies.quantity_anomalies(shop.orders, shop.products, limit)
 
 
 def customer_spend_anomalies(spark: SparkSession, data_dir: str, threshold: float = 2.5) -> DataFrame:
+    """Customers whose Delivered spend is a z-score outlier, non-buyers counted."""
     return anomalies.customer_spend_anomalies(Shop(spark, data_dir).customer_summary(), threshold)
 
 
 def daily_sales_anomalies(spark: SparkSession, data_dir: str, threshold: float = 2.0) -> DataFrame:
+    """Days whose Delivered revenue is a z-score outlier, spikes and dips alike."""
     return anomalies.daily_sales_anomalies(Shop(spark, data_dir).daily_sales_summary(), threshold)
 
 
 def high_value_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten orders of any status above mean plus three deviations, for review."""
     return anomalies.high_value_orders(Shop(spark, data_dir).orders)
 
 
 def business_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of very large Delivered orders, very frequent buyers and zero-value orders."""
     shop = Shop(spark, data_dir)
     return anomalies.business_rule_violations(shop.orders, shop.customer_summary())
 
@@ -196,23 +212,28 @@ def _each_base(spark: SparkSession, data_dir: str, fn) -> DataFrame:
 
 
 def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type, nullability, distinct values and NULLs of every column of the base tables."""
     return profile.profile_tables([(spec.name, read_base(spark, data_dir, spec), NOT_NULL_COLUMNS[spec.name])
                                    for spec in BASE_TABLES])
 
 
 def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uniqueness share, minimum, maximum and mean of every numeric column."""
     return _each_base(spark, data_dir, lambda df, spec: profile.profile_numeric(df, spec.name))
 
 
 def profile_top_values(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` most frequent values of every text, date and time column."""
     return _each_base(spark, data_dir, lambda df, spec: profile.profile_top_values(df, spec.name, k))
 
 
 def profile_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, columns and share of filled cells of each base table."""
     return _each_base(spark, data_dir, lambda df, spec: profile.profile_completeness(df, spec.name))
 
 
 def approx_profile_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct values per column, for tables too large to count exactly."""
     return _each_base(spark, data_dir, lambda df, spec: profile.approx_profile_distinct(df, spec.name))
 
 

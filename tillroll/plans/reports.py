@@ -43,25 +43,30 @@ def monthly_sales_summary(spark: SparkSession, data_dir: str, as_of: datetime |
 
 
 def customer_recency_per_order(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Per customer, Delivered counts, spend and dates, with days since the last purchase per order."""
     shop = Shop(spark, data_dir, as_of)
     return summaries.customer_recency_per_order(shop.customers, shop.orders, as_of)
 
 
 def product_unit_economics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, Delivered rows, quantities, revenue, realised price and revenue per order."""
     shop = Shop(spark, data_dir)
     return summaries.product_unit_economics(shop.products, shop.orders)
 
 
 def daily_revenue_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily Delivered sales keyed by date, with revenue per order."""
     return summaries.daily_revenue_per_order(Shop(spark, data_dir).orders)
 
 
 def product_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, Delivered sales with cost, profit, margins and first and last sale."""
     shop = Shop(spark, data_dir)
     return summaries.product_profitability(shop.products, shop.orders)
 
 
 def period_sales_detail(spark: SparkSession, data_dir: str, grain: str = "day") -> DataFrame:
+    """Delivered sales per day (or month) with products sold and order value range."""
     return summaries.period_sales_detail(Shop(spark, data_dir).orders, grain)
 
 
@@ -72,10 +77,12 @@ def monthly_sales_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_customers(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Active customers with a spend tier, best spenders first."""
     return views.top_customers(Shop(spark, data_dir, as_of).customer_summary())
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products sold at least once with a revenue tier, highest revenue first."""
     return views.top_products(Shop(spark, data_dir).product_summary())
 
 
@@ -85,89 +92,109 @@ def customer_rfm_segments(spark: SparkSession, data_dir: str, as_of: datetime |
 
 
 def sales_trends_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sales with the previous day's revenue, growth and a weekday or weekend label."""
     return views.sales_trends_daily(Shop(spark, data_dir).daily_sales_summary())
 
 
 def monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales with revenue per customer and a growth label."""
     return views.monthly_performance(Shop(spark, data_dir).monthly_sales_summary())
 
 
 def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, Delivered sales of its products; unsold products count."""
     shop = Shop(spark, data_dir)
     return views.category_performance(shop.products, shop.orders)
 
 
 def payment_method_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per payment method, Delivered sales and their share of all orders."""
     return views.payment_method_analysis(Shop(spark, data_dir).orders)
 
 
 def order_status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order status, count, share, revenue and customers affected."""
     return views.order_status_distribution(Shop(spark, data_dir).orders)
 
 
 def top_spenders(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` customers with the highest Delivered spend."""
     return views.top_spenders(Shop(spark, data_dir).customer_summary(), k)
 
 
 def top_revenue_products(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` products with the highest Delivered revenue."""
     return views.top_revenue_products(Shop(spark, data_dir).product_summary(), k)
 
 
 def top_sales_days(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` days with the highest Delivered revenue."""
     return views.top_sales_days(Shop(spark, data_dir).daily_sales_summary(), k)
 
 
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly Delivered revenue with growth, newest month first."""
     return views.revenue_trend(Shop(spark, data_dir).monthly_sales_summary())
 
 
 def top_customers_all_orders(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` customers with the highest order totals over every status."""
     shop = Shop(spark, data_dir)
     return views.top_customers_all_orders(shop.customers, shop.orders, k)
 
 
 def audit_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One audit row over the customer summary."""
     return reconcile.audit_customer_summary(Shop(spark, data_dir).customer_summary())
 
 
 def audit_product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One audit row over the product summary."""
     return reconcile.audit_product_summary(Shop(spark, data_dir).product_summary())
 
 
 def audit_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One audit row over the daily summary."""
     return reconcile.audit_daily_summary(Shop(spark, data_dir).daily_sales_summary())
 
 
 def audit_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One audit row over the monthly summary."""
     return reconcile.audit_monthly_summary(Shop(spark, data_dir).monthly_sales_summary())
 
 
 def cross_summary_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and order totals of the daily, monthly and customer summaries side by side."""
     shop = Shop(spark, data_dir)
     return reconcile.cross_summary_consistency(shop.daily_sales_summary(), shop.monthly_sales_summary(),
                                                shop.customer_summary())
 
 
 def reconcile_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily summary revenue against Delivered orders on the summarised days."""
     shop = Shop(spark, data_dir)
     return reconcile.reconcile_daily_revenue(shop.daily_sales_summary(), shop.orders)
 
 
 def monthly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarised months, those with a growth figure, and the month range."""
     return reconcile.monthly_coverage(Shop(spark, data_dir).monthly_sales_summary())
 
 
 def reconcile_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders counted in the customer summary against all Delivered orders."""
     shop = Shop(spark, data_dir)
     return reconcile.reconcile_customer_orders(shop.customer_summary(), shop.orders)
 
 
 def reconcile_product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue in the product summary against all Delivered revenue."""
     shop = Shop(spark, data_dir)
     return reconcile.reconcile_product_revenue(shop.product_summary(), shop.orders)
 
 
 def batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures of the orders and products: revenue, discount, buyers, ranges."""
     shop = Shop(spark, data_dir)
     return reconcile.batch_metrics(shop.products, shop.orders)
 

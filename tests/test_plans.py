@@ -64,3 +64,15 @@ def test_stream_ids_are_broadcast_not_shuffled(spark, sf001):
     accepted, _ = ingest_batch(feed, stored_orders(spark, sf001), spark.createDataFrame([], ACCEPTED_SCHEMA))
     text = plan_text(accepted)
     assert "BroadcastHashJoin" in text and "LeftSemi" in text
+
+
+def test_incremental_refresh_reads_only_touched_days(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tillroll.plans import loading
+    from tillroll.sources.files import load_table
+    out = str(tmp_path / "inc")
+    loading.incremental_daily_refresh(spark, sf001, out_dir=out)
+    orders = load_table(spark, out, "orders")
+    text = plan_text(orders.filter(F.col("order_day").isin([F.lit("2024-06-25").cast("date")])))
+    assert "PartitionFilters: [isnotnull(order_day" in text and "order_day" in text.split("PartitionFilters")[1]

@@ -195,35 +195,43 @@ def verify_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.verify_load(shop.customers, shop.products, shop.orders)
 
 
+ORDER_DAY = "order_day"
+
+
 def incremental_daily_refresh(spark: SparkSession, data_dir: str, as_of: datetime | None = None,
                               out_dir: str | None = None) -> DataFrame:
     """Load the order batches, then bring the daily summary up to date by
     recomputing only the days the new orders touch.
 
-    The summary is stored partitioned by day; with dynamic partition overwrite
-    only the touched days' folders are rewritten, and every other day's rows
-    stay as they were.
+    New orders are written once; the merged order table is written
+    partitioned by order day and the summary by sale day.  The touched days
+    (at most one per calendar day, so a short list) become a partition filter:
+    Spark reads only those days' order files, and dynamic partition overwrite
+    rewrites only those days of the summary.  Every other day keeps its rows.
     """
     shop = Shop(spark, data_dir, as_of)
     out_dir = out_dir or run_folder(spark, "incremental_daily")
-    before_path = f"{out_dir}/daily_sales_summary"
+    summary_path = f"{out_dir}/daily_sales_summary"
     (daily_summary_of(shop.orders, as_of)
-     .write.mode("overwrite").partitionBy("sale_date").parquet(before_path))
+     .write.mode("errorifexists").partitionBy("sale_date").parquet(summary_path))
     inserted, _ = merge.new_orders(merge.typed_order_lines(shop.feed(ORDERS), shop.stored_customers,
                                                            shop.stored_products), shop.orders, as_of)
-    merged = shop.orders.unionByName(inserted)
-    save_table(merged, out_dir, ORDERS.name)
-    merged = load_table(spark, out_dir, ORDERS.name)
-    touched = delivered(inserted).select(F.to_date("order_date").alias("sale_date")).distinct()
-    recomputed = daily_summary_of(merged.withColumn("_day", F.to_date("order_date"))
-                                  .join(touched, F.col("_day").eqNullSafe(touched.sale_date), "left_semi")
-                                  .drop("_day"), as_of)
-    (recomputed.select(*[c for c in recomputed.columns if c != "sale_date"], "sale_date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("sale_date").parquet(before_path))
-    result = spark.read.parquet(before_path)
-    return result.select("sale_date", "total_orders", "unique_customers", "total_revenue", "avg_order_value",
-                         "total_units", "last_updated")
+    with_day = F.to_date("order_date").alias(ORDER_DAY)
+    dated = inserted.select("*", with_day)
+    save_table(dated, out_dir, "new_orders", partition_by=[ORDER_DAY])
+    new = load_table(spark, out_dir, "new_orders", schema=dated.schema)
+    save_table(shop.orders.select("*", with_day).unionByName(new), out_dir, ORDERS.name, partition_by=[ORDER_DAY])
+    days = [r[ORDER_DAY] for r in delivered(new).select(ORDER_DAY).distinct().collect()]
+    if days:
+        merged = load_table(spark, out_dir, ORDERS.name, schema=dated.schema)
+        touched_orders = merged.filter(F.col(ORDER_DAY).isin(days)).drop(ORDER_DAY)
+        recomputed = daily_summary_of(touched_orders, as_of)
+        (recomputed.select(*[c for c in recomputed.columns if c != "sale_date"], "sale_date")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("sale_date").parquet(summary_path))
+    return spark.read.parquet(summary_path).select(
+        "sale_date", "total_orders", "unique_customers", "total_revenue", "avg_order_value", "total_units",
+        "last_updated")
 
 
 def export_tables_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

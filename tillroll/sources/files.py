@@ -110,10 +110,15 @@ def current_version(spark: SparkSession, root: str, name: str) -> str | None:
     return read_text(spark, f"{root.rstrip('/')}/{name}/{COMMITS}/{marks[-1]}").strip()
 
 
-def load_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    """The current version of a saved table, or None if it was never saved."""
+def load_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame | None:
+    """The current version of a saved table, or None if it was never saved.
+    Pass ``schema`` for a table that may be empty and partitioned (such a
+    write leaves no file to read a schema from)."""
     version = current_version(spark, root, name)
-    return spark.read.parquet(version) if version else None
+    if not version:
+        return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(version)
 
 
 def save_json(df: DataFrame, root: str, name: str, stamp: str | None = None) -> str:

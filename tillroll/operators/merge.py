@@ -51,7 +51,9 @@ class LoadResult:
 
     ``added`` is filled while the merged table is written: the branch of the
     merge that carries new keys counts them as they pass, so the figures need
-    no second pass over the table.
+    no second pass over the table.  The count sits in the writing stage, whose
+    metrics Spark takes from one successful attempt per task, so a task rerun
+    after a lost executor does not count twice.
     """
     table: DataFrame
     added: Observation

@@ -23,9 +23,6 @@ from pyspark.sql import types as T
 
 from tillroll.functions.columns import as_of_literal, is_delivered, r2, ratio_pct, when_chain
 
-RESULT_SCHEMA = "rule_id int, check_name string, severity string, status string, expected bigint, actual bigint"
-
-
 @dataclass(frozen=True)
 class Tables:
     """The three base tables a rule suite reads (as stored, repeats included)."""
@@ -304,7 +301,6 @@ NULL_WATCH = {"customers": ("email", "first_name", "last_name"),
               "products": ("product_name", "price"),
               "orders": ("customer_id", "total_amount")}
 KEYS = {"customers": "customer_id", "products": "product_id", "orders": "order_id"}
-ISSUE_SCHEMA = "issue_type string, table_name string, column_name string, count bigint, severity string"
 
 
 def null_issues(tables: Tables, critical_above: int = 100) -> DataFrame:

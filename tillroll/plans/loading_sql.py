@@ -78,7 +78,6 @@ def line_rules(kinds: dict[str, str], not_null: tuple[str, ...], checks, lengths
     return "list_concat(" + ", ".join(parts) + ")"
 
 
-ORDER_PARSE_ORDER = list(ORDER_KINDS)
 _ORDER_TYPED = typed_lines("purchase_feed", ORDER_KINDS, ORDER_FEED_COLUMNS, ", received_at")
 _ORDER_ALL_LINES = typed_lines("purchase_feed", ORDER_KINDS, ORDER_FEED_COLUMNS, ", received_at", distinct=False)
 _ORDER_RULES = line_rules(ORDER_KINDS, ORDER_NOT_NULL, ORDER_CHECKS, ORDER_LENGTHS)

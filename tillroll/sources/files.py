@@ -9,7 +9,6 @@ deleted; pruning old versions is left to the owner of the folder.
 
 from __future__ import annotations
 
-import json
 import uuid
 from datetime import datetime
 
@@ -156,7 +155,3 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     return (spark.read.option("header", True).option("quote", '"').option("escape", '"')
             .option("multiLine", True).option("inferSchema", False)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
-
-
-def dumps_rows(rows: list[dict]) -> str:
-    return json.dumps(rows, default=str, indent=2)

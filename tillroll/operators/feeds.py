@@ -159,15 +159,16 @@ def email_conflicts(lines: DataFrame, stored: DataFrame) -> DataFrame:
     batch with another customer id, or on a stored row of another customer.
 
     Per (batch, email) the job counts distinct ids (NULL counted as a value);
-    per stored email it keeps the smallest and largest id.  Lines join those
-    grouped rows, so no line is paired with another line.
+    per stored email that some line uses it keeps the smallest and largest id.
+    Lines join those grouped rows, so no line is paired with another line.
     """
     with_email = lines.filter(F.col("email").isNotNull())
     in_batch = (with_email.groupBy("batch_id", "email")
                 .agg((F.countDistinct("customer_id") + F.max(F.col("customer_id").isNull().cast("int")))
                      .alias("_ids")))
-    held = (stored.filter(F.col("email").isNotNull()).groupBy("email")
-            .agg(F.min("customer_id").alias("_lo"), F.max("customer_id").alias("_hi")))
+    line_emails = with_email.select("email").distinct()
+    held = (stored.select("customer_id", "email").join(line_emails, "email", "left_semi")
+            .groupBy("email").agg(F.min("customer_id").alias("_lo"), F.max("customer_id").alias("_hi")))
     other_holder = F.col("_lo").isNotNull() & ~(
         F.col("customer_id").isNotNull() & (F.col("_lo") == F.col("customer_id"))
         & (F.col("_hi") == F.col("customer_id")))
@@ -178,9 +179,12 @@ def email_conflicts(lines: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def known_keys(lines: DataFrame, parents: DataFrame, key: str, flag: str) -> DataFrame:
-    """(key, flag): whether each parsed key of the lines exists among parents."""
+    """(key, flag): whether each parsed key of the lines exists among parents.
+
+    Parents are first cut down to the keys the lines use, so the work grows
+    with the feed, not with the parent table."""
     ids = lines.select(key).filter(F.col(key).isNotNull()).distinct()
-    present = parents.select(key).filter(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
+    present = parents.select(key).join(ids, key, "left_semi").distinct().withColumn(flag, F.lit(True))
     return ids.join(present, key, "left").select(key, F.coalesce(F.col(flag), F.lit(False)).alias(flag))
 
 

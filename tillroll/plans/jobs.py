@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import clean, quality
-from tillroll.operators.current import current_customers, current_orders, current_products
 from tillroll.operators.summaries import (
     customer_summary,
     daily_sales_summary,
@@ -32,9 +31,9 @@ STAGES = ("preflight", "load", "standardize", "summaries", "quality", "report")
 
 def weekly_full_run(spark: SparkSession, data_dir: str, as_of: datetime | None = None,
                     out_dir: str | None = None) -> DataFrame:
-    """One row per stage: status, the records it produced and its seconds.
-    The quality stage reports the dimension score as ``records``' companion
-    ``quality_score``; the run metrics are also saved as JSON."""
+    """One row per stage: status, records produced and seconds taken; the
+    quality stage also reports the overall quality score.  The run metrics are
+    saved as JSON; a failed stage stops the run and later stages are SKIPPED."""
     out_dir = out_dir or run_folder(spark, "weekly")
     metrics: list[tuple[str, str, int | None, float | None, float]] = []
 
@@ -64,10 +63,11 @@ def weekly_full_run(spark: SparkSession, data_dir: str, as_of: datetime | None =
         return load_table(spark, f"{out_dir}/tables", "customers_standardized").count(), None
 
     def summaries():
+        # the merged tables hold one row per key already, so no deduplication
         tables = f"{out_dir}/tables"
-        customers = current_customers(load_table(spark, tables, "customers_standardized"))
-        products = current_products(load_table(spark, tables, PRODUCTS.name))
-        orders = current_orders(load_table(spark, tables, ORDERS.name))
+        customers = load_table(spark, tables, "customers_standardized")
+        products = load_table(spark, tables, PRODUCTS.name)
+        orders = load_table(spark, tables, ORDERS.name)
         total = 0
         for name, df in (("customer_summary", customer_summary(customers, orders, as_of)),
                          ("product_summary", product_summary(products, orders, as_of)),

@@ -11,6 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.operators import clean, feeds, merge, reconcile
 from tillroll.operators.summaries import daily_sales_summary as daily_summary_of
@@ -212,8 +213,10 @@ def incremental_daily_refresh(spark: SparkSession, data_dir: str, as_of: datetim
     shop = Shop(spark, data_dir, as_of)
     out_dir = out_dir or run_folder(spark, "incremental_daily")
     summary_path = f"{out_dir}/daily_sales_summary"
-    (daily_summary_of(shop.orders, as_of)
-     .write.mode("errorifexists").partitionBy("sale_date").parquet(summary_path))
+    before = daily_summary_of(shop.orders, as_of)
+    stored_layout = T.StructType([f for f in before.schema.fields if f.name != "sale_date"]
+                                 + [before.schema["sale_date"]])       # partition column last
+    before.write.mode("errorifexists").partitionBy("sale_date").parquet(summary_path)
     inserted, _ = merge.new_orders(merge.typed_order_lines(shop.feed(ORDERS), shop.stored_customers,
                                                            shop.stored_products), shop.orders, as_of)
     with_day = F.to_date("order_date").alias(ORDER_DAY)
@@ -229,7 +232,7 @@ def incremental_daily_refresh(spark: SparkSession, data_dir: str, as_of: datetim
         (recomputed.select(*[c for c in recomputed.columns if c != "sale_date"], "sale_date")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("sale_date").parquet(summary_path))
-    return spark.read.parquet(summary_path).select(
+    return spark.read.schema(stored_layout).parquet(summary_path).select(
         "sale_date", "total_orders", "unique_customers", "total_revenue", "avg_order_value", "total_units",
         "last_updated")
 

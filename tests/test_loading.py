@@ -8,7 +8,7 @@ from datetime import date, datetime
 
 import pytest
 
-from comparing import compare_with_sql, duck
+from comparing import assert_same_rows, compare_with_sql, duck
 from tillroll.plans import loading, streams
 from tillroll.plans import loading_sql as sql
 
@@ -169,3 +169,28 @@ def test_email_rule_depends_on_earlier_batches(spark):
     emails = {r.customer_id: r.email for r in result.table.collect()}
     assert emails == {1: "f@x.example", 2: "e@x.example", 5: "h@x.example"}
     assert [r.batch_id for r in result.rejected.collect()] == [3]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_whole_load_matches_its_parts(spark, request, folder, tmp_path):
+    from tillroll.schemas import PRODUCTS
+    from tillroll.sources.files import current_version, load_table
+
+    data_dir = request.getfixturevalue(folder)
+    out = str(tmp_path / "load")
+    stats = {r.table_name: r for r in loading.load_all(spark, data_dir, out).collect()}
+
+    customers = {r.customer_id: r.email for r in load_table(spark, out, "customers").collect()}
+    replayed = replay_customer_load(data_dir, datetime(2024, 6, 30))
+    assert customers == {k: (None if v["email"] != v["email"] else v["email"]) for k, v in replayed.items()}
+
+    con = duck(data_dir)
+    assert_same_rows(load_table(spark, out, PRODUCTS.name).collect(),
+                     con.execute(sql.LOAD_PRODUCT_BATCHES_SQL).fetchall())
+    # orders are checked against the merged customers and products
+    for name, table in (("shoppers", "customers"), ("merchandise", "products")):
+        con.execute(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM read_parquet('{current_version(spark, out, table)}/*.parquet')")
+    assert_same_rows(load_table(spark, out, "orders").collect(), con.execute(sql.LOAD_ORDER_BATCHES_SQL).fetchall())
+    for name, row in stats.items():
+        assert row.rows_added == row.rows_after - row.rows_before
+        assert row.rows_after == load_table(spark, out, name).count()

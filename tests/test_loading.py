@@ -30,6 +30,7 @@ CASES = [
     ("incremental_daily_refresh", sql.INCREMENTAL_DAILY_REFRESH_SQL),
     ("verify_load", sql.VERIFY_LOAD_SQL),
     ("export_tables_csv", sql.EXPORT_TABLES_CSV_SQL),
+    ("snapshot_current_tables", sql.SNAPSHOT_CURRENT_TABLES_SQL),
 ]
 
 

@@ -38,3 +38,16 @@ def test_totals_agree_across_summaries(spark, sf001):
     daily = reports.daily_sales_summary(spark, sf001).agg({"total_revenue": "sum"}).first()[0]
     products = reports.reconcile_product_revenue(spark, sf001).first()
     assert daily == products.actual_revenue
+
+
+def test_summaries_from_a_snapshot_equal_summaries_from_stored_tables(spark, odd, tmp_path):
+    from tillroll.operators.summaries import customer_summary, monthly_sales_summary
+    from tillroll.plans.common import Shop
+
+    snap = str(tmp_path / "current")
+    counts = {r.table_name: r.rows for r in loading.snapshot_current_tables(spark, odd, snap).collect()}
+    stored, snapshot = Shop(spark, odd), Shop(spark, odd, current_dir=snap)
+    assert counts["orders"] == snapshot.orders.count() == stored.orders.count()
+    assert_same_rows(customer_summary(snapshot.customers, snapshot.orders).collect(),
+                     customer_summary(stored.customers, stored.orders).collect())
+    assert_same_rows(monthly_sales_summary(snapshot.orders).collect(), monthly_sales_summary(stored.orders).collect())

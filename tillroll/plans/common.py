@@ -16,15 +16,27 @@ from tillroll.operators.summaries import (
     monthly_sales_summary,
     product_summary,
 )
+from tillroll.sources.files import load_table
 from tillroll.sources.tables import read_feed, stored_customers, stored_orders, stored_products
 
 
 @dataclass
 class Shop:
-    """The shop's tables in one data folder, read lazily."""
+    """The shop's tables in one data folder, read lazily.
+
+    ``customers``, ``products`` and ``orders`` are the current rows (one per
+    key).  With ``current_dir`` they come from a snapshot written by
+    :func:`tillroll.plans.loading.snapshot_current_tables`, already one row per
+    key, so no query pays for deduplication again.
+    """
     spark: SparkSession
     data_dir: str
     as_of: datetime | None = None
+    current_dir: str | None = None
+
+    def _current(self, name: str, stored: DataFrame, dedupe) -> DataFrame:
+        snapshot = load_table(self.spark, self.current_dir, name) if self.current_dir else None
+        return snapshot if snapshot is not None else dedupe(stored)
 
     @cached_property
     def stored_customers(self) -> DataFrame:
@@ -40,15 +52,15 @@ class Shop:
 
     @cached_property
     def customers(self) -> DataFrame:
-        return current_customers(self.stored_customers)
+        return self._current("customers", self.stored_customers, current_customers)
 
     @cached_property
     def products(self) -> DataFrame:
-        return current_products(self.stored_products)
+        return self._current("products", self.stored_products, current_products)
 
     @cached_property
     def orders(self) -> DataFrame:
-        return current_orders(self.stored_orders)
+        return self._current("orders", self.stored_orders, current_orders)
 
     def feed(self, spec) -> DataFrame:
         return read_feed(self.spark, self.data_dir, spec)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -190,6 +190,24 @@ def load_all_batches(spark: SparkSession, data_dir: str, as_of: datetime | None
     return load_all(spark, data_dir, out_dir or run_folder(spark, "load_all"), as_of)
 
 
+def snapshot_current_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the current rows (latest version per key) of customers, products
+    and orders once, as versioned tables, and report their row counts.
+
+    Summaries and checks can then read the snapshot (``Shop(...,
+    current_dir=out_dir)``) instead of deduplicating the stored tables again
+    in every query.
+    """
+    shop = Shop(spark, data_dir)
+    out_dir = out_dir or run_folder(spark, "current")
+    counts = []
+    for spec, df in ((CUSTOMERS, shop.customers), (PRODUCTS, shop.products), (ORDERS, shop.orders)):
+        seen = Observation(spec.name)
+        save_table(df.observe(seen, F.count(F.lit(1)).alias("rows")), out_dir, spec.name)
+        counts.append((spec.name, int(seen.get["rows"])))
+    return spark.createDataFrame(counts, "table_name string, rows bigint")
+
+
 def verify_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts, orphan orders and revenue over the current tables."""
     shop = Shop(spark, data_dir)

@@ -262,3 +262,9 @@ WITH {CUR_CUSTOMERS}, {CUR_PRODUCTS}, {CUR_ORDERS}
 SELECT 'customers.csv' AS file_name, (SELECT count(*) FROM cur_customers) AS rows
 UNION ALL SELECT 'products.csv', (SELECT count(*) FROM cur_products)
 UNION ALL SELECT 'orders.csv', (SELECT count(*) FROM cur_orders)"""
+
+SNAPSHOT_CURRENT_TABLES_SQL = f"""
+WITH {CUR_CUSTOMERS}, {CUR_PRODUCTS}, {CUR_ORDERS}
+SELECT 'customers' AS table_name, (SELECT count(*) FROM cur_customers) AS rows
+UNION ALL SELECT 'products', (SELECT count(*) FROM cur_products)
+UNION ALL SELECT 'orders', (SELECT count(*) FROM cur_orders)"""

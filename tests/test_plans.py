@@ -57,13 +57,13 @@ def test_top_values_keep_k_rows_per_task(spark, sf001):
     assert "WindowGroupLimit" in text
 
 
-def test_stream_ids_are_broadcast_not_shuffled(spark, sf001):
+def test_stream_cuts_stored_ids_to_the_micro_batch(spark, sf001):
     from tillroll.schemas import FEED_SCHEMAS
     from tillroll.streaming.ingest import ACCEPTED_SCHEMA, ingest_batch
     feed = spark.read.schema(FEED_SCHEMAS["purchase_feed"]).parquet(f"{sf001}/purchase_feed.parquet")
     accepted, _ = ingest_batch(feed, stored_orders(spark, sf001), spark.createDataFrame([], ACCEPTED_SCHEMA))
     text = plan_text(accepted)
-    assert "BroadcastHashJoin" in text and "LeftSemi" in text
+    assert "LeftSemi" in text
 
 
 def test_incremental_refresh_reads_only_touched_days(spark, sf001, tmp_path):

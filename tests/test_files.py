@@ -72,3 +72,31 @@ def test_csv_with_unknown_column_is_refused(spark, tmp_path):
     path.write_text("order_id,discount_applied\n1,5\n")
     with pytest.raises(ValueError):
         feeds.read_csv_batch(spark, str(path), feeds.ORDER_FEED)
+
+
+def test_failed_write_leaves_previous_version_readable(spark, tmp_path):
+    from tillroll.sources.files import load_table, save_table
+
+    root = str(tmp_path / "tables")
+    good = spark.range(5).withColumnRenamed("id", "n")
+    save_table(good, root, "summary")
+    broken = spark.range(5).select(F.when(F.col("id") == 3, F.raise_error(F.lit("made-up failure for the test")))
+                                   .otherwise(F.col("id")).alias("n"))
+    with pytest.raises(Exception):
+        save_table(broken, root, "summary")
+    assert sorted(r.n for r in load_table(spark, root, "summary").collect()) == [0, 1, 2, 3, 4]
+
+
+def test_refresh_writes_four_tables_and_counts_them(spark, sf001, tmp_path):
+    from tillroll.plans import reports
+    from tillroll.sources.files import load_table
+
+    out = str(tmp_path / "summaries")
+    counts = {r.summary_name: r.rows_written for r in reports.refresh_summaries(spark, sf001, out).collect()}
+    assert set(counts) == {"customer_summary", "product_summary", "daily_sales_summary", "monthly_sales_summary"}
+    for name, rows in counts.items():
+        assert load_table(spark, out, name).count() == rows
+    again = {r.summary_name: r.rows_written for r in reports.refresh_summaries(spark, sf001, out).collect()}
+    assert again == counts
+    assert_same_rows(load_table(spark, out, "daily_sales_summary").collect(),
+                     reports.daily_sales_summary(spark, sf001).collect())

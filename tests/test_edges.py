@@ -113,3 +113,22 @@ def test_constant_column_has_no_outliers(spark, shop):
     from tillroll.operators.anomalies import zscore_outliers
     assert zscore_outliers(df, "x", 0.0).count() == 0
     assert zscore_outliers(df.limit(1), "x", 0.0).count() == 0
+
+
+def test_preflight_stops_the_quality_run(spark, tmp_path):
+    folder = tmp_path / "broken_shop"
+    customers = spark.createDataFrame([(1, "A", "B", "a@shop.example")],
+                                      "customer_id bigint, first_name string, last_name string, email string")
+    customers.write.parquet(str(folder / "shoppers.parquet"))
+    spark.createDataFrame([], ORDERS.schema).write.parquet(str(folder / "purchases.parquet"))
+    row = quality.input_preflight(spark, str(folder)).first()
+    assert row.status == "FAIL" and row.missing == ["merchandise", "shoppers.age"]
+    assert row.customers == 1 and row.products is None and row.duplicate_customer_ids == 0
+    assert quality.daily_quality_check(spark, str(folder), out_dir=str(tmp_path / "out")).count() == 0
+
+
+def test_gate_failure_stops_a_run(spark, shop):
+    gate = quality.validation_gate(spark, shop)
+    assert {r.group_name: r.passed for r in gate.collect()}["foreign_keys"] is True
+    with pytest.raises(RuntimeError):
+        quality.enforce_gate(gate.withColumn("passed", gate.group_name != "data_types"))

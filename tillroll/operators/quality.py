@@ -82,10 +82,26 @@ def price_mismatches(orders: DataFrame, products: DataFrame, tolerance: float =
             .agg(F.coalesce(F.sum(F.when(off, F.col("_copies"))), F.lit(0)).cast("bigint").alias("mismatches")))
 
 
-def buyer_gap(orders: DataFrame, customer_summary: DataFrame) -> DataFrame:
-    """One row, ``gap``: |distinct Delivered buyers - customer summary rows|."""
+def summary_rows(customers: DataFrame) -> DataFrame:
+    """One row, ``_rows``: the rows a customer summary of these customers has.
+
+    The summary holds one row per customer key (a NULL key is one group), so
+    its size is the number of distinct keys; no summary needs to be built.
+    """
+    return customers.agg((F.countDistinct("customer_id")
+                          + F.coalesce(F.max(F.col("customer_id").isNull().cast("int")), F.lit(0)))
+                         .alias("_rows"))
+
+
+def buyer_gap(orders: DataFrame, customers: DataFrame, customer_summary: DataFrame | None = None) -> DataFrame:
+    """One row, ``gap``: |distinct Delivered buyers - customer summary rows|.
+
+    With a stored ``customer_summary`` its rows are counted; otherwise the
+    summary's size follows from the customer keys (:func:`summary_rows`).
+    """
     buyers = orders.filter(is_delivered()).agg(F.countDistinct("customer_id").alias("_buyers"))
-    rows = customer_summary.agg(F.count(F.lit(1)).alias("_rows"))
+    rows = (customer_summary.agg(F.count(F.lit(1)).alias("_rows")) if customer_summary is not None
+            else summary_rows(customers))
     return buyers.crossJoin(F.broadcast(rows)).select(F.abs(F.col("_buyers") - F.col("_rows")).alias("gap"))
 
 
@@ -120,7 +136,7 @@ def rule_suite(as_of: datetime | None = None) -> list[Rule]:
         Rule(15, "order totals match list price within 1%", "consistency", "cross",
              lambda t: price_mismatches(t.orders, t.products), "WARNING"),
         Rule(16, "Delivered buyers match customer summary rows", "consistency", "cross",
-             lambda t: buyer_gap(t.orders, t.customer_summary), "WARNING"),
+             lambda t: buyer_gap(t.orders, t.customers, t.customer_summary), "WARNING"),
         Rule(17, "customers.customer_id unique", "uniqueness", "customers", lambda t: surplus_rows("customer_id")),
         Rule(18, "products.product_id unique", "uniqueness", "products", lambda t: surplus_rows("product_id")),
         Rule(19, "orders.order_id unique", "uniqueness", "orders", lambda t: surplus_rows("order_id")),

@@ -78,7 +78,5 @@ class Shop:
         return monthly_sales_summary(self.orders, self.as_of)
 
     def stored_tables(self) -> Tables:
-        """Base tables as stored, for quality rules; rule 16 compares with the
-        customer summary of current rows."""
-        return Tables(self.stored_customers, self.stored_products, self.stored_orders,
-                      customer_summary=self.customer_summary())
+        """Base tables as stored, for quality rules."""
+        return Tables(self.stored_customers, self.stored_products, self.stored_orders)

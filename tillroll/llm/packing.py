@@ -149,7 +149,7 @@ def plan_sequences(histogram: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
         repeats = fit_repeats(patterns, left)
         for i in np.argsort(-repeats, kind="stable"):
             lengths = [int(n) for n in patterns[i] if n]
-            times = min(int(np.ceil(repeats[i])), *(left[n] // lengths.count(n) for n in lengths))
+            times = min(int(np.rint(repeats[i])), *(left[n] // lengths.count(n) for n in lengths))
             if times > 0:
                 plan.append((tuple(lengths), int(times)))
                 for n in lengths:

@@ -82,5 +82,6 @@ def components(edges: DataFrame, job: str) -> DataFrame:
                        .distinct(), job)
         after = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if after == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+            roots = edges.select("b", "b").distinct()
+            return edges.union(roots).toDF("node", "component")
         before = after

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import exact_dedup, language, line_dedup, near_dedup, packing
+from tillroll.llm import (decontamination, exact_dedup, language, line_dedup, near_dedup, packing,
+                          quality, token_count)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -41,3 +42,32 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document."""
     return language.identify_languages(read(spark, data_dir, "documents"))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document under a unigram vocabulary."""
+    return token_count.count_tokens(read(spark, data_dir, "documents"))
+
+
+def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark item that each document holds most of."""
+    return decontamination.find_leaks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def graded_labels(labels: DataFrame) -> DataFrame:
+    """One grade per labelled document: 0 toxic, 1 clean but poor, 2 clean and good.
+
+    A document with several labels gets its lowest grade; labels without a
+    document or without a figure that decides the grade are left out.
+    """
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("toxic") == 0, F.when(F.col("quality") == 0, 1)
+                                                .when(F.col("quality") == 1, 2))
+    return (labels.select("doc_id", grade.alias("grade")).where("doc_id is not null and grade is not null")
+            .groupBy("doc_id").agg(F.min("grade").alias("grade")))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected grade of every document, learnt from labelled ones; toxic text is not kept."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    rated = docs.join(graded_labels(read(spark, data_dir, "labels")), "doc_id")
+    return quality.grade_documents(docs, quality.learn_grades(rated))

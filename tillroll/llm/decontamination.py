@@ -173,7 +173,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = 0.8) -> DataFra
             .select("row", "item_id", "item_words", "stretches")
             .mapInArrow(_tile, "row struct<doc_id: long, text_hash: long>, item_id long, coverage double")
             .groupBy("row").agg(F.max(F.struct("coverage", (-F.col("item_id")).alias("last"))).alias("best")))
-    return (docs.select(F.struct(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash")).alias("row"))
+    return (docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"))
+            .select(F.struct("doc_id", "text_hash").alias("row"))
             .join(best, "row", "left")
             .select("row.doc_id", (-F.col("best.last")).alias("item_id"),
                     F.coalesce("best.coverage", F.lit(0.0)).alias("coverage"),

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.shared import settle
 
 #: Words whose ids a Python worker remembers, and the longest word it remembers.
-REMEMBERED, LONGEST = 400_000, 40
+REMEMBERED, LONGEST = 800_000, 40
 
 
 class WordEncoder:
@@ -40,11 +40,21 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # special tokens' names are ordinary text
         self.known: dict[str, bytes | None] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens_word = np.zeros(max(vocabulary.values()) + 1, bool)  # pieces that begin with a space
+        self.opens_word[[i for piece, i in vocabulary.items() if piece.startswith("\u0120")]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of each word after a space; a hundred words share one call."""
+        groups = [" " + " ".join(words[i:i + 100]) for i in range(0, len(words), 100)]
+        for ids in self._encode(groups):
+            starts = 4 * np.flatnonzero(self.opens_word[np.frombuffer(ids, "<u4")])
+            yield from (ids[a:b] for a, b in zip(starts, [*starts[1:], len(ids)]))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         if len(self.known) > REMEMBERED:
@@ -54,7 +64,7 @@ class WordEncoder:
         whole = {w for w in new if not w or w[0].isspace() or w[-1].isspace()}
         plain = [w for w in new if w not in whole]
         self.known.update(dict.fromkeys(whole))
-        self.known.update(zip(plain, self._encode([" " + w for w in plain])))
+        self.known.update(zip(plain, self._encode_words(plain), strict=True))
         firsts = self._encode([words[0] for words in split])
         out = []
         for text, words, first in zip(texts, split, firsts):

@@ -17,7 +17,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 #: Buckets for hashed words; buckets for hashed three-byte runs follow them.
-WORDS, RUNS = 1 << 15, 1 << 12
+WORDS, RUNS = 1 << 20, 1 << 12
+#: Documents of the sample that must hold a word before it gets a weight.
+SEEN = 8
+#: Pull of every weight towards 0.
+PENALTY = 5e-3
 
 
 def features(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
@@ -48,39 +52,42 @@ class GradeModel:
 
 
 def fit_grades(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray,
-               epochs: int = 30, penalty: float = 2e-5) -> GradeModel:
-    """Fit by AdaGrad on the likelihood of the ordered grades, in a fixed order of rows.
+               steps: int = 150, penalty: float = PENALTY) -> GradeModel:
+    """Fit to the likelihood of the ordered grades by gradient steps (Adam) over all rows.
 
     All grades count alike however many rows have them.  Thresholds stay ordered
     because their distances are exponentials.
     """
-    levels = int(grades.max())
-    weights, sums = np.zeros(WORDS + RUNS), np.full(WORDS + RUNS, 1e-6)
-    first, gaps = -1.0, np.zeros(levels - 1)
-    share = len(grades) / (np.bincount(grades, minlength=levels + 1).clip(1) * (levels + 1))
-    rng = np.random.default_rng(7)
-    for epoch in range(epochs):
-        rate = 0.3 / (1 + 0.2 * epoch)
-        for i in rng.permutation(len(rows)):
-            index, value = rows[i]
-            thresholds = first + np.concatenate([[0], np.cumsum(np.exp(gaps))])
-            tail = np.concatenate([[1], 1 / (1 + np.exp(np.clip(thresholds - weights[index] @ value, -50, 50))), [0]])
-            g = grades[i]
-            # d log(P(>= g) - P(>= g + 1)) by position and by the two thresholds around g
-            slope = tail * (1 - tail)
-            chance = max(tail[g] - tail[g + 1], 1e-9)
-            up, down = slope[g] / chance * share[g], slope[g + 1] / chance * share[g]
-            step = np.clip(up - down, -5, 5) * value - penalty * weights[index]
-            sums[index] += step * step
-            weights[index] += rate * step / np.sqrt(sums[index]) * 0.3
-            by_threshold = np.zeros(levels)
-            if g > 0:
-                by_threshold[g - 1] -= min(up, 5)
-            if g < levels:
-                by_threshold[g] += min(down, 5)
-            first += 0.02 * rate * by_threshold.sum()
-            gaps += 0.02 * rate * np.cumsum(by_threshold[:0:-1])[::-1] * np.exp(gaps)
-    return GradeModel(weights, first + np.concatenate([[0], np.cumsum(np.exp(gaps))]))
+    row = np.repeat(np.arange(len(rows)), [len(index) for index, _ in rows])
+    index, value = (np.concatenate(part) for part in zip(*rows))
+    used = np.bincount(index, minlength=WORDS + RUNS) >= SEEN
+    row, value, index = row[used[index]], value[used[index]], (np.cumsum(used) - 1)[index[used[index]]]
+
+    levels, size = int(grades.max()), int(used.sum())
+    share = 1 / (np.bincount(grades, minlength=levels + 1).clip(1) * (levels + 1))[grades]
+    at = np.arange(len(rows))
+    state = np.concatenate([np.zeros(size), [-1.0], np.zeros(levels - 1)])  # weights, first threshold, log distances
+    mean, square = np.zeros_like(state), np.zeros_like(state)
+    for step in range(1, steps + 1):
+        weights, distances = state[:size], np.exp(state[size + 1:])
+        thresholds = state[size] + np.concatenate([[0], np.cumsum(distances)])
+        position = np.bincount(row, value * weights[index], minlength=len(rows))
+        tails = GradeModel(weights, thresholds).tails(position)
+        tails = np.hstack([np.ones((len(rows), 1)), tails, np.zeros((len(rows), 1))])
+        slopes = tails * (1 - tails)
+        chance = np.maximum(tails[at, grades] - tails[at, grades + 1], 1e-9)
+        up, down = (share * slopes[at, grades + j] / chance for j in (0, 1))
+        by_threshold = (np.bincount(grades + 1, down, minlength=levels + 2)
+                        - np.bincount(grades, up, minlength=levels + 2))[1:levels + 1]
+        gradient = np.concatenate([
+            np.bincount(index, value * (up - down)[row], minlength=size) - penalty * weights,
+            [by_threshold.sum()], np.cumsum(by_threshold[:0:-1])[::-1] * distances])
+        mean += 0.1 * (gradient - mean)
+        square += 0.001 * (gradient ** 2 - square)
+        state += 0.05 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
+    weights = np.zeros(WORDS + RUNS, np.float32)
+    weights[used] = state[:size]
+    return GradeModel(weights, state[size] + np.concatenate([[0], np.cumsum(np.exp(state[size + 1:]))]))
 
 
 def learn_grades(rated: DataFrame, most: int = 6000) -> GradeModel | None:
@@ -98,7 +105,7 @@ def learn_grades(rated: DataFrame, most: int = 6000) -> GradeModel | None:
             found = [features(t) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("grade"),
-                 pa.array([i.astype(np.uint16).tobytes() for i, _ in found], pa.binary()),
+                 pa.array([i.astype(np.uint32).tobytes() for i, _ in found], pa.binary()),
                  pa.array([v.astype(np.float16).tobytes() for _, v in found], pa.binary())],
                 ["doc_id", "grade", "index", "value"])
 
@@ -108,12 +115,12 @@ def learn_grades(rated: DataFrame, most: int = 6000) -> GradeModel | None:
               .sort_values(["doc_id", "grade", "index"]))
     if sample.grade.nunique() < 2:
         return None
-    rows = [(np.frombuffer(i, np.uint16).astype(np.int64), np.frombuffer(v, np.float16).astype(float))
+    rows = [(np.frombuffer(i, np.uint32).astype(np.int64), np.frombuffer(v, np.float16).astype(float))
             for i, v in zip(sample["index"], sample["value"])]
     return fit_grades(rows, sample.grade.to_numpy())
 
 
-def grade_documents(docs: DataFrame, model: GradeModel | None, least: int = 1, chance: float = 0.5) -> DataFrame:
+def grade_documents(docs: DataFrame, model: GradeModel | None, least: int = 1, chance: float = 0.65) -> DataFrame:
     """Expected grade of every whole text, and whether it likely reaches grade ``least``.
 
     Returns one row per row of ``docs``: ``doc_id``, ``expected_grade``,

@@ -14,7 +14,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Languages by family; a language listed nowhere is a family of its own.
@@ -108,15 +108,18 @@ class LanguageModel:
 
 def fit_languages(labelled: DataFrame, per_language: int = 800,
                   families: dict[str, list[str]] = FAMILIES) -> LanguageModel | None:
-    """Train on up to ``per_language`` whole texts of each ``lang`` of ``labelled``.
+    """Train on about ``per_language`` whole texts of each ``lang`` of ``labelled``.
 
     ``labelled`` has ``doc_id``, ``text`` and ``lang``; rows without a language or
-    letters teach nothing.  The sample is fixed by a hash of ``doc_id``, and only
-    its hashed features reach the driver.  Without any usable row there is no model.
+    letters teach nothing, nor do languages beyond the thousand most frequent.  A
+    hash of ``doc_id`` picks the sample where the rows lie, and only its hashed
+    features reach the driver.  Without any usable row there is no model.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text"))
-    sample = (labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language))
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    shares = (usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(1000)
+              .select("lang", (per_language / F.col("count") * 1_000_000).alias("share")))
+    sample = (usable.join(F.broadcast(shares), "lang")
+              .where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("share")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,19 +135,19 @@ def fit_languages(labelled: DataFrame, per_language: int = 800,
     return LanguageModel(x, rows.lang.to_numpy(object), families)
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (0 to 1) to ``doc_id`` and the columns of ``docs`` named ``held_out``.
+def predict_languages(docs: DataFrame, model: LanguageModel | None, carry: list[str]) -> DataFrame:
+    """The columns ``carry`` of ``docs`` with ``lang_pred`` and ``score`` (0 to 1).
 
     Null texts and texts without a letter are ``und`` with score 0, and so is
     every text when there is no model.
     """
-    kept = [c for c in ("doc_id", "held_out") if c in docs.columns]
-    types = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in docs.select(*kept).schema)
+    kept = [c for c in carry if c not in ("lang_pred", "score")]
+    types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*kept).schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs, scores = [], []
-            texts = batch.column("text").to_pylist()
+            texts = batch.column(len(kept)).to_pylist()
             for at in range(0, len(texts), 500):
                 part = texts[at:at + 500]
                 lang, score = (model.predict(features(part)) if model
@@ -153,11 +156,11 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame
                 langs += [name if ok else UNDETERMINED for name, ok in zip(lang, letters)]
                 scores.append(np.where(letters, score, 0.0))
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in kept), pa.array(langs, pa.string()),
+                [*batch.columns[:len(kept)], pa.array(langs, pa.string()),
                  pa.array(np.concatenate(scores) if scores else [], pa.float64())],
                 [*kept, "lang_pred", "score"])
 
-    return docs.select(*kept, F.col("text").cast("binary")).mapInArrow(
+    return docs.select(*kept, F.col("text").cast("binary").alias("_bytes")).mapInArrow(
         run, f"{types}, lang_pred string, score double")
 
 
@@ -167,12 +170,13 @@ def held_out(doc_id: str = "doc_id", parts: int = 4, part: int = 2) -> Column:
     return F.coalesce(crc % parts == part, F.lit(False))
 
 
-def identify_languages(docs: DataFrame, **settings) -> DataFrame:
+def identify_languages(docs: DataFrame, carry: list[str] = ("doc_id",), **settings) -> DataFrame:
     """Learn from the labelled documents outside the held-out part and predict every document.
 
-    Returns ``doc_id``, ``held_out``, ``lang_pred`` and ``score``, one row per row
-    of ``docs``.  ``lang`` is only read for training, and no other column is used.
+    Returns the columns ``carry`` of ``docs``, ``held_out``, ``lang_pred`` and
+    ``score``, one row per row of ``docs``.  ``lang`` is only read for training, and
+    a prediction depends on nothing but the text.
     """
-    marked = docs.select("doc_id", "text", "lang", held_out().alias("held_out"))
+    marked = docs.withColumn("held_out", held_out())
     model = fit_languages(marked.where(~F.col("held_out") & F.col("doc_id").isNotNull()), **settings)
-    return predict_languages(marked, model)
+    return predict_languages(marked, model, [*(c for c in carry if c != "held_out"), "held_out"])

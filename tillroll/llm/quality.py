@@ -90,7 +90,7 @@ def fit_grades(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray,
     return GradeModel(weights, state[size] + np.concatenate([[0], np.cumsum(np.exp(state[size + 1:]))]))
 
 
-def learn_grades(rated: DataFrame, most: int = 6000) -> GradeModel | None:
+def learn_grades(rated: DataFrame, most: int = 4000) -> GradeModel | None:
     """Learn from about ``most`` rows of ``rated`` (``doc_id``, ``text``, ``grade`` from 0 up).
 
     Rows without a grade are left out.  When there are more, a hash of ``doc_id``

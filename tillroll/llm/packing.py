@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.shared import settle
 
-#: Words whose ids a Python worker remembers, and the longest word it remembers.
-REMEMBERED, LONGEST = 800_000, 40
+#: Words longer than this are not remembered.
+LONGEST = 40
 
 
 class WordEncoder:
@@ -35,8 +35,9 @@ class WordEncoder:
     space are encoded as a whole.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int):
         from tokenizers import Tokenizer
+        self.remembered = remembered
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # special tokens' names are ordinary text
         self.known: dict[str, bytes | None] = {}
@@ -57,7 +58,7 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > self.remembered:
             self.known.clear()
         split = [t.split(" ") for t in texts]
         new = list(set().union(*(words[1:] for words in split)) - self.known.keys())
@@ -78,23 +79,25 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=2)
-def _encoder(path: str) -> WordEncoder:
-    return WordEncoder(path)
+def _encoder(path: str, remembered: int) -> WordEncoder:
+    return WordEncoder(path, remembered)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int = 1024,
-                 end_id: int = 2) -> DataFrame:
+                 end_id: int = 2, remembered: int = 800_000) -> DataFrame:
     """Tokenise whole texts and cut those that exceed ``capacity``.
 
     ``tokenizer`` is a byte-level tokenizer file that every executor can read
     (default: ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names there).  A
     document is its text's ids and ``end_id``; null text counts as empty.  A long
     document is cut from its end into pieces of exactly ``capacity`` ids, so only
-    the first may be shorter.  Returns ``doc_id``, ``piece``, ``start``, ``length``
+    the first may be shorter.  Each Python worker remembers the ids of up to
+    ``remembered`` words, about 200 bytes apiece.  Returns ``doc_id``, ``piece``, ``start``, ``length``
     and ``ids`` (little-endian unsigned 32-bit numbers).
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+        encoder = _encoder(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"),
+                           remembered)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for at in range(0, len(batch), 256):

@@ -45,7 +45,7 @@ def drop_leaked_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every remaining document, placed in sequences of 1024 tokens."""
-    return packing.pack(packing.token_pieces(docs))
+    return packing.pack(packing.token_pieces(docs, remembered=200_000))
 
 
 STAGES = [

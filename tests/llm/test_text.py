@@ -29,9 +29,7 @@ def test_counts_equal_the_unigram_tokenizer():
     from tokenizers import Tokenizer
     from tokenizers.models import Unigram
     vocabulary = token_count.read_vocabulary(tokenizer_file("piece_bpe_32k.model"))
-    bytes_ = [(f"<0x{i:02X}>", -1e9) for i in range(256)]
     model = Tokenizer(Unigram([("<unk>", 0.0), *vocabulary], 0, False))
-    assert len(bytes_) == 256
     counter = token_count.PieceCounter(vocabulary)
     rng = random.Random(1)
     texts = ["the cat sat on the mat", "  spaces   inside ", "internationalisation of words, words and words."]
@@ -148,7 +146,9 @@ def test_revisits_take_the_latest_earlier_response(spark):
         return datetime(2024, 1, 1 + hour // 24, hour % 24)
 
     url, other = "http://Site.org:80/a?y=2&x=1#top", "http://site.org/a?x=1&y=2"
-    tag = lambda t: {"ETag": t, "Content-Length": "9"}
+    def tag(value):
+        return {"ETag": value, "Content-Length": "9"}
+
     rows = [(1, url, at(0), "response", tag("a"), "old"), (2, other, at(5), "response", tag("b"), "new"),
             (3, other, at(4), "revisit", {"etag": "a", "Content-Length": "0", "Age": "1"}, None),
             (4, url, at(30), "revisit", tag("b"), None), (5, url, at(31), "revisit", tag("c"), None),

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Integer text, optionally signed, with surrounding spaces allowed.
-INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
+INTEGER_TEXT = r"^ *[+-]?[0-9]+ *\z"
 # Plain decimal text: a dot, no digit grouping, at most two places.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]{1,2})?\z"
 # Calendar date and timestamp text.
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _guarded(text: Column, pattern: str, value: Column) -> Column:

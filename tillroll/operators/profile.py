@@ -92,8 +92,8 @@ def profile_numeric(df: DataFrame, table_name: str) -> DataFrame:
     cols = [c for c in df.columns if _is_numeric(df.schema[c].dataType)]
     exprs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(cols):
-        x = F.col(c).cast(T.DecimalType(38, 2) if isinstance(df.schema[c].dataType, T.DecimalType)
-                          else T.DecimalType(38, 0))
+        # A sum no wider than needed leaves the division enough decimals to round once.
+        x = F.col(c) if isinstance(df.schema[c].dataType, T.DecimalType) else F.col(c).cast(T.DecimalType(19, 0))
         exprs += [F.countDistinct(F.col(c)).alias(f"_d{i}"), F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}"),
                   F.sum(x).alias(f"_s{i}"), F.count(c).alias(f"_c{i}")]
     agg = df.agg(*exprs)

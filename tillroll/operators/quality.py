@@ -26,9 +26,9 @@ from tillroll.functions.columns import as_of_literal, is_delivered, r2, ratio_pc
 @dataclass(frozen=True)
 class Tables:
     """The three base tables a rule suite reads (as stored, repeats included)."""
-    customers: DataFrame
-    products: DataFrame
-    orders: DataFrame
+    customers: DataFrame | None
+    products: DataFrame | None
+    orders: DataFrame | None
     customer_summary: DataFrame | None = None
 
 
@@ -184,13 +184,13 @@ def run_checks(tables: Tables, rules: list[Rule] | None = None, as_of: datetime
     One broken rule does not affect the others.
     """
     rules = rules if rules is not None else rule_suite(as_of)
-    spark = tables.orders.sparkSession
+    spark = SparkSession.active()
     parts, errors = _rule_counts(rules, tables)
     meta = spark.createDataFrame(
         [(r.rule_id, r.check_name, r.severity, errors.get(r.rule_id)) for r in rules],
         "rule_id int, check_name string, severity string, message string")
-    counts = parts[0]
-    for part in parts[1:]:
+    counts = spark.createDataFrame([], "rule_id int, actual bigint")
+    for part in parts:
         counts = counts.unionByName(part)
     counts = counts.withColumn("rule_id", F.col("rule_id").cast("int"))
     status = (F.when(F.col("message").isNotNull(), "ERROR")

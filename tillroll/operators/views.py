@@ -126,9 +126,11 @@ def category_performance(products: DataFrame, orders: DataFrame) -> DataFrame:
                      F.sum("total_amount").alias("revenue"),
                      F.count("total_amount").alias("amounts"),
                      F.sum("quantity").alias("units")))
-    joined = (products.select("product_id", "category")
-              .join(per_pair, "product_id", "left"))
-    return (joined.groupBy("category")
+    # Unsold products are counted apart, so that the join can be an inner one:
+    # Spark splits a product that holds a large share of the pairs only there.
+    sold = (products.select("product_id", "category").join(per_pair, "product_id")
+            .unionByName(products.select("product_id", "category"), allowMissingColumns=True))
+    return (sold.groupBy("category")
             .agg(F.sum("orders").alias("total_orders"),
                  F.countDistinct("customer_id").alias("unique_customers"),
                  F.sum("revenue").alias("category_revenue"),

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.current import current_customers, current_orders, current_products
@@ -17,7 +18,24 @@ from tillroll.operators.summaries import (
     product_summary,
 )
 from tillroll.sources.files import load_table
-from tillroll.sources.tables import read_feed, stored_customers, stored_orders, stored_products
+from tillroll.schemas import CUSTOMERS, ORDERS, PRODUCTS, TableSpec
+from tillroll.sources.tables import (
+    read_base,
+    read_feed,
+    read_table,
+    stored_customers,
+    stored_orders,
+    stored_products,
+)
+
+
+def evaluated(report: DataFrame) -> DataFrame:
+    """A report computed once, for a caller that also saves it.
+
+    For results of a fixed number of rows only, such as one per rule or column.
+    Nothing stays cached, so the next call sees the tables as they are then.
+    """
+    return report.sparkSession.createDataFrame(report.collect(), report.schema)
 
 
 @dataclass
@@ -77,6 +95,19 @@ class Shop:
     def monthly_sales_summary(self) -> DataFrame:
         return monthly_sales_summary(self.orders, self.as_of)
 
+    def _as_found(self, spec: TableSpec) -> DataFrame | None:
+        """A stored table with only the columns its files have; None if it cannot be read."""
+        try:
+            found = set(read_table(self.spark, self.data_dir, spec.stored).columns)
+        except PySparkException:
+            return None
+        stored = read_base(self.spark, self.data_dir, spec)
+        return stored.select(*[c for c in stored.columns if c in found])
+
     def stored_tables(self) -> Tables:
         """Base tables as stored, for quality rules."""
         return Tables(self.stored_customers, self.stored_products, self.stored_orders)
+
+    def tables_as_found(self) -> Tables:
+        """Base tables without what is missing, so that only the rules on it report an error."""
+        return Tables(self._as_found(CUSTOMERS), self._as_found(PRODUCTS), self._as_found(ORDERS))

@@ -22,6 +22,7 @@ from tillroll.operators.summaries import (
 )
 from tillroll.plans import loading
 from tillroll.plans import quality as quality_plans
+from tillroll.plans.common import evaluated
 from tillroll.schemas import CUSTOMERS, ORDERS, PRODUCTS
 from tillroll.session import run_folder
 from tillroll.sources.files import load_table, save_json, save_table
@@ -30,9 +31,10 @@ STAGES = ("preflight", "load", "standardize", "summaries", "quality", "report")
 
 
 def weekly_full_run(spark: SparkSession, data_dir: str, as_of: datetime | None = None,
-                    out_dir: str | None = None) -> DataFrame:
+                    out_dir: str | None = None, stop_on_violations: bool = False) -> DataFrame:
     """One row per stage: status, records produced and seconds taken; the
-    quality stage also reports the overall quality score.  The run metrics are
+    quality stage also reports the overall quality score.  With
+    ``stop_on_violations`` that stage fails when the validation gate does.  The run metrics are
     saved as JSON; a failed stage stops the run and later stages are SKIPPED."""
     out_dir = out_dir or run_folder(spark, "weekly")
     metrics: list[tuple[str, str, int | None, float | None, float]] = []
@@ -44,7 +46,7 @@ def weekly_full_run(spark: SparkSession, data_dir: str, as_of: datetime | None =
             metrics.append((name, "SUCCESS", records, score, time.time() - start))
             return True
         except Exception as err:
-            metrics.append((name, f"FAILED: {str(err).splitlines()[0][:200]}", None, None, time.time() - start))
+            metrics.append((name, f"FAILED: {err}", None, None, time.time() - start))
             return False
 
     def preflight():
@@ -83,8 +85,10 @@ def weekly_full_run(spark: SparkSession, data_dir: str, as_of: datetime | None =
                                 load_table(spark, tables, PRODUCTS.name),
                                 load_table(spark, tables, ORDERS.name),
                                 customer_summary=load_table(spark, f"{out_dir}/summaries", "customer_summary"))
+        if stop_on_violations:
+            quality_plans.enforce_gate(quality.validation_gate(stored))
         rules = [r for r in quality.rule_suite(as_of) if r.rule_id <= 15]
-        scores = quality.dimension_scores(quality.run_checks(stored, rules=rules, as_of=as_of)).cache()
+        scores = evaluated(quality.dimension_scores(quality.run_checks(stored, rules=rules, as_of=as_of)))
         save_json(scores, out_dir, "quality_scores")
         overall = scores.filter(F.col("dimension") == "overall").first()
         return int(overall.violations or 0), float(overall.score)

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from tillroll.operators import clean, feeds, merge, reconcile
 from tillroll.operators.summaries import daily_sales_summary as daily_summary_of
 from tillroll.operators.summaries import delivered
-from tillroll.plans.common import Shop
+from tillroll.plans.common import Shop, evaluated
 from tillroll.schemas import CUSTOMERS, ORDER_FILE_COLUMNS, ORDERS, PRODUCTS
 from tillroll.session import run_folder, shared_folder
 from tillroll.sources.files import load_table, read_csv_export, save_json, save_table, write_csv
@@ -153,12 +153,15 @@ def load_all(spark: SparkSession, data_dir: str, out_dir: str, as_of: datetime |
     own step; orders are checked against the two merged tables.  Returns the
     load figures per table.
 
-    ``customers``, ``products`` and ``orders`` default to the stored tables of
-    ``data_dir``; passing the previous output instead re-runs the load on it,
-    which adds nothing and changes nothing.
+    ``customers``, ``products`` and ``orders`` default to what an earlier run left
+    in ``out_dir``, else to the stored tables of ``data_dir``; so running the load
+    again with the same ``out_dir`` adds nothing.
     """
     shared_folder(spark)
     shop = Shop(spark, data_dir)
+    customers, products, orders = (
+        given if given is not None else load_table(spark, out_dir, spec.name)
+        for given, spec in ((customers, CUSTOMERS), (products, PRODUCTS), (orders, ORDERS)))
     stats = []
     cust = merge.load_customers(customers if customers is not None else shop.stored_customers,
                                 shop.feed(CUSTOMERS), as_of)
@@ -178,7 +181,7 @@ def load_all(spark: SparkSession, data_dir: str, out_dir: str, as_of: datetime |
     orde.release()
     merged_orders = load_table(spark, out_dir, ORDERS.name)
     stats.append(orde.stats(ORDERS.name, merged_orders))
-    report = stats[0].unionByName(stats[1]).unionByName(stats[2]).cache()
+    report = evaluated(stats[0].unionByName(stats[1]).unionByName(stats[2]))
     save_json(report, out_dir, "load_stats")
     save_json(reconcile.verify_load(merged_customers, merged_products, merged_orders), out_dir, "verify_load")
     return report

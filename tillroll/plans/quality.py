@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import anomalies, profile, quality
-from tillroll.plans.common import Shop
+from tillroll.plans.common import Shop, evaluated
 from tillroll.schemas import BASE_TABLES, CUSTOMERS, NOT_NULL_COLUMNS
 from tillroll.session import run_folder
 from tillroll.sources.files import save_json
@@ -22,7 +23,7 @@ def run_checks(spark: SparkSession, data_dir: str, as_of: datetime | None = None
                out_dir: str | None = None) -> DataFrame:
     """The twenty quality rules over the stored tables, saved as JSON with a run stamp."""
     shop = Shop(spark, data_dir, as_of)
-    checks = quality.run_checks(shop.stored_tables(), as_of=as_of).cache()
+    checks = evaluated(quality.run_checks(shop.tables_as_found(), as_of=as_of))
     save_json(checks, out_dir or run_folder(spark, "quality_checks"), "checks")
     return checks.select("rule_id", "check_name", "severity", "status", "expected", "actual")
 
@@ -30,7 +31,7 @@ def run_checks(spark: SparkSession, data_dir: str, as_of: datetime | None = None
 def _rules(spark: SparkSession, data_dir: str, first: int, last: int, as_of: datetime | None) -> DataFrame:
     shop = Shop(spark, data_dir, as_of)
     rules = [r for r in quality.rule_suite(as_of) if first <= r.rule_id <= last]
-    return quality.run_checks(shop.stored_tables(), rules=rules, as_of=as_of)
+    return quality.run_checks(shop.tables_as_found(), rules=rules, as_of=as_of)
 
 
 def check_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def check_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
 def pass_rate_grade(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Totals, pass rate and letter grade over the twenty rule results."""
     shop = Shop(spark, data_dir, as_of)
-    return quality.pass_rate_grade(quality.run_checks(shop.stored_tables(), as_of=as_of))
+    return quality.pass_rate_grade(quality.run_checks(shop.tables_as_found(), as_of=as_of))
 
 
 def validation_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +77,7 @@ def dimension_scores(spark: SparkSession, data_dir: str, as_of: datetime | None
     """Completeness, validity, consistency and uniqueness scores with an overall grade."""
     shop = Shop(spark, data_dir, as_of)
     rules = [r for r in quality.rule_suite(as_of) if r.rule_id <= 15]
-    return quality.dimension_scores(quality.run_checks(shop.stored_tables(), rules=rules, as_of=as_of))
+    return quality.dimension_scores(quality.run_checks(shop.tables_as_found(), rules=rules, as_of=as_of))
 
 
 def null_issues(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +104,8 @@ def quality_scorecard(spark: SparkSession, data_dir: str, as_of: datetime | None
                       out_dir: str | None = None) -> DataFrame:
     """The quality report's numbers, saved with a run stamp."""
     shop = Shop(spark, data_dir, as_of)
-    card = quality.quality_scorecard(shop.stored_tables(), anomalies.high_value_orders(shop.orders), as_of).cache()
+    card = evaluated(quality.quality_scorecard(shop.stored_tables(), anomalies.high_value_orders(shop.orders),
+                                               as_of))
     save_json(card, out_dir or run_folder(spark, "quality_report"), "scorecard")
     return card
 
@@ -138,7 +140,7 @@ def daily_quality_check(spark: SparkSession, data_dir: str, as_of: datetime | No
         return spark.createDataFrame([], schema)
     shop = Shop(spark, data_dir, as_of)
     rules = [r for r in quality.rule_suite(as_of) if r.rule_id <= 16]
-    checks = quality.run_checks(shop.stored_tables(), rules=rules, as_of=as_of).cache()
+    checks = quality.run_checks(shop.tables_as_found(), rules=rules, as_of=as_of).cache()
     save_json(checks, out_dir, "checks")
     scores = quality.dimension_scores(checks.filter(F.col("rule_id") <= 15)).cache()
     save_json(scores, out_dir, "scores")
@@ -183,12 +185,12 @@ def business_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """All detectors with default settings; the findings are logged as JSON."""
     shop = Shop(spark, data_dir)
-    summary = anomalies.anomaly_summary(
+    summary = evaluated(anomalies.anomaly_summary(
         anomalies.order_amount_anomalies(shop.orders),
         anomalies.quantity_anomalies(shop.orders, shop.products),
         anomalies.customer_spend_anomalies(shop.customer_summary()),
         anomalies.daily_sales_anomalies(shop.daily_sales_summary()),
-        anomalies.business_rule_violations(shop.orders, shop.customer_summary())).cache()
+        anomalies.business_rule_violations(shop.orders, shop.customer_summary())))
     save_json(summary, out_dir or run_folder(spark, "anomalies"), "anomaly_summary")
     return summary
 
@@ -242,21 +244,18 @@ def profile_all_tables(spark: SparkSession, data_dir: str, as_of: datetime | Non
     """Profile the three base tables and the four summaries in one run and save
     the profile as JSON; a table that cannot be read is left out."""
     shop = Shop(spark, data_dir, as_of)
-    parts = []
-    for spec in BASE_TABLES:
-        try:
-            parts.append((spec.name, read_base(spark, data_dir, spec), NOT_NULL_COLUMNS[spec.name]))
-        except PySparkException:
-            continue
-    for name in ("customer_summary", "product_summary", "daily_sales_summary", "monthly_sales_summary"):
-        try:
-            parts.append((name, getattr(shop, name)(), None))
-        except PySparkException:
+    readers = {spec.name: (lambda spec=spec: read_base(spark, data_dir, spec)) for spec in BASE_TABLES}
+    readers |= {name: getattr(shop, name) for name in (
+        "customer_summary", "product_summary", "daily_sales_summary", "monthly_sales_summary")}
+    out = None
+    for name, read in readers.items():
+        try:  # a damaged file only shows when it is read, so each table is profiled on its own
+            part = evaluated(profile.profile_table(read(), name, NOT_NULL_COLUMNS.get(name)))
+        except (PySparkException, Py4JJavaError):
             continue
-    if not parts:
+        out = part if out is None else out.unionByName(part)
+    if out is None:
         raise RuntimeError(f"no table in {data_dir} could be read")
-    out = profile.profile_tables(parts)
-    out = out.cache()
     save_json(out, out_dir or run_folder(spark, "profile"), "profile")
     return out
 

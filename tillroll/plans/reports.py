@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -253,15 +254,12 @@ def verify_aggregations(spark: SparkSession, data_dir: str, out_dir: str | None
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per base and summary table; a table that cannot be read reports 0."""
     shop = Shop(spark, data_dir)
-    tables: dict[str, DataFrame | None] = {}
-    for spec in BASE_TABLES:
-        try:
-            tables[spec.name] = read_base(spark, data_dir, spec)
-        except PySparkException:
-            tables[spec.name] = None
-    for name in SUMMARY_TABLES:
-        try:
-            tables[name] = getattr(shop, name)()
-        except PySparkException:
-            tables[name] = None
-    return reconcile.table_row_counts(spark, tables)
+    readers = {spec.name: (lambda spec=spec: read_base(spark, data_dir, spec)) for spec in BASE_TABLES}
+    readers |= {name: getattr(shop, name) for name in SUMMARY_TABLES}
+    counts = []
+    for name, read in readers.items():
+        try:  # a damaged file only shows when it is read, so each table is counted on its own
+            counts.append((name, read().count()))
+        except (PySparkException, Py4JJavaError):
+            counts.append((name, 0))
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")

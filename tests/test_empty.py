@@ -6,10 +6,10 @@ import inspect
 
 import pytest
 
-from tillroll.plans import jobs, loading, quality, reports, streams
+from tillroll.plans import dashboard, jobs, loading, quality, reports, streams
 from tillroll.schemas import BASE_TABLES, FEED_SCHEMAS
 
-QUERIES = [(m.__name__.rsplit(".", 1)[1], name, fn) for m in (reports, quality, loading, streams, jobs)
+QUERIES = [(m.__name__.rsplit(".", 1)[1], name, fn) for m in (reports, quality, loading, dashboard, streams, jobs)
            for name, fn in inspect.getmembers(m, inspect.isfunction)
            if fn.__module__ == m.__name__ and not name.startswith("_")
            and list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]

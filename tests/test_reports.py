@@ -41,6 +41,8 @@ CASES = [
     ("monthly_coverage", sql.MONTHLY_COVERAGE_SQL, False),
     ("reconcile_customer_orders", sql.RECONCILE_CUSTOMER_ORDERS_SQL, False),
     ("reconcile_product_revenue", sql.RECONCILE_PRODUCT_REVENUE_SQL, False),
+    ("stock_cover", sql.STOCK_COVER_SQL, False),
+    ("cohort_retention", sql.COHORT_RETENTION_SQL, False),
     ("batch_metrics", sql.BATCH_METRICS_SQL, False),
     ("table_row_counts", sql.TABLE_ROW_COUNTS_SQL, False),
     ("verify_aggregations", sql.VERIFY_AGGREGATIONS_SQL, False),

@@ -317,6 +317,10 @@ NULL_WATCH = {"customers": ("email", "first_name", "last_name"),
               "products": ("product_name", "price"),
               "orders": ("customer_id", "total_amount")}
 KEYS = {"customers": "customer_id", "products": "product_id", "orders": "order_id"}
+VALUE_WATCH = {"Negative Order Amounts": ("orders", "total_amount"),
+               "Invalid Product Prices": ("products", "price"),
+               "Zero/Negative Quantities": ("orders", "quantity"),
+               "Future Order Dates": ("orders", "order_date")}
 
 
 def null_issues(tables: Tables, critical_above: int = 100) -> DataFrame:
@@ -392,6 +396,17 @@ def all_issues(tables: Tables, as_of: datetime | None = None) -> DataFrame:
             .unionByName(value_issues(tables, as_of).select(*cols)))
 
 
+def issue_counts(tables: Tables, as_of: datetime | None = None) -> dict[tuple[str, str, str], int]:
+    """Count of every issue looked for, by issue type, table and column; 0 where there is none."""
+    watched = ([("Null Values", table, column) for table, columns in NULL_WATCH.items() for column in columns]
+               + [("Duplicate Records", table, key) for table, key in KEYS.items()]
+               + [(issue, *place) for issue, place in VALUE_WATCH.items()])
+    found = {(r.issue_type, r.table_name, r.column_name): r.null_count for r in null_issues(tables).collect()}
+    found |= {(r.issue_type, r.table_name, r.column_name): r["count"] for r in duplicate_issues(tables).collect()}
+    found |= {(r.issue_type, *VALUE_WATCH[r.issue_type]): r["count"] for r in value_issues(tables, as_of).collect()}
+    return {issue: found.get(issue, 0) for issue in watched}
+
+
 def issue_score(issues: DataFrame) -> DataFrame:
     """100 minus 5 per critical and 2 per warning issue (issues, not rows)."""
     counts = issues.agg(F.count_if(F.col("severity") == "CRITICAL").alias("critical_issues"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
@@ -45,17 +46,24 @@ class Shop:
     ``customers``, ``products`` and ``orders`` are the current rows (one per
     key).  With ``current_dir`` they come from a snapshot written by
     :func:`tillroll.plans.loading.snapshot_current_tables`, already one row per
-    key, so no query pays for deduplication again.
+    key, so no query pays for deduplication again.  With ``summary_dir`` the
+    summaries are those that :func:`tillroll.plans.reports.refresh_summaries`
+    stored there, as they were at that time.
     """
     spark: SparkSession
     data_dir: str
     as_of: datetime | None = None
     current_dir: str | None = None
+    summary_dir: str | None = None
 
     def _current(self, name: str, stored: DataFrame, dedupe) -> DataFrame:
         snapshot = load_table(self.spark, self.current_dir, name) if self.current_dir else None
         return snapshot if snapshot is not None else dedupe(stored)
 
+    def _summary(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        saved = load_table(self.spark, self.summary_dir, name) if self.summary_dir else None
+        return saved if saved is not None else build()
+
     @cached_property
     def stored_customers(self) -> DataFrame:
         return stored_customers(self.spark, self.data_dir)
@@ -84,16 +92,16 @@ class Shop:
         return read_feed(self.spark, self.data_dir, spec)
 
     def customer_summary(self) -> DataFrame:
-        return customer_summary(self.customers, self.orders, self.as_of)
+        return self._summary("customer_summary", lambda: customer_summary(self.customers, self.orders, self.as_of))
 
     def product_summary(self) -> DataFrame:
-        return product_summary(self.products, self.orders, self.as_of)
+        return self._summary("product_summary", lambda: product_summary(self.products, self.orders, self.as_of))
 
     def daily_sales_summary(self) -> DataFrame:
-        return daily_sales_summary(self.orders, self.as_of)
+        return self._summary("daily_sales_summary", lambda: daily_sales_summary(self.orders, self.as_of))
 
     def monthly_sales_summary(self) -> DataFrame:
-        return monthly_sales_summary(self.orders, self.as_of)
+        return self._summary("monthly_sales_summary", lambda: monthly_sales_summary(self.orders, self.as_of))
 
     def _as_found(self, spec: TableSpec) -> DataFrame | None:
         """A stored table with only the columns its files have; None if it cannot be read."""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.operators import clean, feeds, merge, reconcile
+from tillroll.operators import clean, feeds, merge, quality, reconcile
 from tillroll.operators.summaries import daily_sales_summary as daily_summary_of
 from tillroll.operators.summaries import delivered
 from tillroll.plans.common import Shop, evaluated
@@ -80,6 +80,26 @@ def truncate_customers(spark: SparkSession, data_dir: str, out_dir: str | None =
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def repair_tables(spark: SparkSession, data_dir: str, as_of: datetime | None = None,
+                  out_dir: str | None = None) -> DataFrame:
+    """Fix every detected data issue, write the three repaired tables, and count
+    each issue before and after."""
+    out_dir = out_dir or run_folder(spark, "repaired")
+    stored = Shop(spark, data_dir).stored_tables()
+    customers = clean.drop_duplicated_keys(clean.fill_nulls(stored.customers), "customer_id")
+    products = clean.repair_prices(clean.drop_duplicated_keys(
+        clean.fill_nulls(stored.products, ("product_name",)), "product_id"))
+    orders = clean.drop_invalid_orders(clean.clamp_future_dates(
+        clean.drop_duplicated_keys(stored.orders, "order_id"), as_of))
+    for spec, table in ((CUSTOMERS, customers), (PRODUCTS, products), (ORDERS, orders)):
+        save_table(table, out_dir, spec.name)
+    repaired = quality.Tables(*[load_table(spark, out_dir, spec.name) for spec in (CUSTOMERS, PRODUCTS, ORDERS)])
+    before, after = quality.issue_counts(stored, as_of), quality.issue_counts(repaired, as_of)
+    return spark.createDataFrame(
+        [(*issue, count, after[issue]) for issue, count in before.items()],
+        "issue_type string, table_name string, column_name string, count_before bigint, count_after bigint")
+
+
 def conform_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order feed text cast to the order table's types, with unparsed cells named."""
     return feeds.conform(Shop(spark, data_dir).feed(ORDERS), feeds.ORDER_FEED)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import anomalies, profile, quality
+from tillroll.operators.custom_checks import SHOP_CHECKS, CustomCheck, run_check
 from tillroll.plans.common import Shop, evaluated
 from tillroll.schemas import BASE_TABLES, CUSTOMERS, NOT_NULL_COLUMNS
 from tillroll.session import run_folder
@@ -19,6 +20,22 @@ from tillroll.sources.tables import read_base
 # --- rule checks -------------------------------------------------------------------------
 
 
+def run_custom_checks(spark: SparkSession, data_dir: str, checks: list[CustomCheck] | None = None) -> DataFrame:
+    """Run the caller's own checks, each a query over ``customers``, ``products`` and ``orders`` as stored.
+
+    The three names exist only in a session of their own, so they hide no view of the caller.
+    """
+    session = spark.newSession()
+    found = Shop(session, data_dir).tables_as_found()
+    for name in ("customers", "products", "orders"):
+        table = getattr(found, name)
+        if table is not None:
+            table.createOrReplaceTempView(name)
+    rows = [run_check(session, check) for check in (SHOP_CHECKS if checks is None else checks)]
+    return spark.createDataFrame(
+        rows, "check_name string, severity string, status string, expected string, actual string")
+
+
 def run_checks(spark: SparkSession, data_dir: str, as_of: datetime | None = None,
                out_dir: str | None = None) -> DataFrame:
     """The twenty quality rules over the stored tables, saved as JSON with a run stamp."""

@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import reconcile, summaries, views
+from tillroll.operators import reconcile, summaries, trends, views
 from tillroll.plans.common import Shop
 from tillroll.schemas import BASE_TABLES, SUMMARY_TABLES
 from tillroll.session import run_folder
@@ -194,6 +194,18 @@ def reconcile_product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.reconcile_product_revenue(shop.product_summary(), shop.orders)
 
 
+def stock_cover(spark: SparkSession, data_dir: str, as_of: datetime | None = None,
+                window_days: int = 30) -> DataFrame:
+    """For every product, how many days its stock lasts at the recent rate of Delivered sales."""
+    shop = Shop(spark, data_dir)
+    return trends.stock_cover(shop.products, shop.orders, as_of, window_days)
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers by the month of their first Delivered order, and how many buy again in later months."""
+    return trends.cohort_retention(Shop(spark, data_dir).orders)
+
+
 def batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures of the orders and products: revenue, discount, buyers, ranges."""
     shop = Shop(spark, data_dir)
@@ -207,21 +219,21 @@ def _summaries(shop: Shop) -> dict[str, DataFrame]:
 
 
 def refresh_summaries(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                      as_of: datetime | None = None) -> DataFrame:
+                      as_of: datetime | None = None, current_dir: str | None = None) -> DataFrame:
     """Rebuild the four summary tables in full under ``out_dir`` and report each
     one's row count.
 
-    The current rows of the three tables are computed once and kept (memory,
+    The current rows of the three tables come from the snapshot in
+    ``current_dir``; without one they are computed once and kept (memory,
     spilling to disk) while the four summaries are written.  Every table is
     written as a new version and switched in only when complete, so a failed
     refresh leaves the previous one readable; row counts are observed while
     writing, so nothing is read back.
     """
     out_dir = out_dir or run_folder(spark, "summaries")
-    shop = Shop(spark, data_dir, as_of)
-    kept = [shop.customers.persist(StorageLevel.MEMORY_AND_DISK),
-            shop.products.persist(StorageLevel.MEMORY_AND_DISK),
-            shop.orders.persist(StorageLevel.MEMORY_AND_DISK)]
+    shop = Shop(spark, data_dir, as_of, current_dir)
+    kept = [] if current_dir else [df.persist(StorageLevel.MEMORY_AND_DISK)
+                                   for df in (shop.customers, shop.products, shop.orders)]
     counts = []
     try:
         for name, df in _summaries(shop).items():

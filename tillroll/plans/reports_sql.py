@@ -428,3 +428,29 @@ SELECT 'daily_vs_orders' AS check_name, status FROM ({RECONCILE_DAILY_REVENUE_SQ
 UNION ALL SELECT 'monthly_consistency', status FROM ({MONTHLY_COVERAGE_SQL})
 UNION ALL SELECT 'customer_reconciliation', status FROM ({RECONCILE_CUSTOMER_ORDERS_SQL})
 UNION ALL SELECT 'product_revenue', status FROM ({RECONCILE_PRODUCT_REVENUE_SQL})"""
+
+
+STOCK_COVER_SQL = f"""
+WITH {CUR_PRODUCTS}, {CUR_ORDERS}, {DELIVERED},
+sold AS (
+  SELECT product_id, sum(quantity) AS units FROM delivered
+  WHERE order_date > {AS_OF} - INTERVAL 30 DAY AND order_date <= {AS_OF} GROUP BY product_id)
+SELECT product_id, product_name, category, stock_quantity, CAST(coalesce(units, 0) AS BIGINT) AS units_sold,
+       CASE WHEN units > 0 THEN CASE WHEN stock_quantity < 0 THEN 0 ELSE stock_quantity END * 30.0 / units END
+         AS days_of_cover
+FROM cur_products LEFT JOIN sold USING (product_id)"""
+
+COHORT_RETENTION_SQL = f"""
+WITH {CUR_ORDERS}, {DELIVERED},
+bought AS (
+  SELECT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month, total_amount FROM delivered
+  WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+cohorts AS (SELECT customer_id, min(month) AS cohort_month FROM bought GROUP BY customer_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY cohort_month),
+months AS (
+  SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since_first,
+         count(DISTINCT customer_id) AS active_customers, coalesce(sum(total_amount), 0) AS revenue
+  FROM bought JOIN cohorts USING (customer_id) GROUP BY ALL)
+SELECT cohort_month, months_since_first, cohort_size, active_customers,
+       {exact_r2("active_customers * 100", "cohort_size")} AS retention_pct, revenue
+FROM months JOIN sizes USING (cohort_month)"""

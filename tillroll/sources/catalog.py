@@ -23,10 +23,15 @@ VIEW_NAMES = ("customers", "products", "orders", "customer_summary", "product_su
               "order_status_distribution")
 
 
-def register_views(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> list[str]:
+def register_views(spark: SparkSession, data_dir: str, as_of: datetime | None = None,
+                   current_dir: str | None = None, summary_dir: str | None = None) -> list[str]:
     """Register the tables, summaries and views of ``data_dir`` as temporary
-    views; returns their names."""
-    shop = Shop(spark, data_dir, as_of)
+    views; returns their names.
+
+    ``current_dir`` and ``summary_dir`` name a snapshot and refreshed summaries to
+    read instead of working them out again from the stored tables.
+    """
+    shop = Shop(spark, data_dir, as_of, current_dir, summary_dir)
     customer, product = shop.customer_summary(), shop.product_summary()
     daily, monthly = shop.daily_sales_summary(), shop.monthly_sales_summary()
     frames = {

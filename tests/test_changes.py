@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from tillroll.functions.parsing import parse_decimal, parse_integer
 from tillroll.operators.profile import profile_numeric
 from tillroll.plans import jobs, loading, quality, reports
+from tillroll.sources.files import load_table
 
 
 @pytest.fixture
@@ -83,3 +84,14 @@ def test_numbers_with_a_line_break_do_not_parse(spark):
     row = spark.createDataFrame([("5\n",)], "t string").select(
         parse_integer(F.col("t")).alias("i"), parse_decimal(F.col("t"), T.DecimalType(10, 2)).alias("d")).first()
     assert row.i is None and row.d is None
+
+
+def test_one_failed_load_leaves_the_others(spark, shop, tmp_path):
+    (shop / "shopper_feed.parquet").write_bytes(b"not a parquet file")
+    out = str(tmp_path / "out")
+    with pytest.raises(RuntimeError, match="not loaded: customers$"):
+        loading.load_all_batches(spark, str(shop), out_dir=out)
+    assert load_table(spark, out, "customers") is None
+    stored = spark.read.parquet(str(shop / "merchandise.parquet")).select("product_id").distinct().count()
+    assert load_table(spark, out, "products").count() > stored
+    assert load_table(spark, out, "orders") is not None

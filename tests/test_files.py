@@ -13,7 +13,7 @@ from tillroll.operators.current import current_rows
 from tillroll.plans import loading
 from tillroll.schemas import CUSTOMERS, ORDER_FILE_COLUMNS, ORDERS
 from tillroll.sources.catalog import register_views, sql_query
-from tillroll.sources.files import current_version
+from tillroll.sources.files import current_version, read_csv_export, write_csv
 from tillroll.sources.tables import stored_customers, stored_orders
 
 
@@ -23,11 +23,8 @@ def test_csv_export_reads_back_exactly(spark, odd, tmp_path):
     orders = current_rows(stored_orders(spark, odd), "order_id")
     assert counts["orders.csv"] == orders.count()
     lines = feeds.read_csv_batch(spark, current_version(spark, out, "orders.csv"), feeds.ORDER_FEED)
-    typed = feeds.conform(lines, feeds.ORDER_FEED)
-    assert typed.filter("size(bad_columns) > 0").count() == 0
-    # the file format holds whole seconds (yyyy-MM-dd HH:mm:ss)
-    expected = orders.withColumn("order_date", F.date_trunc("second", "order_date").cast("timestamp_ntz"))
-    assert_same_rows(typed.select(*ORDER_FILE_COLUMNS).collect(), expected.select(*ORDER_FILE_COLUMNS).collect())
+    typed = lines.select(*[F.col(c).cast(orders.schema[c].dataType) for c in ORDER_FILE_COLUMNS])
+    assert_same_rows(typed.collect(), orders.select(*ORDER_FILE_COLUMNS).collect())
     numbers = sorted(r.line_no for r in lines.select("line_no").collect())
     assert numbers == list(range(1, len(numbers) + 1))
 
@@ -100,3 +97,10 @@ def test_refresh_writes_four_tables_and_counts_them(spark, sf001, tmp_path):
     assert again == counts
     assert_same_rows(load_table(spark, out, "daily_sales_summary").collect(),
                      reports.daily_sales_summary(spark, sf001).collect())
+
+
+def test_csv_keeps_empty_text_and_fractions(spark, tmp_path):
+    rows = [("", None, "2024-01-02 03:04:05.25"), (None, "", "2024-01-02 03:04:05"), ('a"b,\n', " c ", None)]
+    df = spark.createDataFrame(rows, "a string, b string, t string")
+    write_csv(df.withColumn("t", F.col("t").cast("timestamp_ntz")), str(tmp_path), "odd.csv")
+    assert {tuple(r) for r in read_csv_export(spark, str(tmp_path), "odd.csv").collect()} == set(rows)

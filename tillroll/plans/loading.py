@@ -8,7 +8,10 @@ return it; the stored input is never overwritten by the plan that reads it.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -176,34 +179,43 @@ def load_all(spark: SparkSession, data_dir: str, out_dir: str, as_of: datetime |
     ``customers``, ``products`` and ``orders`` default to what an earlier run left
     in ``out_dir``, else to the stored tables of ``data_dir``; so running the load
     again with the same ``out_dir`` adds nothing.
+
+    A table whose load fails keeps its rows, and the others still load; the
+    error is raised once all have been tried.
     """
     shared_folder(spark)
     shop = Shop(spark, data_dir)
-    customers, products, orders = (
-        given if given is not None else load_table(spark, out_dir, spec.name)
-        for given, spec in ((customers, CUSTOMERS), (products, PRODUCTS), (orders, ORDERS)))
-    stats = []
-    cust = merge.load_customers(customers if customers is not None else shop.stored_customers,
-                                shop.feed(CUSTOMERS), as_of)
-    save_table(cust.table, out_dir, CUSTOMERS.name)
-    cust.release()
-    merged_customers = load_table(spark, out_dir, CUSTOMERS.name)
-    stats.append(cust.stats(CUSTOMERS.name, merged_customers))
-    prod = merge.load_products(products if products is not None else shop.stored_products,
-                               shop.feed(PRODUCTS), as_of)
-    save_table(prod.table, out_dir, PRODUCTS.name)
-    prod.release()
-    merged_products = load_table(spark, out_dir, PRODUCTS.name)
-    stats.append(prod.stats(PRODUCTS.name, merged_products))
-    orde = merge.load_orders(orders if orders is not None else shop.stored_orders, shop.feed(ORDERS),
-                             merged_customers, merged_products, as_of)
-    save_table(orde.table, out_dir, ORDERS.name)
-    orde.release()
-    merged_orders = load_table(spark, out_dir, ORDERS.name)
-    stats.append(orde.stats(ORDERS.name, merged_orders))
-    report = evaluated(stats[0].unionByName(stats[1]).unionByName(stats[2]))
-    save_json(report, out_dir, "load_stats")
-    save_json(reconcile.verify_load(merged_customers, merged_products, merged_orders), out_dir, "verify_load")
+    stored = {CUSTOMERS.name: (customers, lambda: shop.stored_customers),
+              PRODUCTS.name: (products, lambda: shop.stored_products),
+              ORDERS.name: (orders, lambda: shop.stored_orders)}
+
+    def table(name: str) -> DataFrame:
+        given, read = stored[name]
+        saved = load_table(spark, out_dir, name) if given is None else given
+        return read() if saved is None else saved
+
+    loads = {
+        CUSTOMERS.name: lambda: merge.load_customers(table("customers"), shop.feed(CUSTOMERS), as_of),
+        PRODUCTS.name: lambda: merge.load_products(table("products"), shop.feed(PRODUCTS), as_of),
+        ORDERS.name: lambda: merge.load_orders(table("orders"), shop.feed(ORDERS), table("customers"),
+                                               table("products"), as_of),
+    }
+    stats, errors = [], {}
+    for name, load in loads.items():
+        try:
+            result = load()
+            save_table(result.table, out_dir, name)
+            result.release()
+            stored[name] = (load_table(spark, out_dir, name), None)
+            stats.append(result.stats(name, table(name)))
+        except (PySparkException, Py4JJavaError) as error:
+            errors[name] = error
+    if stats:
+        report = evaluated(reduce(DataFrame.unionByName, stats))
+        save_json(report, out_dir, "load_stats")
+    if errors:
+        raise RuntimeError(f"not loaded: {', '.join(errors)}") from next(iter(errors.values()))
+    save_json(reconcile.verify_load(*map(table, loads)), out_dir, "verify_load")
     return report
 
 

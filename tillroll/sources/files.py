@@ -13,6 +13,8 @@ import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.session import run_stamp
 
@@ -129,19 +131,26 @@ def save_json(df: DataFrame, root: str, name: str, stamp: str | None = None) ->
 
 
 # CSV layout of exported tables: a header; NULL as an empty cell; fields with
-# commas, quotes or line breaks quoted, quotes doubled; yyyy-MM-dd dates and
-# yyyy-MM-dd HH:mm:ss times; text kept exactly (Spark's writer would
+# commas, quotes or line breaks quoted, quotes doubled; empty text as a quoted
+# cell; yyyy-MM-dd dates; text kept exactly (Spark's writer would
 # otherwise strip leading and trailing spaces).
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
-               "dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
-               "timestampFormat": "yyyy-MM-dd HH:mm:ss", "ignoreLeadingWhiteSpace": "false",
+               "dateFormat": "yyyy-MM-dd", "ignoreLeadingWhiteSpace": "false",
                "ignoreTrailingWhiteSpace": "false"}
+# What an unquoted empty cell is read as; no cell holds this text, so a quoted
+# empty cell stays apart as empty text.
+NO_VALUE = "\0"
 
 
 def write_csv(df: DataFrame, root: str, name: str) -> str:
     """Export ``df`` as CSV file ``name`` under ``root``.  Each export is a new
-    version that replaces the earlier one for readers of :func:`read_csv_export`."""
-    return save_table(df, root, name, fmt="csv", options=CSV_OPTIONS)
+    version that replaces the earlier one for readers of :func:`read_csv_export`.
+
+    Times are yyyy-MM-dd HH:mm:ss, followed by the fraction of a second if there is one.
+    """
+    times = {f.name: F.col(f.name).cast("string") for f in df.schema
+             if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType))}
+    return save_table(df.withColumns(times) if times else df, root, name, fmt="csv", options=CSV_OPTIONS)
 
 
 def read_csv_export(spark: SparkSession, root: str, name: str) -> DataFrame | None:
@@ -151,7 +160,8 @@ def read_csv_export(spark: SparkSession, root: str, name: str) -> DataFrame | No
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """A CSV file with a header, every column as text; bind columns by name
-    afterwards (the header, not the position, decides)."""
+    afterwards (the header, not the position, decides).  An empty cell is NULL, a
+    quoted empty one is empty text."""
     return (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-            .option("multiLine", True).option("inferSchema", False)
+            .option("multiLine", True).option("inferSchema", False).option("nullValue", NO_VALUE)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.custom_checks import CustomCheck
 from tillroll.plans import dashboard, loading, quality, reports
 from tillroll.plans.common import Shop
+from tillroll.schemas import CUSTOMERS, ORDERS, PRODUCTS
 from tillroll.sources.files import load_table
 
 VIEWS = {"top_customers": "total_spent", "top_products": "total_revenue", "customer_rfm_segments": "monetary",
@@ -68,3 +69,37 @@ def test_shop_checks(spark, smallest):
     assert rows["negative_stock"].actual == str(stored.where("stock_quantity < 0").count())
     assert rows["first_order_day"].expected == "2024-01-01"
     assert rows["loyalty_points"].status == "ERROR"
+
+
+def test_second_load_changes_nothing(spark, odd, tmp_path):
+    found = loading.load_all_batches_rerun(spark, odd, out_dir=str(tmp_path)).collect()
+    assert {r.table_name for r in found} == {"customers", "products", "orders"}
+    for row in found:
+        assert (row.rows_added, row.rows_changed) == (0, 0)
+        assert row.rows_before == row.rows_after > 0
+
+
+def test_rejected_batch_stays_rejected(spark, odd, tmp_path):
+    out = str(tmp_path)
+    feed = Shop(spark, odd).feed(PRODUCTS)
+    loading.load_all(spark, odd, out)
+    first = {r.batch_id: r.rejected for r in load_table(spark, out, "products_batches").collect()}
+    assert any(first.values()) and not all(first.values())
+    # the same batches with every price made valid
+    incoming = {spec.name: Shop(spark, odd).feed(spec) for spec in (CUSTOMERS, ORDERS)}
+    incoming["products"] = feed.withColumns({"price": F.lit("10.00"), "product_name": F.lit("Mended")})
+    before = load_table(spark, out, "products").count()
+    loading.load_all(spark, odd, out, incoming=incoming)
+    assert {r.batch_id: r.rejected for r in load_table(spark, out, "products_batches").collect()} == first
+    assert load_table(spark, out, "products").count() == before
+
+
+def test_refresh_catches_up_with_loaded_orders(spark, sf001, tmp_path):
+    out = str(tmp_path)
+    rows = {r.check_name: r for r in dashboard.refresh_stale_summaries(spark, sf001, out).collect()}
+    assert rows.keys() == {"daily_vs_orders", "customer_reconciliation", "product_revenue"}
+    orders = load_table(spark, out, "orders").where("order_status = 'Delivered'")
+    undated = orders.where("order_date is null").agg(F.sum("total_amount")).first()[0]
+    assert rows["daily_vs_orders"].stale_difference != rows["daily_vs_orders"].fresh_difference == undated
+    before = Shop(spark, sf001).customer_summary().agg(F.sum("total_orders")).first()[0]
+    assert rows["customer_reconciliation"].stale_difference == abs(orders.count() - before)

@@ -86,6 +86,19 @@ def _bad_batches(lines: DataFrame, bad: F.Column) -> DataFrame:
     return lines.filter(bad).select("batch_id").distinct()
 
 
+def _undecided(lines: DataFrame, decided: DataFrame | None) -> DataFrame:
+    """Lines of the batches that no earlier run accepted or rejected."""
+    return lines if decided is None else lines.join(decided, "batch_id", "left_anti")
+
+
+def _all_rejected(lines: DataFrame, rejected: DataFrame, decided: DataFrame | None) -> DataFrame:
+    """Batches rejected now plus those of ``lines`` that an earlier run rejected."""
+    if decided is None:
+        return rejected
+    return rejected.unionByName(
+        lines.select("batch_id").join(decided.where("rejected"), "batch_id", "left_semi").distinct())
+
+
 def _latest_line(lines: DataFrame, key: str) -> DataFrame:
     """Per key, the line of the highest (batch_id, line_no)."""
     order = Window.partitionBy(key).orderBy(F.desc("batch_id"), F.desc("line_no"))
@@ -168,30 +181,37 @@ def _email_rejections(base: DataFrame, candidates: DataFrame) -> list[int]:
     return rejected
 
 
-def load_customers(stored: DataFrame, feed: DataFrame, as_of: datetime | None = None) -> LoadResult:
+def load_customers(stored: DataFrame, feed: DataFrame, as_of: datetime | None = None,
+                   decided: DataFrame | None = None) -> LoadResult:
     """Merge customer batches: reject a batch with any bad line or one that
-    leaves an email with two customers; upsert the newest line per id."""
+    leaves an email with two customers; upsert the newest line per id.
+
+    Batches in ``decided`` (batch_id, rejected) keep that decision; so it is in
+    the other loads.
+    """
     spark = stored.sparkSession
     shared_folder(spark)            # the email state is checkpointed there
     base = current(stored, CUSTOMERS).persist(StorageLevel.MEMORY_AND_DISK)
     lines = _typed_lines(feed, CUSTOMER_FEED)
-    bad_local = _bad_batches(lines, F.size("_violations") > 0)
-    candidates = lines.join(bad_local, "batch_id", "left_anti")
+    undecided = _undecided(lines, decided)
+    bad_local = _bad_batches(undecided, F.size("_violations") > 0)
+    candidates = undecided.join(bad_local, "batch_id", "left_anti")
     email_rejected = _email_rejections(base, candidates)
-    rejected = bad_local.unionByName(
-        spark.createDataFrame([(b,) for b in email_rejected], "batch_id int")).distinct()
-    accepted = candidates.join(rejected, "batch_id", "left_anti")
+    rejected = _all_rejected(lines, bad_local.unionByName(
+        spark.createDataFrame([(b,) for b in email_rejected], "batch_id int")).distinct(), decided)
+    accepted = lines.join(rejected, "batch_id", "left_anti")
     added = Observation("customers_added")
     merged = _upsert(base, _latest_line(accepted, "customer_id"), CUSTOMERS, as_of, added)
     return LoadResult(merged, added, feed.agg(F.count(F.lit(1)).alias("rows_processed")), rejected, [base])
 
 
-def load_products(stored: DataFrame, feed: DataFrame, as_of: datetime | None = None) -> LoadResult:
+def load_products(stored: DataFrame, feed: DataFrame, as_of: datetime | None = None,
+                  decided: DataFrame | None = None) -> LoadResult:
     """Merge product batches: reject a batch with any bad line; upsert the
     newest line per id."""
     base = current(stored, PRODUCTS)
     lines = _typed_lines(feed, PRODUCT_FEED)
-    rejected = _bad_batches(lines, F.size("_violations") > 0)
+    rejected = _all_rejected(lines, _bad_batches(_undecided(lines, decided), F.size("_violations") > 0), decided)
     accepted = lines.join(rejected, "batch_id", "left_anti")
     added = Observation("products_added")
     merged = _upsert(base, _latest_line(accepted, "product_id"), PRODUCTS, as_of, added)
@@ -209,10 +229,11 @@ def typed_order_lines(feed: DataFrame, customers: DataFrame, products: DataFrame
                         | (F.col("product_id").isNotNull() & ~F.coalesce("_has_product", F.lit(False)))))
 
 
-def new_orders(lines: DataFrame, base: DataFrame, as_of: datetime | None = None) -> tuple[DataFrame, DataFrame]:
+def new_orders(lines: DataFrame, base: DataFrame, as_of: datetime | None = None,
+               decided: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(inserted rows, rejected batches) for typed order lines against the
     current orders: the first accepted line of each unseen order id wins."""
-    rejected = _bad_batches(lines, F.col("_bad"))
+    rejected = _all_rejected(lines, _bad_batches(_undecided(lines, decided), F.col("_bad")), decided)
     accepted = lines.join(rejected, "batch_id", "left_anti").join(base.select("order_id"), "order_id", "left_anti")
     first = Window.partitionBy("order_id").orderBy("batch_id", "line_no")
     now = as_of_literal(as_of)
@@ -223,11 +244,11 @@ def new_orders(lines: DataFrame, base: DataFrame, as_of: datetime | None = None)
 
 
 def load_orders(stored: DataFrame, feed: DataFrame, customers: DataFrame, products: DataFrame,
-                as_of: datetime | None = None) -> LoadResult:
+                as_of: datetime | None = None, decided: DataFrame | None = None) -> LoadResult:
     """Add order batches: reject a batch with any bad line or unknown customer
     or product; insert unseen order ids only; stored rows never change."""
     base = current(stored, ORDERS).persist(StorageLevel.MEMORY_AND_DISK)
-    inserted, rejected = new_orders(typed_order_lines(feed, customers, products), base, as_of)
+    inserted, rejected = new_orders(typed_order_lines(feed, customers, products), base, as_of, decided)
     added = Observation("orders_added")
     merged = base.unionByName(inserted.observe(added, F.count(F.lit(1)).alias("added")))
     return LoadResult(merged, added, feed.agg(F.count(F.lit(1)).alias("rows_processed")), rejected, [base])

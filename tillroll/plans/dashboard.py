@@ -1,16 +1,17 @@
-"""The stored tables behind a sales dashboard."""
+"""The stored tables behind a sales dashboard, and how they keep up with the orders."""
 
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import MONEY
-from tillroll.operators import views
-from tillroll.plans.common import Shop
-from tillroll.plans.loading import snapshot_current_tables
+from tillroll.operators import reconcile, views
+from tillroll.plans.common import Shop, evaluated
+from tillroll.plans.loading import load_all, snapshot_current_tables
 from tillroll.plans.reports import refresh_summaries
 from tillroll.session import run_folder
 from tillroll.sources.files import save_table
@@ -46,3 +47,28 @@ def refresh_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None =
         save_table(view.observe(seen, F.count(F.lit(1)).alias("rows"), total.alias("revenue")), out_dir, name)
         report.append((name, int(seen.get["rows"]), seen.get["revenue"]))
     return spark.createDataFrame(report, "view_name string, row_count bigint, revenue decimal(22,2)")
+
+
+def _differences(shop: Shop, prefix: str) -> DataFrame:
+    """How far the stored summaries of ``shop`` are from its orders, per check."""
+    checks = {
+        "daily_vs_orders": reconcile.reconcile_daily_revenue(shop.daily_sales_summary(), shop.orders),
+        "customer_reconciliation": reconcile.reconcile_customer_orders(shop.customer_summary(), shop.orders),
+        "product_revenue": reconcile.reconcile_product_revenue(shop.product_summary(), shop.orders),
+    }
+    rows = [check.select(F.lit(name).alias("check_name"), F.col("difference").cast(MONEY).alias(f"{prefix}_difference"),
+                         F.col("status").alias(f"{prefix}_status")) for name, check in checks.items()]
+    return evaluated(reduce(DataFrame.unionByName, rows))
+
+
+def refresh_stale_summaries(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                            as_of: datetime | None = None) -> DataFrame:
+    """Store the summaries, load the incoming batches, and compare the summaries with
+    the loaded orders before and after refreshing them."""
+    out_dir = out_dir or run_folder(spark, "stale_summaries")
+    refresh_summaries(spark, data_dir, out_dir, as_of)
+    load_all(spark, data_dir, out_dir, as_of)
+    stale = _differences(Shop(spark, data_dir, as_of, current_dir=out_dir, summary_dir=out_dir), "stale")
+    refresh_summaries(spark, data_dir, out_dir, as_of, current_dir=out_dir)
+    fresh = _differences(Shop(spark, data_dir, as_of, current_dir=out_dir, summary_dir=out_dir), "fresh")
+    return stale.join(fresh, "check_name")

@@ -22,7 +22,7 @@ from tillroll.operators.summaries import delivered
 from tillroll.plans.common import Shop, evaluated
 from tillroll.schemas import CUSTOMERS, ORDER_FILE_COLUMNS, ORDERS, PRODUCTS
 from tillroll.session import run_folder, shared_folder
-from tillroll.sources.files import load_table, read_csv_export, save_json, save_table, write_csv
+from tillroll.sources.files import load_table, read_csv, read_csv_export, save_json, save_table, write_csv
 
 # --- cleaning ------------------------------------------------------------------------------
 
@@ -169,16 +169,36 @@ def load_order_batches(spark: SparkSession, data_dir: str, as_of: datetime | Non
     return _write_load(spark, result, ORDERS.name, out_dir or run_folder(spark, "load_orders"))
 
 
+def _decisions(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None:
+    """Which batches of a table earlier loads into ``out_dir`` rejected or accepted."""
+    return load_table(spark, out_dir, f"{name}_batches")
+
+
+def _save_decisions(result: merge.LoadResult, feed: DataFrame, out_dir: str, name: str) -> None:
+    """Store what happened to each batch of ``feed``, beside earlier decisions."""
+    spark = feed.sparkSession
+    earlier = _decisions(spark, out_dir, name)
+    batches = feed.select("batch_id").distinct()
+    new = batches if earlier is None else batches.join(earlier, "batch_id", "left_anti")
+    decided = (new.join(result.rejected.withColumn("rejected", F.lit(True)), "batch_id", "left")
+               .select("batch_id", F.coalesce("rejected", F.lit(False)).alias("rejected")))
+    save_table(decided if earlier is None else earlier.unionByName(decided), out_dir, f"{name}_batches")
+    result.rejected = _decisions(spark, out_dir, name).where("rejected").join(batches, "batch_id", "left_semi")
+
+
 def load_all(spark: SparkSession, data_dir: str, out_dir: str, as_of: datetime | None = None,
              customers: DataFrame | None = None, products: DataFrame | None = None,
-             orders: DataFrame | None = None) -> DataFrame:
+             orders: DataFrame | None = None, incoming: dict[str, DataFrame] | None = None) -> DataFrame:
     """Customers, then products, then orders, each merged and written as its
     own step; orders are checked against the two merged tables.  Returns the
     load figures per table.
 
     ``customers``, ``products`` and ``orders`` default to what an earlier run left
-    in ``out_dir``, else to the stored tables of ``data_dir``; so running the load
-    again with the same ``out_dir`` adds nothing.
+    in ``out_dir``, else to the stored tables of ``data_dir``.  Whether a batch was
+    rejected is stored before its table is written, and holds for later runs
+    with the same ``out_dir``; so running the load again, also after it
+    stopped midway, ends with the same tables.  ``incoming`` holds the feed lines per
+    table name, by default the feeds of ``data_dir``.
 
     A table whose load fails keeps its rows, and the others still load; the
     error is raised once all have been tried.
@@ -188,6 +208,7 @@ def load_all(spark: SparkSession, data_dir: str, out_dir: str, as_of: datetime |
     stored = {CUSTOMERS.name: (customers, lambda: shop.stored_customers),
               PRODUCTS.name: (products, lambda: shop.stored_products),
               ORDERS.name: (orders, lambda: shop.stored_orders)}
+    incoming = incoming or {spec.name: shop.feed(spec) for spec in (CUSTOMERS, PRODUCTS, ORDERS)}
 
     def table(name: str) -> DataFrame:
         given, read = stored[name]
@@ -195,15 +216,16 @@ def load_all(spark: SparkSession, data_dir: str, out_dir: str, as_of: datetime |
         return read() if saved is None else saved
 
     loads = {
-        CUSTOMERS.name: lambda: merge.load_customers(table("customers"), shop.feed(CUSTOMERS), as_of),
-        PRODUCTS.name: lambda: merge.load_products(table("products"), shop.feed(PRODUCTS), as_of),
-        ORDERS.name: lambda: merge.load_orders(table("orders"), shop.feed(ORDERS), table("customers"),
-                                               table("products"), as_of),
+        CUSTOMERS.name: lambda *feed: merge.load_customers(table("customers"), *feed),
+        PRODUCTS.name: lambda *feed: merge.load_products(table("products"), *feed),
+        ORDERS.name: lambda feed, *rest: merge.load_orders(table("orders"), feed, table("customers"),
+                                                           table("products"), *rest),
     }
     stats, errors = [], {}
     for name, load in loads.items():
         try:
-            result = load()
+            result = load(incoming[name], as_of, _decisions(spark, out_dir, name))
+            _save_decisions(result, incoming[name], out_dir, name)
             save_table(result.table, out_dir, name)
             result.release()
             stored[name] = (load_table(spark, out_dir, name), None)
@@ -225,6 +247,66 @@ def load_all_batches(spark: SparkSession, data_dir: str, as_of: datetime | None
     return load_all(spark, data_dir, out_dir or run_folder(spark, "load_all"), as_of)
 
 
+def load_all_batches_rerun(spark: SparkSession, data_dir: str, as_of: datetime | None = None,
+                           out_dir: str | None = None) -> DataFrame:
+    """Run the whole load twice, the second time on the tables that the first one
+    wrote, and count the rows that the second run added or changed."""
+    out_dir = out_dir or run_folder(spark, "load_twice")
+    load_all(spark, data_dir, out_dir, as_of)
+    specs = (CUSTOMERS, PRODUCTS, ORDERS)
+    first = {spec.name: load_table(spark, out_dir, spec.name) for spec in specs}
+    processed = load_all(spark, data_dir, out_dir, as_of).select("table_name", "rows_processed")
+    found = []
+    for spec in specs:
+        old, new = (df.select(spec.key, F.struct(*spec.columns).alias(run))
+                    for df, run in ((first[spec.name], "old"), (load_table(spark, out_dir, spec.name), "new")))
+        both = old.join(new, spec.key, "full")
+        found.append(both.agg(
+            F.lit(spec.name).alias("table_name"), F.count("old").alias("rows_before"),
+            F.count("new").alias("rows_after"),
+            F.count_if(F.col("old").isNotNull() & F.col("new").isNotNull() & ~F.col("old").eqNullSafe(F.col("new")))
+            .alias("rows_changed")))
+    return (reduce(DataFrame.unionByName, found).join(processed, "table_name")
+            .select("table_name", "rows_before", "rows_processed", "rows_after",
+                    (F.col("rows_after") - F.col("rows_before")).alias("rows_added"), "rows_changed"))
+
+
+def load_csv_files(spark: SparkSession, data_dir: str, files_dir: str, as_of: datetime | None = None,
+                   out_dir: str | None = None) -> DataFrame:
+    """Load CSV files into the stored tables and report, per table and batch, the
+    rows read, whether the batch was taken, and the rows it added.
+
+    ``files_dir`` holds a folder each for customers, products and orders.  Their
+    files have a header, which binds the columns, and name the batch and line of every
+    row in ``batch_id`` and ``line_no``.  A batch with a bad line is rejected whole.
+    """
+    out_dir = out_dir or run_folder(spark, "load_csv")
+    shop = Shop(spark, data_dir)
+    stored = [(CUSTOMERS, shop.stored_customers), (PRODUCTS, shop.stored_products), (ORDERS, shop.stored_orders)]
+    before, incoming = {}, {}
+    for spec, table in stored:
+        saved = load_table(spark, out_dir, spec.name)
+        before[spec.name] = table if saved is None else saved
+        cells = read_csv(spark, f"{files_dir.rstrip('/')}/{spec.name}")
+        incoming[spec.name] = cells.select(F.col("batch_id").cast("int"), F.col("line_no").cast("bigint"),
+                                           *feeds.FEED_RULES[spec.name].columns)
+    load_all(spark, data_dir, out_dir, as_of, incoming=incoming)
+    reports = []
+    for spec, _ in stored:
+        lines, decided = incoming[spec.name], _decisions(spark, out_dir, spec.name)
+        accepted = lines.join(decided.where("not rejected"), "batch_id", "left_semi")
+        added = (feeds.conform(accepted, feeds.FEED_RULES[spec.name])
+                 .groupBy(spec.key).agg(F.min("batch_id").alias("batch_id"))
+                 .join(before[spec.name].select(spec.key), spec.key, "left_anti")
+                 .groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_added")))
+        reports.append(lines.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_read"))
+                       .join(decided, "batch_id").join(added, "batch_id", "left")
+                       .select(F.lit(spec.name).alias("table_name"), "batch_id", "rows_read",
+                               F.when(F.col("rejected"), "REJECTED").otherwise("LOADED").alias("status"),
+                               F.coalesce("rows_added", F.lit(0)).cast("bigint").alias("rows_added")))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def snapshot_current_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the current rows (latest version per key) of customers, products
     and orders once, as versioned tables, and report their row counts.

@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import reconcile, summaries, trends, views
+from tillroll.operators import churn, reconcile, summaries, trends, views
 from tillroll.plans.common import Shop
 from tillroll.schemas import BASE_TABLES, SUMMARY_TABLES
 from tillroll.session import run_folder
@@ -206,6 +206,12 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.cohort_retention(Shop(spark, data_dir).orders)
 
 
+def churn_prediction(spark: SparkSession, data_dir: str, as_of: datetime = datetime(2024, 5, 31),
+                     horizon_days: int = 30) -> DataFrame:
+    """For every buyer, the chance to buy nothing in the days after ``as_of``, and whether that came true."""
+    return churn.churn_prediction(Shop(spark, data_dir).orders, as_of, horizon_days)
+
+
 def batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures of the orders and products: revenue, discount, buyers, ranges."""
     shop = Shop(spark, data_dir)

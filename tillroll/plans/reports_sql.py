@@ -454,3 +454,11 @@ months AS (
 SELECT cohort_month, months_since_first, cohort_size, active_customers,
        {exact_r2("active_customers * 100", "cohort_size")} AS retention_pct, revenue
 FROM months JOIN sizes USING (cohort_month)"""
+
+# Who had bought by 31 May and placed no order in the 30 days from then on.
+BUYERS_WHO_LEFT_SQL = f"""
+WITH {CUR_ORDERS}, {DELIVERED}
+SELECT customer_id,
+       count(*) FILTER (order_date >= '2024-05-31' AND order_date < DATE '2024-05-31' + INTERVAL 30 DAY) = 0 AS churned
+FROM delivered WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+GROUP BY customer_id HAVING min(order_date) < '2024-05-31'"""

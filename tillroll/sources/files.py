@@ -161,7 +161,7 @@ def read_csv_export(spark: SparkSession, root: str, name: str) -> DataFrame | No
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """A CSV file with a header, every column as text; bind columns by name
     afterwards (the header, not the position, decides).  An empty cell is NULL, a
-    quoted empty one is empty text."""
-    return (spark.read.option("header", True).option("quote", '"').option("escape", '"')
+    quoted empty one is empty text.  In a folder of files, all need the same header."""
+    return (spark.read.option("header", True).option("enforceSchema", False).option("quote", '"').option("escape", '"')
             .option("multiLine", True).option("inferSchema", False).option("nullValue", NO_VALUE)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))

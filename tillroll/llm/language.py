@@ -56,12 +56,12 @@ def linear_svm(x: np.ndarray, positive: np.ndarray, steps: int = 200, penalty: f
     """
     y = np.where(positive, 1.0, -1.0).astype(np.float32)
     share = np.where(positive, 0.5 / max(positive.sum(), 1), 0.5 / max((~positive).sum(), 1)).astype(np.float32)
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
-    w = ahead = np.zeros(x.shape[1], np.float32)
-    rate = 1 / (2 * 2 + penalty)  # rows have length sqrt(2)
+    w = ahead = np.zeros(x.shape[1] + 1, np.float32)
+    rate = 1 / (2 * 2 + penalty)  # rows have length sqrt(2), counting the offset's 1
     for step in range(steps):
-        slack = np.maximum(0, 1 - y * (x @ ahead))
-        new = ahead - rate * (penalty * ahead - 2 * x.T @ (share * y * slack))
+        slack = np.maximum(0, 1 - y * (x @ ahead[:-1] + ahead[-1]))
+        pull = share * y * slack
+        new = ahead - rate * (penalty * ahead - 2 * np.append(pull @ x, pull.sum()))
         w, ahead = new, new + step / (step + 3) * (new - w)
     return w
 
@@ -128,11 +128,15 @@ def fit_languages(labelled: DataFrame, per_language: int = 800,
                 [batch.column("lang"), pa.array([r.tobytes() for r in rows], pa.binary())], ["lang", "x"])
 
     rows = (sample.select("lang", F.col("text").cast("binary")).mapInArrow(run, "lang string, x binary")
-            .toPandas().sort_values(["lang", "x"]))
-    if rows.empty:
+            .toArrow().sort_by([("lang", "ascending"), ("x", "ascending")]))
+    if not len(rows):
         return None
-    x = np.frombuffer(b"".join(rows.x), np.float16).reshape(len(rows), BUCKETS).astype(np.float32)
-    return LanguageModel(x, rows.lang.to_numpy(object), families)
+    x = np.empty((len(rows), BUCKETS), np.float32)
+    for i, row in enumerate(rows["x"]):  # row by row, so that the driver holds no further copy
+        x[i] = np.frombuffer(row.as_buffer(), np.float16)
+    langs = np.array(rows["lang"].to_pylist(), object)
+    del rows
+    return LanguageModel(x, langs, families)
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel | None, carry: list[str]) -> DataFrame:

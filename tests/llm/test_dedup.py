@@ -66,6 +66,14 @@ def test_near_duplicates_in_blocks(spark, copies, monkeypatch):
     assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(linked(copies, 3, 85)[0]))
 
 
+def test_near_duplicates_of_repeated_rows(spark, copies):
+    """Rows that all occur twice are linked like single ones."""
+    ids = list(range(len(copies)))
+    rows = near_dedup.near_duplicates(table(spark, copies * 2, ids * 2), 3, 85).collect()
+    root = linked(copies, 3, 85)[0]
+    assert sorted((r.doc_id, r.component_id) for r in rows) == sorted(2 * list(enumerate(root)))
+
+
 def test_near_duplicates_odd_ids_and_no_rows(spark):
     rows = near_dedup.near_duplicates(table(spark, ["a b c d"] * 4, [None, 5, 5, 3])).collect()
     assert sorted((r.doc_id or -1, r.component_id or -1, r.kept) for r in rows) == [

@@ -182,13 +182,15 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     firsts = known.groupBy("set_name").agg(F.min("doc_id").alias("first"))
     named = known.join(firsts, "set_name")
     copies = named.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    nodes = named.where("doc_id = first")
+    # A repeated row would cancel itself in the exclusive or below, so each set is there once.
+    nodes = (named.where("doc_id = first").dropDuplicates(["set_name"])
+             .withColumn("node", F.xxhash64("set_name")))
 
-    keys = nodes.select("doc_id", F.explode("bands").alias("key"))
-    shared = (keys.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("who"))
+    keys = nodes.select("node", F.explode("bands").alias("key"))
+    shared = (keys.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor("node").alias("who"))
               .where("n > 1")
               .groupBy("n", "who").agg(F.min("key").alias("key")))  # one key for each set of members
-    candidates = keys.join(shared.select("key", "n"), "key").join(nodes.select("doc_id", "bits"), "doc_id")
+    candidates = keys.join(shared.select("key", "n"), "key").join(nodes.select("node", "doc_id", "bits"), "node")
     groups = (_block_pairs(candidates, F.col("n") / BLOCK).groupBy("key", "i", "j")
               .agg(F.collect_list(F.struct("doc_id", "bits")).alias("members")))
     least, minima = percent / 100 - MARGIN, BANDS * rows
@@ -201,7 +203,7 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
         F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") * 8 / BLOCK_BYTES).alias("size"))
     placed = _block_pairs(clusters.join(sizes, "component"), F.col("size")).drop("size")
     sets = (texts.join(placed, "doc_id").groupBy("component", "i", "j")
-            .agg(F.collect_list(F.struct("doc_id", "text")).alias("members")))
+            .agg(F.collect_set(F.struct("doc_id", "text")).alias("members")))  # repeated rows once
     links = sets.select("members").mapInArrow(
         _linked("text", lambda found: similar_sets([shingle_set(t, k) for t in found], percent)), "a long, b long")
 

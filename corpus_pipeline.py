@@ -20,10 +20,11 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts that are in no language, and name the language where it is missing."""
+    """Drop texts without a letter, and name the language where it is missing and can be told."""
     found = language.identify_languages(docs, carry=docs.columns)
-    return (found.where(F.col("lang_pred") != language.UNDETERMINED)
-            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns))
+    predicted = F.nullif("lang_pred", F.lit(language.UNDETERMINED))  # null as well when no label taught anything
+    return (found.where(predicted.isNotNull() | F.col("text").rlike(r"\p{L}"))
+            .withColumn("lang", F.coalesce("lang", predicted)).select(*docs.columns))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -29,7 +29,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove passages that an earlier document holds, and documents that consist of them."""
-    found = line_dedup.drop_repeated_passages(docs).where("lines_removed = 0 or trim(text) <> ''")
+    found = line_dedup.drop_repeated_passages(docs).where(
+        (F.col("lines_removed") == 0) | F.col("text").rlike(r"\S"))
     return found.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

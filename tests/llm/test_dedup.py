@@ -109,6 +109,14 @@ def test_repeated_passages(spark):
     assert rows[1].digest == "x" and rows[1].at == 7
 
 
+def test_single_lines_between_blank_ones_may_repeat(spark):
+    texts = ["one\n\nReferences\n\ntwo", "three\n\nReferences\n\nfour", "five\r\n\r\nReferences\r\n\r\nsix",
+             "a\n\nb\n\nc\nend", "start\na\nb\n \nc\nmore"]
+    rows = {r.doc_id: r for r in line_dedup.drop_repeated_passages(table(spark, texts)).collect()}
+    assert [rows[i].text for i in range(5)] == [*texts[:4], "start\nmore"]
+    assert [rows[i].lines_removed for i in range(5)] == [0, 0, 0, 0, 4]
+
+
 def test_repeated_passages_odd_ids_and_no_rows(spark):
     rows = line_dedup.drop_repeated_passages(table(spark, ["a\nb\nc"] * 3, [None, 2, 2])).collect()
     assert sorted((r.doc_id or -1, r.text) for r in rows) == [(-1, "a\nb\nc"), (2, ""), (2, "")]

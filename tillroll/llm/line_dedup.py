@@ -1,7 +1,8 @@
 """Passages that repeat across documents, found by overlapping three-line windows.
 
 A single line may well repeat by chance; three lines in a row are a copied
-passage.  Every window of three lines is hashed, windows that occur more than
+passage.  Blank lines between them say nothing and are passed over.  Every
+window of three other lines is hashed, windows that occur more than
 once in the corpus are found by one grouping, and the lines that later
 occurrences cover are removed.  Everything runs as DataFrame expressions.
 """
@@ -11,18 +12,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Lines in a window.
+#: Lines in a window, blank ones not counted.
 WINDOW = 3
+#: White space that does not count around a line; a line of nothing else is blank.
+SPACE = " \t\r\f\v\u00a0\u3000"
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """Remove lines of ``docs`` that repeat a passage seen earlier.
 
-    Lines end at ``\\n`` and are compared without surrounding spaces.  A passage
-    is a window of three consecutive lines, at least one of them not blank.  Its
-    first occurrence, by ``doc_id`` and line, stays; all lines covered by later
-    occurrences go, overlapping windows together.  Documents of fewer than three
-    lines never change, nor does null or empty text.  Null ``doc_id`` counts as
+    Lines end at ``\\n`` and are compared without surrounding white space.  A
+    passage is a window of three lines that follow each other when blank lines are
+    left out.  Its first occurrence, by ``doc_id`` and line, stays; all lines from
+    the first to the last of later occurrences go, blank ones between them too,
+    overlapping windows together.  Documents of fewer than three such lines never
+    change, nor does null or empty text.  Null ``doc_id`` counts as
     smallest, and rows equal in ``doc_id`` and text are one document: they all
     stay and change alike.
 
@@ -33,25 +37,26 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     lines = F.split(F.col("text"), "\n", -1)
     keyed = docs.select(*columns, F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("_doc"))
 
-    hashes = F.transform(lines, lambda line: F.xxhash64(F.trim(line)))
+    hashes = F.transform(lines, lambda line, at: F.struct(
+        at.alias("at"), F.xxhash64(F.trim(line, F.lit(SPACE))).alias("line")))
     blank = F.xxhash64(F.lit(""))
-    windows = (keyed.select("_doc", hashes.alias("h"))
+    windows = (keyed.select("_doc", F.filter(hashes, lambda h: h["line"] != blank).alias("h"))
                .where(F.size("h") >= WINDOW)
-               .select("_doc", F.posexplode(F.arrays_zip(
+               .select("_doc", F.explode(F.arrays_zip(
                    F.slice("h", F.lit(1), F.size("h") - 2).alias("a"),
                    F.slice("h", F.lit(2), F.size("h") - 2).alias("b"),
-                   F.slice("h", F.lit(3), F.size("h") - 2).alias("c"))).alias("at", "w"))
-               .select("_doc", "at", "w.a", "w.b", "w.c")
-               .where((F.col("a") != blank) | (F.col("b") != blank) | (F.col("c") != blank)))
+                   F.slice("h", F.lit(3), F.size("h") - 2).alias("c"))).alias("w"))
+               .select("_doc", F.col("w.a.at").alias("at"), F.col("w.c.at").alias("end"),
+                       F.col("w.a.line").alias("a"), F.col("w.b.line").alias("b"), F.col("w.c.line").alias("c")))
     repeated = (windows.groupBy("a", "b", "c")
                 .agg(F.min(F.struct("_doc", "at")).alias("first"),
                      F.max(F.struct("_doc", "at")).alias("last"))
                 .where(F.col("first") != F.col("last")).drop("last"))
     covered = (windows.join(repeated, ["a", "b", "c"])
                .where(F.struct("_doc", "at") != F.col("first"))
-               .groupBy("_doc").agg(F.collect_set("at").alias("starts"))
+               .groupBy("_doc").agg(F.collect_set(F.struct("at", "end")).alias("spans"))
                .select("_doc", F.array_distinct(F.flatten(F.transform(
-                   "starts", lambda s: F.sequence(s, s + (WINDOW - 1))))).alias("_covered")))
+                   "spans", lambda s: F.sequence(s["at"], s["end"])))).alias("_covered")))
 
     joined = keyed.join(covered, keyed["_doc"].eqNullSafe(covered["_doc"]), "left").drop("_doc")
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_covered"))

@@ -165,6 +165,14 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert revisits.resolve_revisits(records.limit(0)).count() == 0
 
 
+def test_suffix_figures_count_every_labelled_url(spark):
+    """Made-up hosts: their figures do not depend on the rows that the trees are fitted on."""
+    labelled = spark.range(6000).selectExpr("concat('http://h', id % 300, '.org/', id) as url", "cast(id % 300 < 150 as int) as bad")
+    model = url_filter.learn_urls(labelled, most=200)
+    assert {(r.n, r.bad) for r in model.suffixes[2].collect()} == {(20, 20.0), (20, 0.0)}
+    assert model.suffixes[2].count() == 300 and model.average == 0.5
+
+
 def test_url_rules_and_learnt_verdicts(spark):
     urls = ["HTTP://WWW.Example.com/en/1?q=1", "http://example.com/en/", "http://m.example.com/fr/", "http://x.net/es/a",
             "http://x.net/en/a", "http://example.com", "no url", None, "a://b.com/x://c.net/es/"]

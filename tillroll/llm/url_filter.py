@@ -14,6 +14,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.shared import settle
+
 #: (verdict, host and path prefix): a rule holds for its host and all subdomains.
 RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
          ("block", "net/es/"), ("block", "net/fr/")]
@@ -72,28 +74,34 @@ def _with_suffixes(urls: DataFrame, suffixes: dict[int, DataFrame], average: flo
     for labels, counted in suffixes.items():
         seen = F.coalesce("n", F.lit(0)) - F.when(own.isNotNull(), 1).otherwise(0)
         bad = F.coalesce("bad", F.lit(0.0)) - F.coalesce(own, F.lit(0.0))
-        # A row per suffix of the labelled sample, whose size is bounded.
-        urls = (urls.withColumn("suffix", _suffix(labels)).join(F.broadcast(counted), "suffix", "left")
+        urls = (urls.withColumn("suffix", _suffix(labels)).join(counted, "suffix", "left")
                 .withColumn(f"bad_{labels}", (bad + PRIOR * average) / (seen + PRIOR)).drop("suffix", "n", "bad"))
     return urls
 
 
 def learn_urls(labelled: DataFrame, most: int = 20_000) -> UrlModel | None:
-    """Learn from about ``most`` rows of ``labelled`` (``url``, ``bad`` as 0 or 1), picked by a hash of the URL.
+    """Learn from the rows of ``labelled`` (``url``, ``bad`` as 0 or 1).
 
-    Rows without a URL or label are left out.  Unless both labels occur there is
+    The figures of host suffixes count every row; the trees are fitted on about
+    ``most`` rows, picked by a hash of the URL.  Rows without a URL or label are left out.  Unless both labels occur there is
     no model.
     """
     labelled = labelled.where("url is not null and bad is not null").select("url", F.col("bad").cast("double").alias("label"))
-    share = most / max(labelled.count(), 1)
     host, path = host_and_path(F.col("url"))
+    ends = F.array(*(F.struct(F.lit(n).alias("labels"), _suffix(n).alias("suffix")) for n in (2, 3)))
+    counted = settle(labelled.select("label", host.alias("host")).select("label", F.inline(ends))
+                     .groupBy("labels", "suffix").agg(F.count("*").alias("n"), F.sum("label").alias("bad")), "url_filter")
+    suffixes = {n: counted.where(F.col("labels") == n).drop("labels") for n in (2, 3)}
+    total, bad = suffixes[2].agg(F.sum("n"), F.sum("bad")).first()
+    if not bad or bad == total:
+        return None
+    average = bad / total
+    # At least about a thousand rows of either label, however rare it is.
+    share = F.when(F.col("label") == 1, max(most / total, 1000 / bad)).otherwise(max(most / total, 1000 / (total - bad)))
     sample = (labelled.where(F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < share * 1_000_000)
               .select("url", "label", host.alias("host"), path.alias("path")))
-    average, kinds = sample.agg(F.avg("label"), F.count_distinct("label")).first()
-    if kinds < 2:
+    if sample.select("label").distinct().count() < 2:
         return None
-    suffixes = {n: sample.groupBy(_suffix(n).alias("suffix")).agg(F.count("*").alias("n"), F.sum("label").alias("bad"))
-                for n in (2, 3)}
     rows = _with_suffixes(_shape(sample), suffixes, average, F.col("label"))
     trees = GBTClassifier(maxIter=12, maxDepth=3, seed=3, featuresCol="features", labelCol="label")
     return UrlModel(trees.fit(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)),

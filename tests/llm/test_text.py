@@ -141,6 +141,13 @@ def test_leaks_in_any_order(spark):
     assert decontamination.find_leaks(docs(spark, texts), items.limit(0)).where("contaminated").count() == 0
 
 
+def test_leaked_items_without_an_id(spark):
+    item = " ".join(f"w{i}" for i in range(20))
+    items = spark.createDataFrame([(None, item), (4, "w1 w2 w3 w4 w5 x y z")], "item_id long, text string")
+    found = decontamination.find_leaks(docs(spark, [item]), items).first()
+    assert (found.item_id, found.coverage, found.contaminated) == (None, 1.0, True)
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     def at(hour):
         return datetime(2024, 1, 1 + hour // 24, hour % 24)

@@ -145,15 +145,16 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = 0.8) -> DataFra
     than five words cannot be told from ordinary phrases and never match.
 
     Returns one row per row of ``docs``: ``doc_id``, ``item_id`` (the best covered
-    one, ties to the smallest; null if none shares a run), ``coverage`` and
-    ``contaminated``.  Null or empty texts hold nothing.
+    one, ties to the smallest; null if none shares a run or the item has no id),
+    ``coverage`` and ``contaminated``.  Null or empty texts hold nothing.
     """
     spark = docs.sparkSession
     known = settle(items.where(F.col("text").isNotNull())
                    .select(F.col("item_id").cast("long"), F.col("text").cast("binary"))
                    .mapInArrow(_items, "item_id long, item_words array<long>, runs array<long>")
-                   .where(F.size("runs") > 0), "decontamination")
-    runs = known.select("item_id", F.explode("runs").alias("run"))
+                   .where(F.size("runs") > 0)
+                   .withColumn("item", F.monotonically_increasing_id()), "decontamination")
+    runs = known.select("item", F.explode("runs").alias("run"))
     slot = F.shiftrightunsigned("run", 64 - BITMAP)
     bits = (runs.select(F.shiftright(slot, 6).alias("word"),
                         F.expr(f"shiftleft(1L, cast(shiftrightunsigned(run, {64 - BITMAP}) & 63 as int))").alias("bit"))
@@ -167,9 +168,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = 0.8) -> DataFra
                   .mapInArrow(_finder(bitmap), "row struct<doc_id: long, text_hash: long>, "
                                                "stretches array<long>, runs array<long>"), "decontamination")
     pairs = (rows.select("row", F.explode("runs").alias("run")).join(runs, "run")
-             .select("row", "item_id").distinct())
+             .select("row", "item").distinct())
     best = (pairs.join(rows.select("row", "stretches").dropDuplicates(["row"]), "row")
-            .join(known.select("item_id", "item_words"), "item_id")
+            .join(known.select("item", "item_id", "item_words"), "item")
             .select("row", "item_id", "item_words", "stretches")
             .mapInArrow(_tile, "row struct<doc_id: long, text_hash: long>, item_id long, coverage double")
             .groupBy("row").agg(F.max(F.struct("coverage", (-F.col("item_id")).alias("last"))).alias("best")))

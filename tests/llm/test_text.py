@@ -106,6 +106,12 @@ def test_languages_without_labels(spark, languages):
     assert language.identify_languages(languages.limit(0)).count() == 0
 
 
+def test_every_language_is_learnt(spark, monkeypatch):
+    monkeypatch.setattr(language, "LanguageModel", lambda x, langs, families: set(langs))
+    labelled = spark.range(1200).selectExpr("id as doc_id", "'some words' as text", "concat('l', id) as lang")
+    assert len(language.fit_languages(labelled)) == 1200
+
+
 def test_grades_on_held_out_documents(spark):
     """Made-up texts: plain words, shouting, and insults, graded 2, 1 and 0."""
     rng = random.Random(4)

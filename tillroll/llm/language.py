@@ -111,14 +111,13 @@ def fit_languages(labelled: DataFrame, per_language: int = 800,
     """Train on about ``per_language`` whole texts of each ``lang`` of ``labelled``.
 
     ``labelled`` has ``doc_id``, ``text`` and ``lang``; rows without a language or
-    letters teach nothing, nor do languages beyond the thousand most frequent.  A
-    hash of ``doc_id`` picks the sample where the rows lie, and only its hashed
-    features reach the driver.  Without any usable row there is no model.
+    letters teach nothing.  A hash of ``doc_id`` picks the sample where the rows
+    lie, and only its hashed features reach the driver.  Without any usable row there is no model.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    shares = (usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(1000)
+    shares = (usable.groupBy("lang").count()
               .select("lang", (per_language / F.col("count") * 1_000_000).alias("share")))
-    sample = (usable.join(F.broadcast(shares), "lang")
+    sample = (usable.join(shares, "lang")
               .where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("share")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

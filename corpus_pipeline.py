@@ -13,10 +13,20 @@ from pyspark.sql import functions as F
 from tillroll.llm import corpus, decontamination, language, line_dedup, near_dedup, packing
 from tillroll.llm.shared import settle
 
+#: Column that tells all rows apart, also those with the same ``doc_id`` or none.
+ROW = "row_key"
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with the keys that the first stage gave its rows, or with new, settled ones."""
+    if ROW in docs.columns:
+        return docs
+    return settle(docs.withColumn(ROW, F.monotonically_increasing_id()), "pipeline_rows")
+
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without those whose ``doc_id`` is in ``rejected``."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rows whose key is in ``rejected``."""
+    return docs.join(rejected.select(ROW), ROW, "left_anti").select(*docs.columns)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -24,25 +34,34 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     found = language.identify_languages(docs, carry=docs.columns)
     predicted = F.nullif("lang_pred", F.lit(language.UNDETERMINED))  # null as well when no label taught anything
     return (found.where(predicted.isNotNull() | F.col("text").rlike(r"\p{L}"))
-            .withColumn("lang", F.coalesce("lang", predicted)).select(*docs.columns))
+            .withColumn("lang", F.coalesce("lang", predicted))
+            .select(*docs.columns, F.monotonically_increasing_id().alias(ROW)))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove passages that an earlier document holds, and documents that consist of them."""
-    found = line_dedup.drop_repeated_passages(docs).where(
+    docs = with_row_keys(docs)
+    found = line_dedup.drop_repeated_passages(docs, ROW).where(
         (F.col("lines_removed") == 0) | F.col("text").rlike(r"\S"))
     return found.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return without(docs, near_dedup.near_duplicates(docs, k=5, percent=80).where("not kept"))
+    """Keep one row of each group of near duplicates, the one with the smallest ``doc_id``."""
+    docs = with_row_keys(docs)
+    found = near_dedup.near_duplicates(docs.select(F.col(ROW).alias("doc_id"), "text"), k=5, percent=80)
+    groups = found.select(F.col("doc_id").alias(ROW), "component_id").join(docs.select(ROW, "doc_id"), ROW)
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    firsts = groups.groupBy("component_id").agg(F.min(rank)[ROW].alias("first"))
+    return without(docs, groups.join(firsts, "component_id").where(F.col(ROW) != F.col("first")))
 
 
 def drop_leaked_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold most of a benchmark item."""
     items = corpus.read(spark, data_dir, "benchmark")
-    return without(docs, decontamination.find_leaks(docs, items).where("contaminated"))
+    docs = with_row_keys(docs)
+    found = decontamination.find_leaks(docs.select(F.col(ROW).alias("doc_id"), "text"), items)
+    return without(docs, found.where("contaminated").withColumnRenamed("doc_id", ROW))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

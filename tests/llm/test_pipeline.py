@@ -15,3 +15,21 @@ def test_unlabelled_documents_stay(spark):
     docs = documents(spark, [(1, "some plain words"), (2, "12 34"), (3, None), (4, "né à Köln")])
     rows = corpus_pipeline.identify_language(spark, docs, "").collect()
     assert sorted((r.doc_id, r.lang) for r in rows) == [(1, None), (4, None)]
+
+
+def test_one_of_repeated_rows_stays(spark):
+    """Rows with one ``doc_id``, or none, are judged one by one."""
+    words = [f"w{i}" for i in range(60)]
+    text, near = " ".join(words), " ".join([*words, "more"])
+    docs = documents(spark, [(7, text), (7, text), (None, near), (None, "another text"), (None, "another text"), (9, near)])
+    rows = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in rows) == [(0, "another text"), (7, text)]
+    lines = documents(spark, [(5, "a\nb\nc"), (5, "a\nb\nc"), (None, "d\ne\nf"), (None, "d\ne\nf\n\n")])
+    assert corpus_pipeline.drop_repeated_lines(spark, lines, "").count() == 2
+
+
+def test_leaked_rows_without_an_id_go(spark, tmp_path):
+    item = " ".join(f"w{i}" for i in range(20))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = documents(spark, [(None, item), (None, "another text"), (3, item)])
+    assert [r.text for r in corpus_pipeline.drop_leaked_items(spark, docs, str(tmp_path)).collect()] == ["another text"]

@@ -18,7 +18,7 @@ WINDOW = 3
 SPACE = " \t\r\f\v\u00a0\u3000"
 
 
-def drop_repeated_passages(docs: DataFrame) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, row: str | None = None) -> DataFrame:
     """Remove lines of ``docs`` that repeat a passage seen earlier.
 
     Lines end at ``\\n`` and are compared without surrounding white space.  A
@@ -28,14 +28,16 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     overlapping windows together.  Documents of fewer than three such lines never
     change, nor does null or empty text.  Null ``doc_id`` counts as
     smallest, and rows equal in ``doc_id`` and text are one document: they all
-    stay and change alike.
+    stay and change alike.  With ``row``, the name of a column that differs in
+    every row, each row is a document of its own.
 
     Returns every row with all its columns, the remaining ``text`` (empty if no
     line remains) and ``lines_removed``.
     """
     columns = [c for c in docs.columns if c != "lines_removed"]
     lines = F.split(F.col("text"), "\n", -1)
-    keyed = docs.select(*columns, F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("_doc"))
+    keyed = docs.select(*columns, F.struct(
+        "doc_id", (F.col(row) if row else F.xxhash64("text")).alias("own")).alias("_doc"))
 
     hashes = F.transform(lines, lambda line, at: F.struct(
         at.alias("at"), F.xxhash64(F.trim(line, F.lit(SPACE))).alias("line")))

@@ -8,14 +8,16 @@ languages only looks at what tells those two apart.
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Languages by family; a language listed nowhere is a family of its own.
 FAMILIES = {
@@ -106,36 +108,41 @@ class LanguageModel:
         return list(langs), scores
 
 
-def fit_languages(labelled: DataFrame, per_language: int = 800,
+def fit_languages(labelled: DataFrame, per_language: int = 800, most: int = 8000,
                   families: dict[str, list[str]] = FAMILIES) -> LanguageModel | None:
-    """Train on about ``per_language`` whole texts of each ``lang`` of ``labelled``.
+    """Train on whole texts of each ``lang`` of ``labelled``.
 
     ``labelled`` has ``doc_id``, ``text`` and ``lang``; rows without a language or
-    letters teach nothing.  A hash of ``doc_id`` picks the sample where the rows
-    lie, and only its hashed features reach the driver.  Without any usable row there is no model.
+    letters teach nothing.  A hash of ``doc_id`` picks up to ``per_language`` documents of
+    every language, and ``most`` in all, from the ids alone; only their texts are
+    fetched.  One task learns from their features, so the driver holds nothing but
+    the weights.  Without any usable row there is no model.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    shares = (usable.groupBy("lang").count()
-              .select("lang", (per_language / F.col("count") * 1_000_000).alias("share")))
-    sample = (usable.join(shares, "lang")
-              .where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("share")))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    chosen = (usable.select("doc_id", "lang").distinct().withColumn("rank", rank).where(F.col("rank") <= per_language)
+              .orderBy("rank", "lang").limit(most).select("doc_id", "lang"))
+    sample = (usable.join(F.broadcast(chosen), ["doc_id", "lang"])  # at most `most` rows
+              .groupBy("doc_id", "lang").agg(F.min("text").cast("binary").alias("text")))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = features(batch.column("text").to_pylist()).astype(np.float16)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("lang"), pa.array([r.tobytes() for r in rows], pa.binary())], ["lang", "x"])
 
-    rows = (sample.select("lang", F.col("text").cast("binary")).mapInArrow(run, "lang string, x binary")
-            .toArrow().sort_by([("lang", "ascending"), ("x", "ascending")]))
-    if not len(rows):
-        return None
-    x = np.empty((len(rows), BUCKETS), np.float32)
-    for i, row in enumerate(rows["x"]):  # row by row, so that the driver holds no further copy
-        x[i] = np.frombuffer(row.as_buffer(), np.float16)
-    langs = np.array(rows["lang"].to_pylist(), object)
-    del rows
-    return LanguageModel(x, langs, families)
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        langs, rows = [], []
+        for batch in batches:
+            langs += batch.column("lang").to_pylist()
+            rows += [np.frombuffer(x.as_buffer(), np.float16).astype(np.float32) for x in batch.column("x")]
+        if rows:
+            model = LanguageModel(np.stack(rows), np.array(langs, object), families)
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
+
+    found = (sample.select("lang", "text").mapInArrow(describe, "lang string, x binary")
+             .repartition(1).sortWithinPartitions("lang", "x").mapInArrow(learn, "model binary").collect())
+    return pickle.loads(found[0].model) if found else None
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel | None, carry: list[str]) -> DataFrame:
@@ -145,7 +152,8 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None, carry: list[
     every text when there is no model.
     """
     kept = [c for c in carry if c not in ("lang_pred", "score")]
-    types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*kept).schema)
+    schema = T.StructType([*docs.select(*kept).schema.fields, T.StructField("lang_pred", T.StringType()),
+                           T.StructField("score", T.DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -163,8 +171,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None, carry: list[
                  pa.array(np.concatenate(scores) if scores else [], pa.float64())],
                 [*kept, "lang_pred", "score"])
 
-    return docs.select(*kept, F.col("text").cast("binary").alias("_bytes")).mapInArrow(
-        run, f"{types}, lang_pred string, score double")
+    return docs.select(*kept, F.col("text").cast("binary").alias("_bytes")).mapInArrow(run, schema)
 
 
 def held_out(doc_id: str = "doc_id", parts: int = 4, part: int = 2) -> Column:

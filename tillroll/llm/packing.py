@@ -10,106 +10,42 @@ places that the plan has for their length, in parallel.
 
 from __future__ import annotations
 
-import os
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tillroll.llm.byte_pairs import byte_level_encoding
 from tillroll.llm.shared import settle
 
-#: Words longer than this are not remembered.
-LONGEST = 40
-
-
-class WordEncoder:
-    """Encodes whole texts with a byte-level tokenizer, word by word.
-
-    The tokenizer splits a text before every single space between two other
-    characters, so the ids of a text are those of its words in order, and
-    frequent words are encoded once.  Texts with other white space next to a
-    space are encoded as a whole.
-    """
-
-    def __init__(self, path: str, remembered: int):
-        from tokenizers import Tokenizer
-        self.remembered = remembered
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # special tokens' names are ordinary text
-        self.known: dict[str, bytes | None] = {}
-        vocabulary = self.tokenizer.get_vocab()
-        self.opens_word = np.zeros(max(vocabulary.values()) + 1, bool)  # pieces that begin with a space
-        self.opens_word[[i for piece, i in vocabulary.items() if piece.startswith("\u0120")]] = True
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        """The ids of each word after a space; a hundred words share one call."""
-        groups = [" " + " ".join(words[i:i + 100]) for i in range(0, len(words), 100)]
-        for ids in self._encode(groups):
-            starts = 4 * np.flatnonzero(self.opens_word[np.frombuffer(ids, "<u4")])
-            yield from (ids[a:b] for a, b in zip(starts, [*starts[1:], len(ids)]))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers."""
-        if len(self.known) > self.remembered:
-            self.known.clear()
-        split = [t.split(" ") for t in texts]
-        new = list(set().union(*(words[1:] for words in split)) - self.known.keys())
-        whole = {w for w in new if not w or w[0].isspace() or w[-1].isspace()}
-        plain = [w for w in new if w not in whole]
-        self.known.update(dict.fromkeys(whole))
-        self.known.update(zip(plain, self._encode_words(plain), strict=True))
-        firsts = self._encode([words[0] for words in split])
-        out = []
-        for text, words, first in zip(texts, split, firsts):
-            ids = [self.known[w] for w in words[1:]]
-            plain_start = len(words) == 1 or (words[0] and not words[0][-1].isspace())
-            out.append(b"".join([first, *ids]) if plain_start and None not in ids else self._encode([text])[0])
-        for word in new:
-            if len(word) > LONGEST:
-                del self.known[word]
-        return out
-
-
-@lru_cache(maxsize=2)
-def _encoder(path: str, remembered: int) -> WordEncoder:
-    return WordEncoder(path, remembered)
-
-
-def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int = 1024,
-                 end_id: int = 2, remembered: int = 800_000) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int = 1024, end_id: int = 2) -> DataFrame:
     """Tokenise whole texts and cut those that exceed ``capacity``.
 
     ``tokenizer`` is a byte-level tokenizer file that every executor can read
     (default: ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names there).  A
     document is its text's ids and ``end_id``; null text counts as empty.  A long
     document is cut from its end into pieces of exactly ``capacity`` ids, so only
-    the first may be shorter.  Each Python worker remembers the ids of up to
-    ``remembered`` words, about 200 bytes apiece.  Returns ``doc_id``, ``piece``, ``start``, ``length``
-    and ``ids`` (little-endian unsigned 32-bit numbers).
+    the first may be shorter.  Rows without a ``doc_id`` and repeated rows are
+    documents like any other.  Returns ``doc_id``, ``piece``, ``start``, ``length`` and
+    ``ids`` (little-endian unsigned 32-bit numbers).
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"),
-                           remembered)
-        end = np.array([end_id], "<u4").tobytes()
+        encoding = byte_level_encoding(tokenizer)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
                 owner, piece, start, length, ids = [], [], [], [], []
-                for i, found in enumerate(encoder.encode([t or "" for t in part.column("text").to_pylist()])):
-                    found += end
-                    total = len(found) // 4
+                for i, text in enumerate(part.column("text").to_pylist()):
+                    found = np.array([*encoding.encode_ordinary(text or ""), end_id], "<u4")
+                    total = len(found)
                     cuts = [0, *range(total % capacity or capacity, total + 1, capacity)]
                     for p, (a, b) in enumerate(zip(cuts, cuts[1:])):
                         owner.append(i), piece.append(p), start.append(a), length.append(b - a)
-                        ids.append(found[4 * a:4 * b])
+                        ids.append(found[a:b].tobytes())
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").take(pa.array(owner, pa.int32())), pa.array(piece, pa.int32()),
                      pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(ids, pa.binary())],
@@ -243,6 +179,5 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
                 [*columns, pa.array(runs[run, 2] + rank - runs[run, 1]), pa.array(runs[run, 3])],
                 [*names, "sequence_id", "offset"])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return ranked.select(*names, "_rank").mapInArrow(
-        place, f"{schema}, sequence_id long, offset long")
+    placed = [T.StructField(c, T.LongType()) for c in ("sequence_id", "offset")]
+    return ranked.select(*names, "_rank").mapInArrow(place, T.StructType([*pieces.schema.fields, *placed]))

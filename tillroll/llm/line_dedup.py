@@ -62,7 +62,8 @@ def drop_repeated_passages(docs: DataFrame, row: str | None = None) -> DataFrame
 
     joined = keyed.join(covered, keyed["_doc"].eqNullSafe(covered["_doc"]), "left").drop("_doc")
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_covered"))
+    # The outer transform over one element names the lines, so that the text is split once.
     text = F.when(F.col("_covered").isNull(), F.col("text")).otherwise(
-        F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n"))
+        F.transform(F.array(lines), lambda split: F.array_join(F.transform(left, lambda i: split[i]), "\n"))[0])
     return joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in columns],
                          F.coalesce(F.size("_covered"), F.lit(0)).alias("lines_removed"))

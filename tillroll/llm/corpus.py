@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (decontamination, exact_dedup, language, line_dedup, near_dedup, packing,
-                          quality, token_count)
+                          quality, substring_dedup, token_alignment, token_count)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -71,3 +71,18 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     rated = docs.join(graded_labels(read(spark, data_dir, "labels")), "doc_id")
     return quality.grade_documents(docs, quality.learn_grades(rated))
+
+
+def documents_without_repeated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the runs of 50 words that an earlier one holds."""
+    found = substring_dedup.cut_repeated_windows(read(spark, data_dir, "documents"))
+    kept = F.when(F.col("remaining").isNull(), F.col("digest")).otherwise(F.sha2("remaining", 256))
+    return found.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers cut every document, and how usual the links between their tokens are."""
+    aligned = token_alignment.align_tokens(read(spark, data_dir, "documents"))
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return token_alignment.weigh_links(aligned.withColumn("groups_sha256", groups).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

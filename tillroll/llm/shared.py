@@ -27,6 +27,19 @@ def settle(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def join_counted(rows: DataFrame, groups: DataFrame, key: str, frequent: int = 1000) -> DataFrame:
+    """Inner join of ``rows`` with ``groups``, one settled row per value of ``key``, however skewed ``rows`` are.
+
+    ``groups`` has a column ``n`` that counts the rows of each value.  Values with
+    more than one in ``frequent`` of all these rows, so fewer than ``frequent`` of them, are sent to every
+    task; only the rest is shuffled by ``key``.  ``n`` is left out of the result.
+    """
+    least = (groups.agg(F.sum("n")).first()[0] or 0) / frequent
+    common = F.broadcast(groups.where(F.col("n") > least).drop("n"))
+    others = rows.join(common, key, "left_anti").join(groups.where(F.col("n") <= least).drop("n"), key)
+    return rows.join(common, key).unionByName(others)
+
+
 def word_hashes(text: bytes | None) -> np.ndarray:
     """One 64-bit hash per word, in order.
 

@@ -156,24 +156,20 @@ def cut_repeated_windows(docs: DataFrame, window: int = 50) -> DataFrame:
     firsts = settle(long_rows.groupBy("digest").agg(F.min(F.struct("doc_id", "row", "text_hash")).alias("first"),
                                                     F.count("*").alias("n")), "substring_dedup")
     single = firsts.select("first.*")
-    keys = (rows.select("row", "keys").join(single, "row").select("row", "doc_id", F.explode("keys").alias("key")))
-
-    def shared(found: DataFrame) -> DataFrame:
-        """Keys that several documents hold, with the smallest of these."""
-        return settle(found.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
-                                               F.count("*").alias("n")).where("low < high").drop("high"),
-                      "substring_dedup")
-
-    near = (join_counted(keys.select("row", "key"), shared(keys), "key")
-            .groupBy("row").agg(F.collect_list("key").alias("keys")))
+    keys = rows.select("row", "keys").join(single.select("row"), "row").select("row", F.explode("keys").alias("key"))
+    shared = settle(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "substring_dedup")
+    near = join_counted(keys, shared, "key").groupBy("row").agg(F.collect_list("key").alias("keys"))
     candidates = settle(
-        texts.where("text is not null").join(near.join(single, "row"), ["doc_id", "text_hash"])
-        .select("row", "doc_id", "text", "keys")
-        .mapInArrow(_windows(window), "row long, doc_id long, text binary, starts array<int>, hashes array<long>")
-        .dropDuplicates(["row"]), "substring_dedup")  # repeated rows of one text
+        texts.where("text is not null").dropDuplicates(["doc_id", "text_hash"])
+        .join(near.join(single, "row"), ["doc_id", "text_hash"]).select("row", "doc_id", "text", "keys")
+        .mapInArrow(_windows(window), "row long, doc_id long, text binary, starts array<int>, hashes array<long>"),
+        "substring_dedup")
     windows = (candidates.select("row", "doc_id", F.explode(F.arrays_zip("starts", "hashes")).alias("w"))
                .select("row", "doc_id", F.col("w.starts").alias("start"), F.col("w.hashes").alias("key")))
-    later = (join_counted(windows, shared(windows), "key").where("doc_id > low")
+    lowest = settle(windows.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
+                                               F.count("*").alias("n")).where("low < high").drop("high"),
+                    "substring_dedup")
+    later = (join_counted(windows, lowest, "key").where("doc_id > low")
              .groupBy("row").agg(F.collect_list("start").alias("starts")))
     cut = (candidates.select("row", "text").join(later, "row")
            .mapInArrow(_cut(window), "row long, n_removed long, left binary"))

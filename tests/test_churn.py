@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from comparing import compare_with_sql
 from tillroll.operators.churn import churn_prediction
-from tillroll.plans import reports
+from tillroll.plans import loading, reports
 from tillroll.plans.common import Shop
 from tillroll.plans.reports_sql import BUYERS_WHO_LEFT_SQL
 
@@ -42,3 +42,9 @@ def test_later_orders_change_no_chance(spark, odd):
 def test_without_history_chances_are_even(spark, odd):
     recent = Shop(spark, odd).orders.where("order_date >= '2024-05-10'")
     assert {round(r.churn_probability, 6) for r in churn_prediction(recent, AS_OF).collect()} == {0.5}
+
+
+def test_runs_after_a_load_in_the_same_session(spark, odd, tmp_path):
+    """Loads count rows with observations, which used to get into the model's plan."""
+    loading.load_customer_batches(spark, odd, out_dir=str(tmp_path))
+    assert reports.churn_prediction(spark, odd).count() > 0

@@ -6,13 +6,16 @@ import inspect
 
 import pytest
 
+from tillroll.operators.feeds import FEED_RULES
 from tillroll.plans import dashboard, jobs, loading, quality, reports, streams
 from tillroll.schemas import BASE_TABLES, FEED_SCHEMAS
+from tillroll.sources.files import load_table
 
 QUERIES = [(m.__name__.rsplit(".", 1)[1], name, fn) for m in (reports, quality, loading, dashboard, streams, jobs)
            for name, fn in inspect.getmembers(m, inspect.isfunction)
            if fn.__module__ == m.__name__ and not name.startswith("_")
-           and list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]
+           and [p.name for p in inspect.signature(fn).parameters.values()
+                if p.default is p.empty] == ["spark", "data_dir"]
            and inspect.signature(fn).return_annotation == "DataFrame"]
 
 
@@ -40,3 +43,14 @@ def test_empty_summaries_and_scores(spark, empty_shop):
     completeness = {r.table_name: r.completeness_pct for r in quality.profile_completeness(spark, empty_shop).collect()}
     assert set(completeness.values()) == {0}
     assert {r.status for r in quality.check_completeness(spark, empty_shop).collect()} == {"PASS"}
+
+
+def test_empty_csv_files_add_nothing(spark, empty_shop, tmp_path):
+    """Files with a header and no line."""
+    for spec in BASE_TABLES:
+        header = ["batch_id", "line_no", *FEED_RULES[spec.name].columns]
+        (tmp_path / "files" / spec.name).mkdir(parents=True)
+        (tmp_path / "files" / spec.name / "part.csv").write_text(",".join(header) + "\n")
+    files, out = str(tmp_path / "files"), str(tmp_path / "out")
+    assert loading.load_csv_files(spark, empty_shop, files, out_dir=out).count() == 0
+    assert load_table(spark, out, "orders").count() == 0

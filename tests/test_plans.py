@@ -23,16 +23,26 @@ def test_no_python_and_no_cartesian_product(spark, sf001, name):
     assert "PythonUDF" not in text and "ArrowEvalPython" not in text and "BatchEvalPython" not in text
     assert "CartesianProduct" not in text
     # a nested-loop join may only attach a one-row total (a keyless aggregate)
-    for part in text.split("BroadcastNestedLoopJoin")[1:]:
-        built = part.split("BroadcastExchange", 1)[1].split("\n")[1:4]
-        assert any("HashAggregate(keys=[]" in line for line in built), built
+    lines = text.split("\n")
+    for i, line in enumerate(lines):
+        at = line.find("BroadcastNestedLoopJoin")
+        if at >= 0:
+            built = next(j for j in range(i + 1, len(lines)) if lines[j][at + 3:].startswith("BroadcastExchange"))
+            assert any("HashAggregate(keys=[]" in below for below in lines[built + 1:built + 4]), lines[built:built + 4]
 
 
-def test_delivered_filter_reaches_the_scan(spark, sf001):
-    from tillroll.operators.summaries import daily_sales_summary
-    orders = current_rows(stored_orders(spark, sf001), "order_id", settle_ties=False)
-    text = plan_text(daily_sales_summary(orders))
-    assert "PushedFilters" in text or "DataFilters" in text
+def scans(df) -> list[str]:
+    """The file scans of a query, with all their filters and columns."""
+    physical = df._jdf.queryExecution().toString().split("== Physical Plan ==")[1]
+    return [line for line in physical.split("\n") if "FileScan parquet" in line]
+
+
+def test_orders_with_one_version_are_read_in_part(spark, sf001):
+    """All columns are only read for keys with several versions."""
+    found = scans(reports.daily_sales_summary(spark, sf001))
+    main = [scan for scan in found if "EqualTo(order_status,Delivered)" in scan]
+    assert len(main) == 1 and "payment_method" not in main[0] and "updated_at" not in main[0]
+    assert sum("payment_method" in scan for scan in found) == 1
 
 
 def test_dedupe_limits_rows_before_the_shuffle(spark, sf001):
@@ -64,15 +74,3 @@ def test_stream_cuts_stored_ids_to_the_micro_batch(spark, sf001):
     accepted, _ = ingest_batch(feed, stored_orders(spark, sf001), spark.createDataFrame([], ACCEPTED_SCHEMA))
     text = plan_text(accepted)
     assert "LeftSemi" in text
-
-
-def test_incremental_refresh_reads_only_touched_days(spark, sf001, tmp_path):
-    from pyspark.sql import functions as F
-
-    from tillroll.plans import loading
-    from tillroll.sources.files import load_table
-    out = str(tmp_path / "inc")
-    loading.incremental_daily_refresh(spark, sf001, out_dir=out)
-    orders = load_table(spark, out, "orders")
-    text = plan_text(orders.filter(F.col("order_day").isin([F.lit("2024-06-25").cast("date")])))
-    assert "PartitionFilters: [isnotnull(order_day" in text and "order_day" in text.split("PartitionFilters")[1]

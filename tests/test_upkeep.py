@@ -103,3 +103,27 @@ def test_refresh_catches_up_with_loaded_orders(spark, sf001, tmp_path):
     assert rows["daily_vs_orders"].stale_difference != rows["daily_vs_orders"].fresh_difference == undated
     before = Shop(spark, sf001).customer_summary().agg(F.sum("total_orders")).first()[0]
     assert rows["customer_reconciliation"].stale_difference == abs(orders.count() - before)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf001"])
+def test_touched_rows_give_the_same_summaries(spark, request, folder, tmp_path):
+    """Recomputing only what the load touched equals a full refresh of the loaded tables, also when run again."""
+    data_dir, out, full = request.getfixturevalue(folder), str(tmp_path / "part"), str(tmp_path / "full")
+    rows = {r.summary_name: r for r in dashboard.incremental_summary_refresh(spark, data_dir, out).collect()}
+    reports.refresh_summaries(spark, data_dir, full, current_dir=out)
+    for name, row in rows.items():
+        mine, other = load_table(spark, out, name), load_table(spark, full, name)
+        assert mine.exceptAll(other).isEmpty() and other.exceptAll(mine).isEmpty(), name
+        assert row.rows_after == row.rows_before + row.rows_added == other.count()
+    assert any(row.rows_changed for row in rows.values())
+    if folder == "odd":
+        assert {r.summary_name: r for r in dashboard.incremental_summary_refresh(spark, data_dir, out).collect()} == rows
+
+
+def test_appending_leaves_earlier_parts_alone(spark, odd, tmp_path):
+    out = str(tmp_path)
+    first = loading.append_order_rows(spark, odd, out_dir=out)
+    files = {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*.parquet")}
+    assert loading.append_order_rows(spark, odd, out_dir=out).count() == first.count() == sum(
+        spark.read.parquet(f"{odd}/{name}.parquet").count() for name in ("purchases", "purchase_feed"))
+    assert {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*.parquet")} == files

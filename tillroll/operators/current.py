@@ -5,8 +5,12 @@ job keeps, per key, the row with the latest ``updated_at`` (then the latest
 ``created_at``); exact copies collapse to one row.  Versions that tie on both
 times are settled deterministically: the most complete row (fewest NULL
 cells) wins, then the smallest values column by column.  That tie-break reads
-every column; pass ``settle_ties=False`` for tables whose (key, updated_at)
-is known to be unique and only the needed columns will be read.
+every column.
+
+Few keys have more than one version, so :func:`current` works in two steps: it
+finds the repeated keys from the key column alone and only settles their
+rows.  All other rows pass straight through, and filters and column choices made
+later reach their scan.
 
 Spark plans ``row_number() == 1`` with a partial group limit before the
 shuffle, so every map task forwards at most one row per key: a key that holds
@@ -40,7 +44,12 @@ def current_rows(df: DataFrame, key: str, order_cols: tuple[str, ...] = ("update
 
 
 def current(df: DataFrame, spec: TableSpec) -> DataFrame:
-    return current_rows(df, spec.key)
+    """The current rows of a stored table; rows without a key count as versions of one key."""
+    repeated = (df.groupBy(F.col(spec.key).alias("_key")).agg(F.count(F.lit(1)).alias("_rows"))
+                .where("_rows > 1").select("_key"))
+    same_key = F.col(spec.key).eqNullSafe(F.col("_key"))
+    return df.join(repeated, same_key, "left_anti").unionByName(
+        current_rows(df.join(repeated, same_key, "left_semi"), spec.key))
 
 
 def current_customers(df: DataFrame) -> DataFrame:

@@ -15,9 +15,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -311,6 +312,44 @@ def validation_gate(tables: Tables) -> DataFrame:
         for name in GATE_GROUPS])))
 
 
+def _with_known(orders: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """Orders with ``_no_<key>``: whether the key is missing or matches no parent."""
+    known = parents.select(F.col(key).alias("_known")).where(F.col(key).isNotNull()).distinct()
+    return orders.join(known, F.col(key) == F.col("_known"), "left").withColumn(
+        f"_no_{key}", F.col("_known").isNull()).drop("_known")
+
+
+def quality_trend(tables: Tables, as_of: datetime | None = None) -> DataFrame:
+    """Day by day, the share of rows of each table that break no row rule.
+
+    The rules are those of :func:`rule_suite` that a single row can break: completeness, validity and, for orders,
+    a missing customer or product.  Days follow ``created_at``; ``week_score`` takes in the six
+    days before, and ``score_change`` compares with the table's preceding day that has rows.
+    """
+    c = F.col
+    faults = {
+        "customers": (tables.customers, c("email").isNull() | c("customer_id").isNull() | (c("age") < 18)
+                      | (c("age") > 120) | email_malformed(c("email"))),
+        "products": (tables.products, c("product_name").isNull() | c("price").isNull() | (c("price") <= 0)),
+        "orders": (_with_known(_with_known(tables.orders, tables.customers, "customer_id"), tables.products, "product_id"),
+                   c("order_id").isNull() | c("total_amount").isNull() | (c("total_amount") <= 0) | (c("quantity") <= 0)
+                   | (c("order_date") > as_of_literal(as_of)) | c("_no_customer_id") | c("_no_product_id")),
+    }
+    days = reduce(DataFrame.unionByName, [
+        df.groupBy(F.to_date("created_at").alias("day"))
+        .agg(F.count(F.lit(1)).alias("row_count"), count_where(faulty).alias("faulty_rows"))
+        .select(F.lit(name).alias("table_name"), "*") for name, (df, faulty) in faults.items()])
+
+    def score(faulty: Column, rows: Column) -> Column:
+        return r2(ratio_pct((rows - faulty).cast("decimal(20,0)"), rows), T.DecimalType(5, 2))
+
+    by_day = Window.partitionBy("table_name").orderBy("day")       # one row per day
+    week = Window.partitionBy("table_name").orderBy(F.unix_date("day")).rangeBetween(-6, 0)
+    scored = days.select("*", score(c("faulty_rows"), c("row_count")).alias("score"),
+                         score(F.sum("faulty_rows").over(week), F.sum("row_count").over(week)).alias("week_score"))
+    return scored.withColumn("score_change", (c("score") - F.lag("score").over(by_day)).cast("decimal(5,2)"))
+
+
 # --- issue lists behind the quality report -------------------------------------------------
 
 NULL_WATCH = {"customers": ("email", "first_name", "last_name"),

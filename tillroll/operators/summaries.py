@@ -169,9 +169,13 @@ def previous_in_order(col: str, order_col: str) -> F.Column:
     return F.lag(col).over(Window.orderBy(F.col(order_col).asc_nulls_last()))
 
 
-def monthly_sales_summary(orders: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """One row per month with a Delivered order, with month-over-month growth."""
-    months = monthly_sales(orders).select("month", *_period_columns(True))
+def monthly_measures(orders: DataFrame) -> DataFrame:
+    """The measures of each month with a Delivered order, without a look at other months."""
+    return monthly_sales(orders).select("month", *_period_columns(True))
+
+
+def with_growth(months: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """Monthly measures with the revenue of the month before and the growth from there."""
     return (months
             .withColumn("prev_month_revenue", previous_in_order("total_revenue", "month").cast(MONEY))
             .select("month", "total_orders", "unique_customers", "total_revenue", "avg_order_value",
@@ -180,6 +184,11 @@ def monthly_sales_summary(orders: DataFrame, as_of: datetime | None = None) -> D
                     as_of_literal(as_of).alias("last_updated")))
 
 
+def monthly_sales_summary(orders: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """One row per month with a Delivered order, with month-over-month growth."""
+    return with_growth(monthly_measures(orders), as_of)
+
+
 def customer_recency_per_order(customers: DataFrame, orders: DataFrame,
                                as_of: datetime | None = None) -> DataFrame:
     """Per customer, Delivered counts, spend and dates, with the days since the

@@ -22,7 +22,8 @@ from tillroll.operators.summaries import delivered
 from tillroll.plans.common import Shop, evaluated
 from tillroll.schemas import CUSTOMERS, ORDER_FILE_COLUMNS, ORDERS, PRODUCTS
 from tillroll.session import run_folder, shared_folder
-from tillroll.sources.files import load_table, read_csv, read_csv_export, save_json, save_table, write_csv
+from tillroll.sources.files import (append_part, load_parts, load_table, read_csv, read_csv_export, save_json,
+                                    save_table, write_csv)
 
 # --- cleaning ------------------------------------------------------------------------------
 
@@ -110,13 +111,17 @@ def conform_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_order_rows(spark: SparkSession, data_dir: str, as_of: datetime | None = None,
                       out_dir: str | None = None) -> DataFrame:
-    """Append every typed order feed line to the stored orders as they are."""
+    """Append every typed order feed line to the stored orders as they are.
+
+    The stored orders are written to ``out_dir`` once; the feed's lines then become
+    a part of their own, so appending moves no stored row and can be repeated.
+    """
     shop = Shop(spark, data_dir)
     typed = feeds.conform(shop.feed(ORDERS), feeds.ORDER_FEED).drop("batch_id", "line_no", "bad_columns")
-    appended = clean.append_rows(shop.stored_orders, typed, as_of)
     out_dir = out_dir or run_folder(spark, "append_orders")
-    save_table(appended, out_dir, ORDERS.name)
-    return load_table(spark, out_dir, ORDERS.name)
+    append_part(shop.stored_orders, out_dir, ORDERS.name, "stored")
+    append_part(clean.append_rows(shop.stored_orders.limit(0), typed, as_of), out_dir, ORDERS.name, "feed")
+    return load_parts(spark, out_dir, ORDERS.name, ORDERS.schema)
 
 
 def enforce_customer_constraints(spark: SparkSession, data_dir: str) -> DataFrame:

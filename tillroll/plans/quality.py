@@ -127,6 +127,14 @@ def quality_scorecard(spark: SparkSession, data_dir: str, as_of: datetime | None
     return card
 
 
+def quality_trend(spark: SparkSession, data_dir: str, as_of: datetime | None = None,
+                  out_dir: str | None = None) -> DataFrame:
+    """Day by day, the share of stored rows without a fault per table, saved with a run stamp."""
+    trend = evaluated(quality.quality_trend(Shop(spark, data_dir, as_of).stored_tables(), as_of))  # a row per day
+    save_json(trend, out_dir or run_folder(spark, "quality_trend"), "trend")
+    return trend
+
+
 def _preflight_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame | None]:
     tables: dict[str, DataFrame | None] = {}
     for spec in BASE_TABLES:
@@ -157,9 +165,9 @@ def daily_quality_check(spark: SparkSession, data_dir: str, as_of: datetime | No
         return spark.createDataFrame([], schema)
     shop = Shop(spark, data_dir, as_of)
     rules = [r for r in quality.rule_suite(as_of) if r.rule_id <= 16]
-    checks = quality.run_checks(shop.tables_as_found(), rules=rules, as_of=as_of).cache()
+    checks = evaluated(quality.run_checks(shop.tables_as_found(), rules=rules, as_of=as_of))
     save_json(checks, out_dir, "checks")
-    scores = quality.dimension_scores(checks.filter(F.col("rule_id") <= 15)).cache()
+    scores = evaluated(quality.dimension_scores(checks.filter(F.col("rule_id") <= 15)))
     save_json(scores, out_dir, "scores")
     return scores
 

@@ -393,3 +393,28 @@ found AS (
   UNION ALL SELECT 'Daily Sales Spikes', n, 'INFO', 'Daily revenue beyond 2 standard deviations' FROM a4
   UNION ALL SELECT 'Business Rule Violations', n, 'WARNING', (SELECT names FROM fired) FROM rules)
 SELECT type, CAST(count AS BIGINT) AS count, severity, details FROM found WHERE count > 0"""
+
+QUALITY_TREND_SQL = """
+WITH faults AS (
+  SELECT 'customers' AS table_name, created_at::DATE AS day,
+         coalesce(email IS NULL OR customer_id IS NULL OR age < 18 OR age > 120 OR email NOT LIKE '%@%.%', false) AS bad
+  FROM shoppers
+  UNION ALL
+  SELECT 'products', created_at::DATE, coalesce(product_name IS NULL OR price IS NULL OR price <= 0, false) FROM merchandise
+  UNION ALL
+  SELECT 'orders', created_at::DATE,
+         coalesce(order_id IS NULL OR total_amount IS NULL OR total_amount <= 0 OR quantity <= 0
+                  OR order_date > TIMESTAMP '2024-06-30'
+                  OR NOT EXISTS (SELECT 1 FROM shoppers s WHERE s.customer_id = p.customer_id)
+                  OR NOT EXISTS (SELECT 1 FROM merchandise m WHERE m.product_id = p.product_id), false)
+  FROM purchases p
+), days AS (
+  SELECT table_name, day, count(*) AS row_count, count(*) FILTER (bad) AS faulty_rows FROM faults GROUP BY ALL
+), scored AS (
+  SELECT d.*, round((row_count - faulty_rows) * 100.0 / row_count, 2)::DECIMAL(5,2) AS score,
+         (SELECT round((sum(w.row_count) - sum(w.faulty_rows)) * 100.0 / sum(w.row_count), 2)::DECIMAL(5,2) FROM days w
+          WHERE w.table_name = d.table_name AND w.day BETWEEN d.day - 6 AND d.day) AS week_score
+  FROM days d
+)
+SELECT *, score - lag(score) OVER (PARTITION BY table_name ORDER BY day) AS score_change FROM scored
+"""

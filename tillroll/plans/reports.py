@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import churn, reconcile, summaries, trends, views
+from tillroll.operators import churn, reconcile, segments, summaries, trends, views
 from tillroll.plans.common import Shop
 from tillroll.schemas import BASE_TABLES, SUMMARY_TABLES
 from tillroll.session import run_folder
@@ -212,6 +212,11 @@ def churn_prediction(spark: SparkSession, data_dir: str, as_of: datetime = datet
     return churn.churn_prediction(Shop(spark, data_dir).orders, as_of, horizon_days)
 
 
+def learn_customer_segments(spark: SparkSession, data_dir: str, as_of: datetime | None = None, k: int = 5) -> DataFrame:
+    """Every buyer with one of ``k`` segments learnt from recency, frequency and spend."""
+    return segments.customer_segments(Shop(spark, data_dir).orders, as_of, k)
+
+
 def batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures of the orders and products: revenue, discount, buyers, ranges."""
     shop = Shop(spark, data_dir)

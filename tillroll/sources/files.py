@@ -99,6 +99,24 @@ def save_table(df: DataFrame, root: str, name: str, partition_by: list[str] | No
     return version
 
 
+def append_part(df: DataFrame, root: str, name: str, part: str) -> None:
+    """Add ``df`` as part ``part`` of the growing table ``name`` under ``root``; earlier parts stay untouched.
+
+    The part appears in one rename once it is complete.  Adding a part that is
+    there already does nothing, so an interrupted append can simply be repeated.
+    """
+    final = f"{root.rstrip('/')}/{name}/{part}"
+    if not exists(df.sparkSession, final):
+        staged = f"{root.rstrip('/')}/_staging/{name}_{_stamp()}"
+        df.write.parquet(staged)
+        publish_folder(df.sparkSession, staged, final)
+
+
+def load_parts(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+    """All parts of a table that :func:`append_part` built."""
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(f"{root.rstrip('/')}/{name}")
+
+
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:
     """Folder of the newest committed version of a saved table."""
     fs, folder, _ = _hadoop_fs(spark, f"{root.rstrip('/')}/{name}/{COMMITS}")

@@ -3,6 +3,7 @@ reference SQL, plus a batch-by-batch replay of the customer load."""
 
 from __future__ import annotations
 
+import random
 import re
 from datetime import date, datetime
 
@@ -195,3 +196,32 @@ def test_whole_load_matches_its_parts(spark, request, folder, tmp_path):
     for name, row in stats.items():
         assert row.rows_added == row.rows_after - row.rows_before
         assert row.rows_after == load_table(spark, out, name).count()
+
+
+def test_many_batches_match_a_replay_in_order(spark):
+    """Made-up batches that hand emails around; independent ones are decided together."""
+    from tillroll.operators.merge import _waves, load_customers
+    from tillroll.schemas import CUSTOMERS, FEED_SCHEMAS
+
+    rng, t0 = random.Random(11), datetime(2024, 1, 1)
+    state = {cid: f"e{cid}@x.example" for cid in range(1, 31)}
+    stored = spark.createDataFrame([(cid, "N", "M", email, *[None] * 5, 30, None, t0, t0) for cid, email in state.items()],
+                                   CUSTOMERS.schema)
+    lines = [(batch, no, rng.randint(1, 60), f"e{rng.randint(1, 60)}@x.example")
+             for batch in range(1, 41) for no in range(1, rng.randint(2, 3))]
+    feed = spark.createDataFrame([(batch, no, str(cid), "N", "M", email, *[None] * 5, "40", None)
+                                  for batch, no, cid, email in lines], FEED_SCHEMAS["shopper_feed"])
+    rejected = []
+    for batch in range(1, 41):
+        own = [(cid, email) for b, _, cid, email in lines if b == batch]
+        after = state | dict(own)
+        if any(email == held and cid != holder for cid, email in own for holder, held in after.items()):
+            rejected.append(batch)
+        else:
+            state = after
+    result = load_customers(stored, feed, datetime(2024, 6, 30))
+    assert {r.customer_id: r.email for r in result.table.collect()} == state
+    assert sorted(r.batch_id for r in result.rejected.collect()) == rejected
+    typed = spark.createDataFrame(lines, "batch_id int, line_no long, customer_id long, email string")
+    waves = _waves(typed, stored.select("customer_id", "email"))
+    assert sorted(b for wave in waves for b in wave) == list(range(1, 41)) and len(waves) < 40

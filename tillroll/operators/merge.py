@@ -10,7 +10,7 @@ Rules that depend only on a line are evaluated for every batch in one
 distributed pass.  The only rule whose outcome depends on earlier batches is
 the customers' unique email: whether batch *k* leaves an email with two
 customers depends on which earlier batches were accepted.  That rule is
-settled batch by batch, but only over the rows that can matter -- the feed's
+settled in order, batches that cannot affect each other together, and only over the rows that can matter -- the feed's
 own lines plus stored customers sharing a key or an email with them -- so the
 sequential part grows with the feed, not with the customer table.  The big
 table is then merged once.
@@ -41,7 +41,7 @@ from tillroll.schemas import CUSTOMERS, ORDERS, PRODUCTS, TableSpec
 from tillroll.session import shared_folder
 
 
-# Batches settled between two checkpoints of the email state.
+# Waves of batches settled between two checkpoints of the email state.
 CHECKPOINT_EVERY = 8
 
 
@@ -144,14 +144,34 @@ def _contested_batches(base: DataFrame, lines: DataFrame) -> list[int]:
     return [r.batch_id for r in batches.orderBy("batch_id").collect()]
 
 
+def _waves(lines: DataFrame, state: DataFrame) -> list[list[int]]:
+    """Batches in an order that settles the unique-email rule, those that cannot affect each other together.
+
+    A batch waits for the earlier ones that touch one of its customers, or an email
+    that its lines or its customers hold.  Only pairs of batch ids reach the driver:
+    for each customer and email, a batch and the one just before it.
+    """
+    held = state.unionByName(lines.select("customer_id", "email")).where(F.col("email").isNotNull()).distinct()
+    emails = (lines.select("batch_id", "email").where(F.col("email").isNotNull())
+              .unionByName(lines.select("batch_id", "customer_id").join(held, "customer_id").select("batch_id", "email")))
+    nothing = F.lit(None)
+    touched = (emails.select("batch_id", "email", nothing.cast("long").alias("customer_id"))
+               .unionByName(lines.select("batch_id", nothing.cast("string").alias("email"), "customer_id")).distinct())
+    earlier = F.lag("batch_id").over(Window.partitionBy("email", "customer_id").orderBy("batch_id"))
+    pairs = touched.select("batch_id", earlier.alias("earlier")).distinct().orderBy("batch_id").collect()
+    wave: dict[int, int] = {}
+    for batch, before in pairs:
+        wave[batch] = max(wave.get(batch, 0), 0 if before is None else wave[before] + 1)
+    return [[b for b, own in wave.items() if own == n] for n in range(max(wave.values(), default=-1) + 1)]
+
+
 def _email_rejections(base: DataFrame, candidates: DataFrame) -> list[int]:
     """Batches whose lines leave an email with another customer id afterwards.
 
     ``candidates`` are lines of batches that pass every line rule.  Only the
-    contested batches are replayed, in order; the state tracked is (customer_id,
+    contested batches are replayed, wave by wave (see :func:`_waves`); the state tracked is (customer_id,
     email) of the customers their lines touch or whose email they use, and it
-    is checkpointed every few batches so the plan does not grow with the
-    number of batches.
+    is checkpointed every few waves so the plan does not grow with their number.
     """
     lines = candidates.select("batch_id", "line_no", "customer_id", "email")
     batch_ids = _contested_batches(base, lines)
@@ -164,20 +184,25 @@ def _email_rejections(base: DataFrame, candidates: DataFrame) -> list[int]:
     state = (base.select("customer_id", "email").join(ids, "customer_id", "left_semi")
              .unionByName(base.select("customer_id", "email").join(emails, "email", "left_semi"))
              .distinct())
+
+    def applied(winners: DataFrame) -> DataFrame:
+        return (state.join(winners.select("customer_id"), "customer_id", "left_anti")
+                .unionByName(winners.select("customer_id", "email")))
+
     rejected = []
-    for step, batch in enumerate(batch_ids, start=1):
-        batch_lines = lines.filter(F.col("batch_id") == batch)
-        winners = _latest_line(batch_lines, "customer_id").select("customer_id", "email")
-        after = state.join(winners.select("customer_id"), "customer_id", "left_anti").unionByName(winners)
-        holders = (after.filter(F.col("email").isNotNull()).groupBy("email")
+    for step, wave in enumerate(_waves(lines, state), start=1):
+        wave_lines = lines.filter(F.col("batch_id").isin(wave))
+        winners = _latest_line(wave_lines, "customer_id")
+        holders = (applied(winners).filter(F.col("email").isNotNull()).groupBy("email")
                    .agg(F.min("customer_id").alias("_lo"), F.max("customer_id").alias("_hi")))
-        clash = (batch_lines.filter(F.col("email").isNotNull())
+        clash = (wave_lines.filter(F.col("email").isNotNull())
                  .join(holders, "email", "inner")
                  .filter((F.col("_lo") != F.col("customer_id")) | (F.col("_hi") != F.col("customer_id"))))
-        if clash.isEmpty():
-            state = after.checkpoint() if step % CHECKPOINT_EVERY == 0 else after
-        else:
-            rejected.append(batch)
+        refused = [r.batch_id for r in clash.select("batch_id").distinct().collect()]
+        if len(refused) < len(wave):
+            state = applied(winners.filter(~F.col("batch_id").isin(refused)))
+            state = state.checkpoint() if step % CHECKPOINT_EVERY == 0 else state
+        rejected += refused
     return rejected
 
 

@@ -87,11 +87,11 @@ def resolve_revisits(records: DataFrame, slice_seconds: int = 3600) -> DataFrame
                .unionByName(revisits.where(~placed).select("record_id", "url", "captured_at", "headers"),
                             allowMissingColumns=True))
 
-    stored = (responses.select(F.col("record_id").alias("response_id"), F.col("headers").alias("old"), "body")
-              .dropDuplicates(["response_id"]).withColumn("_spread", F.lit(0).cast("long")))
-    # Revisits without a response match nothing; the second key deals them to all tasks.
-    spread = F.when(F.col("response_id").isNull(), F.xxhash64("record_id")).otherwise(0)
-    found = matched.withColumn("_spread", spread).join(stored, ["response_id", "_spread"], "left")
+    stored = (responses.select(F.col("record_id").alias("_key"), F.col("headers").alias("old"), "body")
+              .dropDuplicates(["_key"]))
+    # Revisits without a response get a key of their own, so that they do not all meet in one task;
+    # whatever it might match is not used.
+    found = matched.withColumn("_key", F.coalesce("response_id", F.xxhash64("record_id"))).join(stored, "_key", "left")
     tags, dates = ([_header(h, name) for h in ("old", "headers")] for name in ("etag", "last-modified"))
     differ = F.coalesce(tags[0] != tags[1], dates[0] != dates[1], F.lit(False))
     outcome = F.when(F.col("response_id").isNull(), "no response").when(differ, "changed").otherwise("resolved")

@@ -13,7 +13,7 @@ from tillroll.operators.current import current_rows
 from tillroll.plans import loading
 from tillroll.schemas import CUSTOMERS, ORDER_FILE_COLUMNS, ORDERS
 from tillroll.sources.catalog import register_views, sql_query
-from tillroll.sources.files import current_version, read_csv_export, write_csv
+from tillroll.sources.files import _splittable_files, current_version, read_csv, read_csv_export, write_csv
 from tillroll.sources.tables import stored_customers, stored_orders
 
 
@@ -104,3 +104,45 @@ def test_csv_keeps_empty_text_and_fractions(spark, tmp_path):
     df = spark.createDataFrame(rows, "a string, b string, t string")
     write_csv(df.withColumn("t", F.col("t").cast("timestamp_ntz")), str(tmp_path), "odd.csv")
     assert {tuple(r) for r in read_csv_export(spark, str(tmp_path), "odd.csv").collect()} == set(rows)
+
+
+def csv_rows(n: int) -> list[tuple]:
+    return [(str(i), f'item "{i}", large', "" if i % 3 else None) for i in range(n)]
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_large_csv_is_read_by_several_tasks(spark, tmp_path, end):
+    """Files without line breaks in cells are split; the others are still read whole, with equal rows."""
+    def cells(row):
+        return ",".join("" if c is None else '"' + c.replace('"', '""') + '"' for c in row)
+
+    plain, broken = csv_rows(3000), [("x", "two\nlines", f"{i}") for i in range(3000)]
+    for name, rows in (("plain", plain), ("broken", broken)):
+        (tmp_path / f"{name}.csv").write_bytes(end.join(["a,b,c", *map(cells, rows), ""]).encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        one = read_csv(spark, str(tmp_path / "plain.csv"))
+        assert one.rdd.getNumPartitions() > 3
+        assert [tuple(r) for r in one.collect()] == plain
+        assert {tuple(r) for r in read_csv(spark, str(tmp_path)).collect()} == {*plain, *broken}
+        assert read_csv(spark, str(tmp_path)).count() == 6000
+        lone = read_csv(spark, str(tmp_path / "broken.csv"))
+        assert [tuple(r) for r in lone.collect()] == broken
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+@pytest.mark.parametrize("line", ['x"y,"z', '"open', "a\rb,c", "  ", '"a"b,"c"', "end\r"])
+def test_lines_that_may_not_be_records_keep_a_file_whole(spark, tmp_path, line):
+    """Odd lines made up for this test."""
+    path = tmp_path / "odd.csv"
+    path.write_bytes("\n".join(["a,b", *["1,2"] * 20, line, *["3,4"] * 20, ""]).encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    try:
+        assert _splittable_files(spark, str(path)) == []
+        path.write_bytes("\n".join(["a,b", *["1,2"] * 20, '"a ""b"", c",', ""]).encode())
+        assert len(_splittable_files(spark, str(path))) == 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

@@ -176,10 +176,43 @@ def read_csv_export(spark: SparkSession, root: str, name: str) -> DataFrame | No
     return read_csv(spark, version) if version else None
 
 
+# A quoted cell, from the delimiter before it to the one after it, quotes inside it doubled.
+QUOTED_CELL = r'(^|,)"[^"]*+(?:""[^"]*+)*+"(?=,|\r?\z)'
+
+
+def _splittable_files(spark: SparkSession, path: str) -> list[str]:
+    """The files that are larger than one read task and whose every line is a whole record.
+
+    A line is one when nothing but whole quoted cells has quotes in it.  Files with an odd
+    carriage return or a line of blanks don't count: there a reader of lines could see other records.
+    """
+    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    lines = (spark.read.option("lineSep", "\n").text(path).where(F.col("_metadata.file_size") > task_bytes)
+             .select("value", F.col("_metadata.file_path").alias("file")))
+    line, returns = F.col("value"), F.col("value").endswith("\r")
+    odd = (F.regexp_replace(line, QUOTED_CELL, "$1").contains('"') | line.rlike(r"\r.")
+           | line.rlike(r"(?s)\r[\r\n]") | line.rlike(r"\A\s+\z") & (line != "\r"))
+    files = lines.groupBy("file").agg(F.count_if(odd).alias("odd"), F.count_if(returns).alias("returns"),
+                                      F.count(F.lit(1)).alias("lines"))
+    return [r.file for r in files.where("odd = 0 AND returns IN (0, lines)").collect()]
+
+
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """A CSV file with a header, every column as text; bind columns by name
     afterwards (the header, not the position, decides).  An empty cell is NULL, a
-    quoted empty one is empty text.  In a folder of files, all need the same header."""
-    return (spark.read.option("header", True).option("enforceSchema", False).option("quote", '"').option("escape", '"')
-            .option("multiLine", True).option("inferSchema", False).option("nullValue", NO_VALUE)
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    quoted empty one is empty text.  In a folder of files, all need the same header.
+
+    A line break inside a cell means that a file can only be read from its start, by one task.
+    Large files are therefore searched for such cells first, and those without any are
+    read by many tasks.
+    """
+    reader = (spark.read.option("header", True).option("enforceSchema", False).option("quote", '"')
+              .option("escape", '"').option("inferSchema", False).option("nullValue", NO_VALUE)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    whole = reader.option("multiLine", True).csv(path)
+    files = _splittable_files(spark, path)
+    if not files:
+        return whole
+    split = F.col("_metadata.file_path").isin(files)
+    by_line = reader.option("multiLine", False).schema(whole.schema).csv(path)
+    return by_line.where(split).unionByName(whole.where(~split))

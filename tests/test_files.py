@@ -13,7 +13,7 @@ from tillroll.operators.current import current_rows
 from tillroll.plans import loading
 from tillroll.schemas import CUSTOMERS, ORDER_FILE_COLUMNS, ORDERS
 from tillroll.sources.catalog import register_views, sql_query
-from tillroll.sources.files import _splittable_files, current_version, read_csv, read_csv_export, write_csv
+from tillroll.sources.files import _splittable_files, current_folders, read_csv, read_csv_export, write_csv
 from tillroll.sources.tables import stored_customers, stored_orders
 
 
@@ -22,7 +22,7 @@ def test_csv_export_reads_back_exactly(spark, odd, tmp_path):
     counts = {r.file_name: r.rows for r in loading.export_tables_csv(spark, odd, out).collect()}
     orders = current_rows(stored_orders(spark, odd), "order_id")
     assert counts["orders.csv"] == orders.count()
-    lines = feeds.read_csv_batch(spark, current_version(spark, out, "orders.csv"), feeds.ORDER_FEED)
+    lines = feeds.read_csv_batch(spark, current_folders(spark, out, "orders.csv")[0], feeds.ORDER_FEED)
     typed = lines.select(*[F.col(c).cast(orders.schema[c].dataType) for c in ORDER_FILE_COLUMNS])
     assert_same_rows(typed.collect(), orders.select(*ORDER_FILE_COLUMNS).collect())
     numbers = sorted(r.line_no for r in lines.select("line_no").collect())
@@ -32,7 +32,7 @@ def test_csv_export_reads_back_exactly(spark, odd, tmp_path):
 def test_customer_csv_with_odd_text_round_trips(spark, odd, tmp_path):
     out = str(tmp_path / "export")
     loading.export_tables_csv(spark, odd, out)
-    lines = feeds.read_csv_batch(spark, current_version(spark, out, "customers.csv"), feeds.CUSTOMER_FEED)
+    lines = feeds.read_csv_batch(spark, current_folders(spark, out, "customers.csv")[0], feeds.CUSTOMER_FEED)
     typed = feeds.conform(lines, feeds.CUSTOMER_FEED).select(*CUSTOMERS.data_columns)
     expected = current_rows(stored_customers(spark, odd), "customer_id").select(*CUSTOMERS.data_columns)
     assert_same_rows(typed.collect(), expected.collect())

@@ -176,7 +176,7 @@ def test_email_rule_depends_on_earlier_batches(spark):
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_whole_load_matches_its_parts(spark, request, folder, tmp_path):
     from tillroll.schemas import PRODUCTS
-    from tillroll.sources.files import current_version, load_table
+    from tillroll.sources.files import current_folders, load_table
 
     data_dir = request.getfixturevalue(folder)
     out = str(tmp_path / "load")
@@ -191,7 +191,7 @@ def test_whole_load_matches_its_parts(spark, request, folder, tmp_path):
                      con.execute(sql.LOAD_PRODUCT_BATCHES_SQL).fetchall())
     # orders are checked against the merged customers and products
     for name, table in (("shoppers", "customers"), ("merchandise", "products")):
-        con.execute(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM read_parquet('{current_version(spark, out, table)}/*.parquet')")
+        con.execute(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM read_parquet('{current_folders(spark, out, table)[0]}/*.parquet')")
     assert_same_rows(load_table(spark, out, "orders").collect(), con.execute(sql.LOAD_ORDER_BATCHES_SQL).fetchall())
     for name, row in stats.items():
         assert row.rows_added == row.rows_after - row.rows_before

@@ -127,3 +127,17 @@ def test_appending_leaves_earlier_parts_alone(spark, odd, tmp_path):
     assert loading.append_order_rows(spark, odd, out_dir=out).count() == first.count() == sum(
         spark.read.parquet(f"{odd}/{name}.parquet").count() for name in ("purchases", "purchase_feed"))
     assert {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*.parquet")} == files
+
+
+def test_loads_only_add_files_to_the_orders(spark, odd, tmp_path):
+    out = str(tmp_path)
+    feed = {spec.name: Shop(spark, odd).feed(spec) for spec in (CUSTOMERS, PRODUCTS, ORDERS)}
+    last = feed["orders"].agg(F.max("batch_id")).first()[0]
+    loading.load_all(spark, odd, out, incoming=feed | {"orders": feed["orders"].where(F.col("batch_id") < last)})
+    files = {p: p.stat().st_mtime_ns for p in (tmp_path / "orders").rglob("*.parquet")}
+    before = load_table(spark, out, "orders").count()
+    stats = {r.table_name: r for r in loading.load_all(spark, odd, out).collect()}["orders"]
+    now = {p: p.stat().st_mtime_ns for p in (tmp_path / "orders").rglob("*.parquet")}
+    assert files.items() < now.items()
+    assert (stats.rows_before, stats.rows_after) == (before, load_table(spark, out, "orders").count())
+    assert load_table(spark, out, "orders").groupBy("order_id").count().where("count > 1").isEmpty()

@@ -47,7 +47,7 @@ CHECKPOINT_EVERY = 8
 
 @dataclass
 class LoadResult:
-    """A merged table plus what is needed to report the load.
+    """A merged table (or the rows to append) plus what is needed to report the load.
 
     ``added`` is filled while the merged table is written: the branch of the
     merge that carries new keys counts them as they pass, so the figures need
@@ -60,6 +60,7 @@ class LoadResult:
     rows_processed: DataFrame       # one row: rows_processed
     rejected: DataFrame             # batch_id of every rejected batch
     kept: list[DataFrame] = field(default_factory=list)
+    append: bool = False            # ``table`` holds only new rows, to add to the stored ones
 
     def release(self) -> None:
         """Drop intermediate results kept for the merge; call after writing."""
@@ -268,12 +269,12 @@ def new_orders(lines: DataFrame, base: DataFrame, as_of: datetime | None = None,
     return inserted, rejected
 
 
-def load_orders(stored: DataFrame, feed: DataFrame, customers: DataFrame, products: DataFrame,
+def load_orders(base: DataFrame, feed: DataFrame, customers: DataFrame, products: DataFrame,
                 as_of: datetime | None = None, decided: DataFrame | None = None) -> LoadResult:
-    """Add order batches: reject a batch with any bad line or unknown customer
-    or product; insert unseen order ids only; stored rows never change."""
-    base = current(stored, ORDERS).persist(StorageLevel.MEMORY_AND_DISK)
+    """Orders to append to ``base``, the current orders: reject a batch with any bad line or
+    unknown customer or product; take unseen order ids only.  Stored rows never change, so
+    only their ids are read."""
     inserted, rejected = new_orders(typed_order_lines(feed, customers, products), base, as_of, decided)
     added = Observation("orders_added")
-    merged = base.unionByName(inserted.observe(added, F.count(F.lit(1)).alias("added")))
-    return LoadResult(merged, added, feed.agg(F.count(F.lit(1)).alias("rows_processed")), rejected, [base])
+    return LoadResult(inserted.observe(added, F.count(F.lit(1)).alias("added")), added,
+                      feed.agg(F.count(F.lit(1)).alias("rows_processed")), rejected, append=True)

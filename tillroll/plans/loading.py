@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.operators import clean, feeds, merge, quality, reconcile
+from tillroll.operators.current import current_orders
 from tillroll.operators.summaries import daily_sales_summary as daily_summary_of
 from tillroll.operators.summaries import delivered
 from tillroll.plans.common import Shop, evaluated
@@ -140,7 +141,7 @@ def enforce_order_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write_load(spark: SparkSession, result: merge.LoadResult, name: str, out_dir: str) -> DataFrame:
-    save_table(result.table, out_dir, name)
+    save_table(result.table, out_dir, name, append=result.append)
     result.release()
     written = load_table(spark, out_dir, name)
     save_json(result.stats(name, written), out_dir, f"{name}_load_stats")
@@ -166,12 +167,18 @@ def load_product_batches(spark: SparkSession, data_dir: str, as_of: datetime | N
 
 def load_order_batches(spark: SparkSession, data_dir: str, as_of: datetime | None = None,
                        out_dir: str | None = None) -> DataFrame:
-    """Add order batches to the order table (unseen ids only) and write it;
-    references are checked against the stored customers and products."""
+    """Add order batches to the order table (unseen ids only); references are
+    checked against the stored customers and products.
+
+    The current orders are written to ``out_dir`` once.  Each load then adds files of its own.
+    """
     shop = Shop(spark, data_dir)
-    result = merge.load_orders(shop.stored_orders, shop.feed(ORDERS), shop.stored_customers,
+    out_dir = out_dir or run_folder(spark, "load_orders")
+    if load_table(spark, out_dir, ORDERS.name) is None:
+        save_table(shop.orders, out_dir, ORDERS.name)
+    result = merge.load_orders(load_table(spark, out_dir, ORDERS.name), shop.feed(ORDERS), shop.stored_customers,
                                shop.stored_products, as_of)
-    return _write_load(spark, result, ORDERS.name, out_dir or run_folder(spark, "load_orders"))
+    return _write_load(spark, result, ORDERS.name, out_dir)
 
 
 def _decisions(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None:
@@ -203,7 +210,8 @@ def load_all(spark: SparkSession, data_dir: str, out_dir: str, as_of: datetime |
     rejected is stored before its table is written, and holds for later runs
     with the same ``out_dir``; so running the load again, also after it
     stopped midway, ends with the same tables.  ``incoming`` holds the feed lines per
-    table name, by default the feeds of ``data_dir``.
+    table name, by default the feeds of ``data_dir``.  Orders only ever gain rows, so each
+    load appends its new ones and leaves the files of earlier orders alone.
 
     A table whose load fails keeps its rows, and the others still load; the
     error is raised once all have been tried.
@@ -220,10 +228,15 @@ def load_all(spark: SparkSession, data_dir: str, out_dir: str, as_of: datetime |
         saved = load_table(spark, out_dir, name) if given is None else given
         return read() if saved is None else saved
 
+    def growing_orders() -> DataFrame:
+        if orders is not None or load_table(spark, out_dir, ORDERS.name) is None:
+            save_table(current_orders(table(ORDERS.name)), out_dir, ORDERS.name)
+        return load_table(spark, out_dir, ORDERS.name)
+
     loads = {
         CUSTOMERS.name: lambda *feed: merge.load_customers(table("customers"), *feed),
         PRODUCTS.name: lambda *feed: merge.load_products(table("products"), *feed),
-        ORDERS.name: lambda feed, *rest: merge.load_orders(table("orders"), feed, table("customers"),
+        ORDERS.name: lambda feed, *rest: merge.load_orders(growing_orders(), feed, table("customers"),
                                                            table("products"), *rest),
     }
     stats, errors = [], {}
@@ -231,7 +244,7 @@ def load_all(spark: SparkSession, data_dir: str, out_dir: str, as_of: datetime |
         try:
             result = load(incoming[name], as_of, _decisions(spark, out_dir, name))
             _save_decisions(result, incoming[name], out_dir, name)
-            save_table(result.table, out_dir, name)
+            save_table(result.table, out_dir, name, append=result.append)
             result.release()
             stored[name] = (load_table(spark, out_dir, name), None)
             stats.append(result.stats(name, table(name)))
@@ -344,8 +357,8 @@ def incremental_daily_refresh(spark: SparkSession, data_dir: str, as_of: datetim
     """Load the order batches, then bring the daily summary up to date by
     recomputing only the days the new orders touch.
 
-    New orders are written once; the merged order table is written
-    partitioned by order day and the summary by sale day.  The touched days
+    Stored and new orders are each written once, partitioned by order day, and the
+    summary by sale day.  The touched days
     (at most one per calendar day, so a short list) become a partition filter:
     Spark reads only those days' order files, and dynamic partition overwrite
     rewrites only those days of the summary.  Every other day keeps its rows.
@@ -357,17 +370,18 @@ def incremental_daily_refresh(spark: SparkSession, data_dir: str, as_of: datetim
     stored_layout = T.StructType([f for f in before.schema.fields if f.name != "sale_date"]
                                  + [before.schema["sale_date"]])       # partition column last
     before.write.mode("errorifexists").partitionBy("sale_date").parquet(summary_path)
-    inserted, _ = merge.new_orders(merge.typed_order_lines(shop.feed(ORDERS), shop.stored_customers,
-                                                           shop.stored_products), shop.orders, as_of)
     with_day = F.to_date("order_date").alias(ORDER_DAY)
+    dated = shop.orders.select("*", with_day)
+    save_table(dated, out_dir, ORDERS.name, partition_by=[ORDER_DAY])
+    held = load_table(spark, out_dir, ORDERS.name, schema=dated.schema)
+    inserted, _ = merge.new_orders(merge.typed_order_lines(shop.feed(ORDERS), shop.stored_customers,
+                                                           shop.stored_products), held, as_of)
     dated = inserted.select("*", with_day)
     save_table(dated, out_dir, "new_orders", partition_by=[ORDER_DAY])
     new = load_table(spark, out_dir, "new_orders", schema=dated.schema)
-    save_table(shop.orders.select("*", with_day).unionByName(new), out_dir, ORDERS.name, partition_by=[ORDER_DAY])
     days = [r[ORDER_DAY] for r in delivered(new).select(ORDER_DAY).distinct().collect()]
     if days:
-        merged = load_table(spark, out_dir, ORDERS.name, schema=dated.schema)
-        touched_orders = merged.filter(F.col(ORDER_DAY).isin(days)).drop(ORDER_DAY)
+        touched_orders = held.unionByName(new).filter(F.col(ORDER_DAY).isin(days)).drop(ORDER_DAY)
         recomputed = daily_summary_of(touched_orders, as_of)
         (recomputed.select(*[c for c in recomputed.columns if c != "sale_date"], "sale_date")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

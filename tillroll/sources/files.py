@@ -3,7 +3,8 @@
 :func:`save_table` never leaves a half-written table readable: each write goes
 to a new version folder, and a commit marker naming it is created only after
 the write succeeded.  Readers take the newest marker, so a failed or
-interrupted refresh leaves the previous version in place.  Nothing is ever
+interrupted refresh leaves the previous version in place.  A version that only
+adds rows keeps the folders of the one before and adds its own.  Nothing is ever
 deleted; pruning old versions is left to the owner of the folder.
 """
 
@@ -80,14 +81,16 @@ def publish_folder(spark: SparkSession, staged: str, final: str) -> bool:
 
 
 def save_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None,
-               fmt: str = "parquet", options: dict[str, str] | None = None) -> str:
+               fmt: str = "parquet", options: dict[str, str] | None = None, append: bool = False) -> str:
     """Write ``df`` as a new version of table ``name`` under ``root`` and make
     it current by adding a commit marker.  Returns the version folder.
 
     The marker is created only after the data is complete, so readers never
     see a partial version, and a new version replaces the earlier one for
-    every reader without deleting it.
+    every reader without deleting it.  With ``append``, the new version is the earlier
+    one plus ``df``: no stored file is read or written again.
     """
+    kept = current_folders(df.sparkSession, root, name) if append else []
     stamp = _stamp()
     table = f"{root.rstrip('/')}/{name}"
     version = f"{table}/v_{stamp}"
@@ -95,7 +98,7 @@ def save_table(df: DataFrame, root: str, name: str, partition_by: list[str] | No
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.format(fmt).save(version)
-    write_text(df.sparkSession, f"{table}/{COMMITS}/{stamp}", version)
+    write_text(df.sparkSession, f"{table}/{COMMITS}/{stamp}", "\n".join([*kept, version]))
     return version
 
 
@@ -117,27 +120,27 @@ def load_parts(spark: SparkSession, root: str, name: str, schema: T.StructType)
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(f"{root.rstrip('/')}/{name}")
 
 
-def current_version(spark: SparkSession, root: str, name: str) -> str | None:
-    """Folder of the newest committed version of a saved table."""
+def current_folders(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Folders of the newest committed version of a saved table, more than one if rows were appended."""
     fs, folder, _ = _hadoop_fs(spark, f"{root.rstrip('/')}/{name}/{COMMITS}")
     if not fs.exists(folder):
-        return None
+        return []
     marks = sorted(st.getPath().getName() for st in fs.listStatus(folder)
                    if not st.getPath().getName().endswith(".tmp"))
     if not marks:
-        return None
-    return read_text(spark, f"{root.rstrip('/')}/{name}/{COMMITS}/{marks[-1]}").strip()
+        return []
+    return read_text(spark, f"{root.rstrip('/')}/{name}/{COMMITS}/{marks[-1]}").splitlines()
 
 
 def load_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame | None:
     """The current version of a saved table, or None if it was never saved.
     Pass ``schema`` for a table that may be empty and partitioned (such a
     write leaves no file to read a schema from)."""
-    version = current_version(spark, root, name)
-    if not version:
+    folders = current_folders(spark, root, name)
+    if not folders:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(version)
+    return reader.parquet(*folders)
 
 
 def save_json(df: DataFrame, root: str, name: str, stamp: str | None = None) -> str:
@@ -172,8 +175,8 @@ def write_csv(df: DataFrame, root: str, name: str) -> str:
 
 
 def read_csv_export(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    version = current_version(spark, root, name)
-    return read_csv(spark, version) if version else None
+    folders = current_folders(spark, root, name)
+    return read_csv(spark, folders[0]) if folders else None
 
 
 # A quoted cell, from the delimiter before it to the one after it, quotes inside it doubled.

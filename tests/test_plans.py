@@ -62,6 +62,13 @@ def test_rules_scan_each_table_in_one_aggregate(spark, sf001):
     assert scans <= 3
 
 
+def test_issues_take_two_scans_a_table(spark, sf001):
+    """One for all faulty cells, one that reads the keys alone."""
+    found = scans(quality.issue_score(spark, sf001))
+    assert len(found) == 6
+    assert sum("ReadSchema: struct<order_id:bigint>" in scan for scan in found) == 1
+
+
 def test_top_values_keep_k_rows_per_task(spark, sf001):
     text = plan_text(quality.profile_top_values(spark, sf001))
     assert "WindowGroupLimit" in text

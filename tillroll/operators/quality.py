@@ -356,31 +356,43 @@ NULL_WATCH = {"customers": ("email", "first_name", "last_name"),
               "products": ("product_name", "price"),
               "orders": ("customer_id", "total_amount")}
 KEYS = {"customers": "customer_id", "products": "product_id", "orders": "order_id"}
-VALUE_WATCH = {"Negative Order Amounts": ("orders", "total_amount"),
-               "Invalid Product Prices": ("products", "price"),
-               "Zero/Negative Quantities": ("orders", "quantity"),
-               "Future Order Dates": ("orders", "order_date")}
+
+# What is counted: issue type, table and column, with the test of a faulty row.
+Faults = dict[tuple[str, str, str], Column]
+
+
+def _null_faults() -> Faults:
+    return {("Null Values", table, col): F.col(col).isNull() for table, cols in NULL_WATCH.items() for col in cols}
+
+
+def _value_faults(as_of: datetime | None) -> Faults:
+    return {("Negative Order Amounts", "orders", "total_amount"): F.col("total_amount") < 0,
+            ("Invalid Product Prices", "products", "price"): F.col("price") <= 0,
+            ("Zero/Negative Quantities", "orders", "quantity"): F.col("quantity") <= 0,
+            ("Future Order Dates", "orders", "order_date"): F.col("order_date") > as_of_literal(as_of)}
+
+
+def _count_faults(tables: Tables, faults: Faults, critical_above: int = 100) -> DataFrame:
+    """One row per fault, also where none is found, with the table's size; each table is scanned once."""
+    parts = []
+    for table in dict.fromkeys(table for _, table, _ in faults):
+        own = [(issue, column, test) for (issue, t, column), test in faults.items() if t == table]
+        counts = getattr(tables, table).agg(F.count(F.lit(1)).alias("table_rows"),
+                                            *[count_where(test).alias(f"n{i}") for i, (_, _, test) in enumerate(own)])
+        parts.append(counts.select("table_rows", F.lit(table).alias("table_name"), F.inline(F.array(*[
+            F.struct(F.lit(issue).alias("issue_type"), F.lit(column).alias("column_name"),
+                     F.col(f"n{i}").cast("bigint").alias("count")) for i, (issue, column, _) in enumerate(own)]))))
+    few_nulls = (F.col("issue_type") == "Null Values") & (F.col("count") <= critical_above)
+    minor = few_nulls | (F.col("issue_type") == "Future Order Dates")
+    return reduce(DataFrame.unionByName, parts).withColumn("severity", F.when(minor, "WARNING").otherwise("CRITICAL"))
 
 
 def null_issues(tables: Tables, critical_above: int = 100) -> DataFrame:
     """One issue per watched column holding NULLs, with count, share, severity
     and the cleaning job that fixes it."""
-    frames = {"customers": tables.customers, "products": tables.products, "orders": tables.orders}
-    parts = []
-    for table, cols in NULL_WATCH.items():
-        counts = frames[table].agg(F.count(F.lit(1)).alias("_rows"),
-                                   *[count_where(F.col(col).isNull()).alias(col) for col in cols])
-        stacked = counts.select("_rows", F.inline(F.array(*[
-            F.struct(F.lit(col).alias("column_name"), F.col(col).alias("null_count")) for col in cols])))
-        parts.append(stacked.withColumn("table_name", F.lit(table)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return (out.filter(F.col("null_count") > 0)
-            .select(F.lit("Null Values").alias("issue_type"), "table_name", "column_name",
-                    F.col("null_count").cast("bigint"),
-                    (F.col("null_count") * 100.0 / F.col("_rows")).cast("double").alias("percentage"),
-                    F.when(F.col("null_count") > critical_above, "CRITICAL").otherwise("WARNING").alias("severity"),
+    return (_count_faults(tables, _null_faults(), critical_above).filter(F.col("count") > 0)
+            .select("issue_type", "table_name", "column_name", F.col("count").alias("null_count"),
+                    (F.col("count") * 100.0 / F.col("table_rows")).cast("double").alias("percentage"), "severity",
                     F.when(F.col("table_name") == "customers", "fill_nulls").otherwise("review source rows")
                     .alias("fix")))
 
@@ -391,66 +403,48 @@ def repeated_keys(df: DataFrame, key: str) -> DataFrame:
             .agg(F.count_if(F.col("_n") > 1).alias("count")))
 
 
+def _count_repeated_keys(tables: Tables) -> DataFrame:
+    return reduce(DataFrame.unionByName, [
+        repeated_keys(getattr(tables, table), key).select(
+            F.lit("Duplicate Records").alias("issue_type"), F.lit(table).alias("table_name"),
+            F.lit(key).alias("column_name"), F.col("count").cast("bigint"), F.lit("CRITICAL").alias("severity"))
+        for table, key in KEYS.items()])
+
+
 def duplicate_issues(tables: Tables) -> DataFrame:
-    frames = {"customers": tables.customers, "products": tables.products, "orders": tables.orders}
-    parts = [repeated_keys(frames[t], k).select(F.lit("Duplicate Records").alias("issue_type"),
-                                                  F.lit(t).alias("table_name"), F.lit(k).alias("column_name"),
-                                                  F.col("count").cast("bigint"))
-             for t, k in KEYS.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return (out.filter(F.col("count") > 0)
-            .withColumn("percentage", F.lit(0).cast(T.DecimalType(10, 2)))
-            .withColumn("severity", F.lit("CRITICAL")))
+    return (_count_repeated_keys(tables).filter(F.col("count") > 0)
+            .select("issue_type", "table_name", "column_name", "count",
+                    F.lit(0).cast(T.DecimalType(10, 2)).alias("percentage"), "severity"))
 
 
 def value_issues(tables: Tables, as_of: datetime | None = None) -> DataFrame:
-    now = as_of_literal(as_of)
-    c = F.col
-    order_counts = tables.orders.agg(
-        count_where(c("total_amount") < 0).alias("neg"),
-        count_where(c("quantity") <= 0).alias("qty"),
-        count_where(c("order_date") > now).alias("future"))
-    price_count = tables.products.agg(count_where(c("price") <= 0).alias("price"))
-    both = order_counts.crossJoin(F.broadcast(price_count))
-    return (both.select(F.inline(F.array(
-        F.struct(F.lit("Negative Order Amounts").alias("issue_type"), c("neg").alias("count"),
-                 F.lit("CRITICAL").alias("severity")),
-        F.struct(F.lit("Invalid Product Prices").alias("issue_type"), c("price").alias("count"),
-                 F.lit("CRITICAL").alias("severity")),
-        F.struct(F.lit("Zero/Negative Quantities").alias("issue_type"), c("qty").alias("count"),
-                 F.lit("CRITICAL").alias("severity")),
-        F.struct(F.lit("Future Order Dates").alias("issue_type"), c("future").alias("count"),
-                 F.lit("WARNING").alias("severity")))))
-            .filter(c("count") > 0)
-            .select("issue_type", c("count").cast("bigint"), F.lit(0).cast(T.DecimalType(10, 2)).alias("percentage"),
-                    "severity"))
-
-
-def all_issues(tables: Tables, as_of: datetime | None = None) -> DataFrame:
-    cols = ["issue_type", "severity"]
-    return (null_issues(tables).select(*cols)
-            .unionByName(duplicate_issues(tables).select(*cols))
-            .unionByName(value_issues(tables, as_of).select(*cols)))
+    return (_count_faults(tables, _value_faults(as_of)).filter(F.col("count") > 0)
+            .select("issue_type", "count", F.lit(0).cast(T.DecimalType(10, 2)).alias("percentage"), "severity"))
+
+
+def issue_figures(tables: Tables, as_of: datetime | None = None) -> DataFrame:
+    """Every issue looked for, with its count (0 where there is none), severity and table size.
+
+    Each table is scanned twice: once for all its faulty cells, once for its keys alone.
+    """
+    return _count_faults(tables, _null_faults() | _value_faults(as_of)).unionByName(
+        _count_repeated_keys(tables), allowMissingColumns=True)
 
 
 def issue_counts(tables: Tables, as_of: datetime | None = None) -> dict[tuple[str, str, str], int]:
     """Count of every issue looked for, by issue type, table and column; 0 where there is none."""
-    watched = ([("Null Values", table, column) for table, columns in NULL_WATCH.items() for column in columns]
-               + [("Duplicate Records", table, key) for table, key in KEYS.items()]
-               + [(issue, *place) for issue, place in VALUE_WATCH.items()])
-    found = {(r.issue_type, r.table_name, r.column_name): r.null_count for r in null_issues(tables).collect()}
-    found |= {(r.issue_type, r.table_name, r.column_name): r["count"] for r in duplicate_issues(tables).collect()}
-    found |= {(r.issue_type, *VALUE_WATCH[r.issue_type]): r["count"] for r in value_issues(tables, as_of).collect()}
-    return {issue: found.get(issue, 0) for issue in watched}
-
-
-def issue_score(issues: DataFrame) -> DataFrame:
-    """100 minus 5 per critical and 2 per warning issue (issues, not rows)."""
-    counts = issues.agg(F.count_if(F.col("severity") == "CRITICAL").alias("critical_issues"),
-                        F.count_if(F.col("severity") == "WARNING").alias("warning_issues"),
-                        F.count(F.lit(1)).alias("total_issues"))
+    return {(r.issue_type, r.table_name, r.column_name): r["count"] for r in issue_figures(tables, as_of).collect()}
+
+
+def issue_score(figures: DataFrame, *more: Column) -> DataFrame:
+    """100 minus 5 per critical and 2 per warning issue found (issues, not rows).
+
+    ``more`` are further totals to take from the same :func:`issue_figures`.
+    """
+    found = F.col("count") > 0
+    counts = figures.agg(F.count_if(found & (F.col("severity") == "CRITICAL")).alias("critical_issues"),
+                         F.count_if(found & (F.col("severity") == "WARNING")).alias("warning_issues"),
+                         F.count_if(found).alias("total_issues"), *more)
     score = F.greatest(F.lit(0), F.lit(100) - 5 * F.col("critical_issues") - 2 * F.col("warning_issues")).cast("int")
     return (counts.withColumn("quality_score", score)
             .withColumn("grade", when_chain([(F.col("quality_score") >= 95, "A+ (Excellent)"),
@@ -460,15 +454,10 @@ def issue_score(issues: DataFrame) -> DataFrame:
 
 def quality_scorecard(tables: Tables, high_value: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """The one row behind the quality report."""
-    issues = all_issues(tables, as_of)
-    score = issue_score(issues)
-    dup = duplicate_issues(tables).agg(F.count(F.lit(1)).alias("_dups"))
-    anomalies = high_value.agg(F.count(F.lit(1)).alias("anomaly_count"))
-    sizes = (tables.customers.agg(F.count(F.lit(1)).alias("customers"))
-             .crossJoin(tables.products.agg(F.count(F.lit(1)).alias("products")))
-             .crossJoin(tables.orders.agg(F.count(F.lit(1)).alias("orders"))))
-    row = score.crossJoin(dup).crossJoin(anomalies).crossJoin(sizes)
-    return row.select(
+    sizes = [F.max(F.when(F.col("table_name") == table, F.col("table_rows"))).alias(table) for table in KEYS]
+    repeated = F.count_if((F.col("issue_type") == "Duplicate Records") & (F.col("count") > 0)).alias("_dups")
+    score = issue_score(issue_figures(tables, as_of), *sizes, repeated)
+    return score.crossJoin(high_value.agg(F.count(F.lit(1)).alias("anomaly_count"))).select(
         "quality_score", "grade", "total_issues", "critical_issues", "anomaly_count",
         "customers", "products", "orders",
         F.lit(100).alias("completeness_score"),

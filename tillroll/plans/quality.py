@@ -114,7 +114,7 @@ def value_issues(spark: SparkSession, data_dir: str, as_of: datetime | None = No
 
 def issue_score(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """One hundred minus five per critical and two per warning issue, graded."""
-    return quality.issue_score(quality.all_issues(Shop(spark, data_dir, as_of).stored_tables(), as_of))
+    return quality.issue_score(quality.issue_figures(Shop(spark, data_dir, as_of).stored_tables(), as_of))
 
 
 def quality_scorecard(spark: SparkSession, data_dir: str, as_of: datetime | None = None,

@@ -7,6 +7,7 @@ from decimal import Decimal as D
 
 import pytest
 
+from tillroll.operators import feeds
 from tillroll.plans import quality, reports
 from tillroll.schemas import CUSTOMERS, ORDERS, PRODUCTS
 
@@ -132,3 +133,18 @@ def test_gate_failure_stops_a_run(spark, shop):
     assert {r.group_name: r.passed for r in gate.collect()}["foreign_keys"] is True
     with pytest.raises(RuntimeError):
         quality.enforce_gate(gate.withColumn("passed", gate.group_name != "data_types"))
+
+
+def test_lines_without_an_id_share_no_email(spark):
+    """Customer lines made up for this test."""
+    def line(no, customer_id, email):
+        return (1, no, customer_id, "Ann", "Lee", email)
+
+    feed = spark.createDataFrame(
+        [line(1, None, "a@x.org"), line(2, "5", "a@x.org"), line(3, "x", "b@x.org"), line(4, "6", "c@x.org"),
+         line(5, "7", "c@x.org"), line(6, "8", "held@x.org"), line(7, "9", "held@x.org"), line(8, None, "held@x.org")],
+        "batch_id int, line_no bigint, customer_id string, first_name string, last_name string, email string")
+    stored = spark.createDataFrame([(8, "held@x.org"), (None, "a@x.org")], "customer_id bigint, email string")
+    found = {r.line_no: r.violations for r in feeds.enforce_customer_constraints(feed, stored).collect()}
+    assert found == {1: ["not_null:customer_id"], 3: ["parse:customer_id"], 8: ["not_null:customer_id"],
+                     **{n: ["duplicate_email"] for n in (4, 5, 6, 7)}}

@@ -7,7 +7,8 @@ every table rule a line breaks, in a fixed rule order:
 ``parse:<col>``, ``not_null:<col>``, ``check:<col>``, ``length:<col>``, then
 the key rules (``duplicate_key``, ``duplicate_email``, ``fk:<col>``).
 
-A NULL value breaks no check, length or key rule.  Key rules need other lines
+A NULL value breaks no check, length or key rule, so a line without a readable
+customer id shares its email with nobody.  Key rules need other lines
 or tables; they are computed by grouping (per batch and key) and joining the
 grouped result back, never by pairing lines with each other.
 """
@@ -158,20 +159,15 @@ def email_conflicts(lines: DataFrame, stored: DataFrame) -> DataFrame:
     """(batch_id, line_no, _dup_email): the email is on another line of the
     batch with another customer id, or on a stored row of another customer.
 
-    Per (batch, email) the job counts distinct ids (NULL counted as a value);
-    per stored email that some line uses it keeps the smallest and largest id.
+    Per (batch, email) the job counts distinct ids; per stored email that some line uses it keeps the smallest and largest id.
     Lines join those grouped rows, so no line is paired with another line.
     """
-    with_email = lines.filter(F.col("email").isNotNull())
-    in_batch = (with_email.groupBy("batch_id", "email")
-                .agg((F.countDistinct("customer_id") + F.max(F.col("customer_id").isNull().cast("int")))
-                     .alias("_ids")))
+    with_email = lines.filter(F.col("email").isNotNull() & F.col("customer_id").isNotNull())
+    in_batch = with_email.groupBy("batch_id", "email").agg(F.countDistinct("customer_id").alias("_ids"))
     line_emails = with_email.select("email").distinct()
     held = (stored.select("customer_id", "email").join(line_emails, "email", "left_semi")
             .groupBy("email").agg(F.min("customer_id").alias("_lo"), F.max("customer_id").alias("_hi")))
-    other_holder = F.col("_lo").isNotNull() & ~(
-        F.col("customer_id").isNotNull() & (F.col("_lo") == F.col("customer_id"))
-        & (F.col("_hi") == F.col("customer_id")))
+    other_holder = (F.col("_lo") != F.col("customer_id")) | (F.col("_hi") != F.col("customer_id"))
     return (with_email.select("batch_id", "line_no", "email", "customer_id")
             .join(in_batch, ["batch_id", "email"], "left")
             .join(held, "email", "left")

@@ -23,8 +23,8 @@ from tillroll.operators.summaries import delivered
 from tillroll.plans.common import Shop, evaluated
 from tillroll.schemas import CUSTOMERS, ORDER_FILE_COLUMNS, ORDERS, PRODUCTS
 from tillroll.session import run_folder, shared_folder
-from tillroll.sources.files import (append_part, load_parts, load_table, read_csv, read_csv_export, save_json,
-                                    save_table, write_csv)
+from tillroll.sources.files import (append_part, load_parts, load_table, read_csv, save_json, save_table,
+                                    write_csv)
 
 # --- cleaning ------------------------------------------------------------------------------
 
@@ -402,7 +402,7 @@ def export_tables_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
              "orders.csv": shop.orders.select(*ORDER_FILE_COLUMNS)}
     counts = []
     for name, df in files.items():
-        write_csv(df, out_dir, name)
-        written = read_csv_export(spark, out_dir, name)
-        counts.append(written.agg(F.lit(name).alias("file_name"), F.count(F.lit(1)).alias("rows")))
-    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+        seen = Observation(name)        # counts the rows as they are written
+        write_csv(df.observe(seen, F.count(F.lit(1)).alias("rows")), out_dir, name)
+        counts.append((name, int(seen.get["rows"])))
+    return spark.createDataFrame(counts, "file_name string, rows bigint")

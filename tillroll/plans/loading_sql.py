@@ -115,14 +115,13 @@ _CUSTOMER_RULES = line_rules(CUSTOMER_KINDS, CUSTOMER_NOT_NULL, CUSTOMER_CHECKS,
 
 ENFORCE_CUSTOMER_CONSTRAINTS_SQL = f"""
 WITH l AS ({_CUSTOMER_TYPED}),
-ids AS (SELECT batch_id, email,
-               count(DISTINCT t_customer_id) + max(CASE WHEN t_customer_id IS NULL THEN 1 ELSE 0 END) AS n_ids
+ids AS (SELECT batch_id, email, count(DISTINCT t_customer_id) AS n_ids
         FROM l WHERE email IS NOT NULL GROUP BY batch_id, email),
 c AS (
   SELECT l.*, {_CUSTOMER_RULES} AS own,
          count(*) OVER (PARTITION BY batch_id, t_customer_id) AS same_key,
-         l.email IS NOT NULL AND (ids.n_ids > 1 OR EXISTS (
-           SELECT 1 FROM shoppers s WHERE s.email = l.email AND s.customer_id IS DISTINCT FROM l.t_customer_id))
+         l.email IS NOT NULL AND l.t_customer_id IS NOT NULL AND (ids.n_ids > 1 OR EXISTS (
+           SELECT 1 FROM shoppers s WHERE s.email = l.email AND s.customer_id <> l.t_customer_id))
            AS dup_email
   FROM l LEFT JOIN ids USING (batch_id, email)),
 v AS (

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from tillroll.operators.current import current_rows
+from tillroll.operators.quality import run_checks
 from tillroll.plans import quality, reports
+from tillroll.plans.common import Shop
 from tillroll.sources.tables import stored_orders
 
 
@@ -62,6 +64,12 @@ def test_rules_scan_each_table_in_one_aggregate(spark, sf001):
     assert scans <= 3
 
 
+def test_all_rules_take_three_scans_of_the_orders(spark, sf001):
+    """One for the rows alone, one for both references, one for list prices."""
+    found = scans(run_checks(Shop(spark, sf001).stored_tables()))
+    assert sum("purchases.parquet" in scan for scan in found) == 3
+
+
 def test_issues_take_two_scans_a_table(spark, sf001):
     """One for all faulty cells, one that reads the keys alone."""
     found = scans(quality.issue_score(spark, sf001))

@@ -5,9 +5,9 @@ evaluated together in one aggregate per table, so each table is scanned once
 per suite.  A NULL never violates a range or format rule: each rule counts
 only rows where its predicate is true.
 
-Orphan counts first reduce the orders to one row per foreign key (with its row
-count) and only then anti-join the dimension, so a customer holding a large
-share of the orders does not make one join partition huge.
+Rules on customer and product ids share one scan of the orders
+(:func:`references`), which is reduced to one row per id before it is shuffled,
+so a customer holding a large share of the orders does not make one partition huge.
 """
 
 from __future__ import annotations
@@ -38,9 +38,10 @@ class Rule:
     rule_id: int
     check_name: str
     dimension: str
-    table: str                      # 'customers', 'products', 'orders' or 'cross'
+    table: str                      # 'customers', 'products', 'orders', 'references' or 'cross'
     count: Callable[[Tables], Column] | Callable[[Tables], DataFrame]
     severity: str = "ERROR"
+    needs: tuple[str, ...] = ()     # columns behind 'references', such as 'orders.customer_id'
 
 
 def count_where(predicate: Column) -> Column:
@@ -58,12 +59,48 @@ def email_malformed(email: Column) -> Column:
     return ~email.like("%@%.%")
 
 
-def orphan_count(orders: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """One row, ``orphans``: orders whose ``key`` is NULL or matches no parent."""
-    per_key = orders.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    parent_keys = parents.select(key).filter(F.col(key).isNotNull()).distinct()
-    return (per_key.join(parent_keys, key, "left_anti")
-            .agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("orphans")))
+#: Columns of the orders that name a row of another table.
+REFERENCES = {"customer_id": "customers", "product_id": "products"}
+
+
+def references(tables: Tables) -> DataFrame:
+    """One row per customer or product id that occurs in the orders or in its own table.
+
+    ``key`` names the id's column, ``orders`` counts the orders with this ``id``, ``delivered`` says whether
+    one of them is, and ``known`` whether the id's own table has it.  NULL counts as one more
+    id.  What is missing from ``tables`` is left out.
+    """
+    orders = tables.orders
+    delivered = is_delivered() if "order_status" in orders.columns else F.lit(False)
+    named = orders.select(delivered.alias("delivered"), F.inline(F.array(*[
+        F.struct(F.lit(key).alias("key"), F.col(key).cast("bigint").alias("id"))
+        for key in REFERENCES if key in orders.columns])))
+    rows = named.select("key", "id", F.lit(1).alias("orders"), "delivered", F.lit(False).alias("known"))
+    for key, parent in REFERENCES.items():
+        table = getattr(tables, parent)
+        if table is not None and key in table.columns:
+            rows = rows.union(table.select(F.lit(key), F.col(key).cast("bigint"), F.lit(0), F.lit(False), F.lit(True)))
+    return rows.groupBy("key", "id").agg(F.sum("orders").alias("orders"), F.bool_or("delivered").alias("delivered"),
+                                         F.bool_or("known").alias("known"))
+
+
+def orphans(key: str) -> Column:
+    """Over :func:`references`: orders whose ``key`` is NULL or matches no row of its own table."""
+    lost = (F.col("key") == key) & (F.col("id").isNull() | ~F.col("known"))
+    return F.coalesce(F.sum(F.when(lost, F.col("orders"))), F.lit(0)).cast("bigint")
+
+
+def buyer_gap(customer_summary: DataFrame | None = None) -> Column:
+    """Over :func:`references`: |distinct Delivered buyers - customer summary rows|.
+
+    With a stored ``customer_summary`` its rows are counted.  Otherwise the
+    summary's size is the number of customer ids, a NULL one included.
+    """
+    customer = F.col("key") == "customer_id"
+    buyers = count_where(customer & F.col("id").isNotNull() & F.col("delivered"))
+    rows = (customer_summary.agg(F.count(F.lit(1))).scalar() if customer_summary is not None
+            else count_where(customer & F.col("known")))
+    return F.abs(buyers - rows)
 
 
 def price_mismatches(orders: DataFrame, products: DataFrame, tolerance: float = 0.01) -> DataFrame:
@@ -83,29 +120,6 @@ def price_mismatches(orders: DataFrame, products: DataFrame, tolerance: float =
             .agg(F.coalesce(F.sum(F.when(off, F.col("_copies"))), F.lit(0)).cast("bigint").alias("mismatches")))
 
 
-def summary_rows(customers: DataFrame) -> DataFrame:
-    """One row, ``_rows``: the rows a customer summary of these customers has.
-
-    The summary holds one row per customer key (a NULL key is one group), so
-    its size is the number of distinct keys; no summary needs to be built.
-    """
-    return customers.agg((F.countDistinct("customer_id")
-                          + F.coalesce(F.max(F.col("customer_id").isNull().cast("int")), F.lit(0)))
-                         .alias("_rows"))
-
-
-def buyer_gap(orders: DataFrame, customers: DataFrame, customer_summary: DataFrame | None = None) -> DataFrame:
-    """One row, ``gap``: |distinct Delivered buyers - customer summary rows|.
-
-    With a stored ``customer_summary`` its rows are counted; otherwise the
-    summary's size follows from the customer keys (:func:`summary_rows`).
-    """
-    buyers = orders.filter(is_delivered()).agg(F.countDistinct("customer_id").alias("_buyers"))
-    rows = (customer_summary.agg(F.count(F.lit(1)).alias("_rows")) if customer_summary is not None
-            else summary_rows(customers))
-    return buyers.crossJoin(F.broadcast(rows)).select(F.abs(F.col("_buyers") - F.col("_rows")).alias("gap"))
-
-
 def rule_suite(as_of: datetime | None = None) -> list[Rule]:
     """The twenty rules: completeness 1-6, validity 7-12, consistency 13-16,
     uniqueness 17-20."""
@@ -130,14 +144,15 @@ def rule_suite(as_of: datetime | None = None) -> list[Rule]:
              lambda t: count_where(email_malformed(c("email")))),
         Rule(12, "orders.order_date not in the future", "validity", "orders",
              lambda t: count_where(c("order_date") > now)),
-        Rule(13, "orders reference a customer", "consistency", "cross",
-             lambda t: orphan_count(t.orders, t.customers, "customer_id")),
-        Rule(14, "orders reference a product", "consistency", "cross",
-             lambda t: orphan_count(t.orders, t.products, "product_id")),
+        Rule(13, "orders reference a customer", "consistency", "references", lambda t: orphans("customer_id"),
+             needs=("orders.customer_id", "customers.customer_id")),
+        Rule(14, "orders reference a product", "consistency", "references", lambda t: orphans("product_id"),
+             needs=("orders.product_id", "products.product_id")),
         Rule(15, "order totals match list price within 1%", "consistency", "cross",
              lambda t: price_mismatches(t.orders, t.products), "WARNING"),
-        Rule(16, "Delivered buyers match customer summary rows", "consistency", "cross",
-             lambda t: buyer_gap(t.orders, t.customers, t.customer_summary), "WARNING"),
+        Rule(16, "Delivered buyers match customer summary rows", "consistency", "references",
+             lambda t: buyer_gap(t.customer_summary), "WARNING",
+             needs=("orders.customer_id", "orders.order_status", "customers.customer_id")),
         Rule(17, "customers.customer_id unique", "uniqueness", "customers", lambda t: surplus_rows("customer_id")),
         Rule(18, "products.product_id unique", "uniqueness", "products", lambda t: surplus_rows("product_id")),
         Rule(19, "orders.order_id unique", "uniqueness", "orders", lambda t: surplus_rows("order_id")),
@@ -150,7 +165,7 @@ def _rule_counts(rules: list[Rule], tables: Tables) -> tuple[list[DataFrame], di
     that cannot be planned.
 
     Row rules of one table become one aggregate over that table, exploded into
-    one row per rule; cross-table rules are one small job each.
+    one row per rule, and so do the rules on :func:`references`.
     """
     parts: list[DataFrame] = []
     errors: dict[int, str] = {}
@@ -158,6 +173,10 @@ def _rule_counts(rules: list[Rule], tables: Tables) -> tuple[list[DataFrame], di
     grouped: dict[str, list[tuple[Rule, Column]]] = {}
     for rule in rules:
         try:
+            for table, column in (need.split(".") for need in rule.needs):
+                getattr(tables, table).select(column)       # analysis only, as below
+            if rule.table == "references" and "references" not in by_table:
+                by_table["references"] = references(tables)
             if rule.table == "cross":
                 df = rule.count(tables)
                 parts.append(df.select(F.lit(rule.rule_id).alias("rule_id"),
@@ -289,11 +308,10 @@ def validation_gate(tables: Tables) -> DataFrame:
         (count_where(c("order_id").isNull()) + count_where(c("total_amount").isNull())).alias("req"),
         count_where(c("total_amount") <= 0).alias("types"),
         surplus_rows("order_id").alias("uniq"))
-    fk_c = orphan_count(tables.orders, tables.customers, "customer_id").withColumnRenamed("orphans", "fk_c")
-    fk_p = orphan_count(tables.orders, tables.products, "product_id").withColumnRenamed("orphans", "fk_p")
+    lost = references(tables).agg(orphans("customer_id").alias("fk_c"), orphans("product_id").alias("fk_p"))
     parts = [cust.select([F.col(x).alias(f"c_{x}") for x in cust.columns]),
              prod.select([F.col(x).alias(f"p_{x}") for x in prod.columns]),
-             orde.select([F.col(x).alias(f"o_{x}") for x in orde.columns]), fk_c, fk_p]
+             orde.select([F.col(x).alias(f"o_{x}") for x in orde.columns]), lost]
     wide = parts[0]
     for p in parts[1:]:
         wide = wide.crossJoin(F.broadcast(p))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import MONEY, exact_mean, is_delivered, r2
-from tillroll.operators.quality import orphan_count
+from tillroll.operators.quality import Tables, orphans, references
 
 
 def _side_by_side(*rows: DataFrame) -> DataFrame:
@@ -194,7 +194,8 @@ def verify_load(customers: DataFrame, products: DataFrame, orders: DataFrame) ->
         products.agg(F.count(F.lit(1)).alias("products")),
         orders.agg(F.count(F.lit(1)).alias("orders"),
                    F.coalesce(F.sum("total_amount"), F.lit(0)).cast(MONEY).alias("total_revenue")),
-        orphan_count(orders, customers, "customer_id").withColumnRenamed("orphans", "orphan_customer_orders"),
-        orphan_count(orders, products, "product_id").withColumnRenamed("orphans", "orphan_product_orders"))
+        references(Tables(customers, products, orders)).agg(
+            orphans("customer_id").alias("orphan_customer_orders"),
+            orphans("product_id").alias("orphan_product_orders")))
     return counts.select("customers", "products", "orders", "orphan_customer_orders",
                          "orphan_product_orders", "total_revenue")

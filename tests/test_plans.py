@@ -8,7 +8,9 @@ from tillroll.operators.current import current_rows
 from tillroll.operators.quality import run_checks
 from tillroll.plans import quality, reports
 from tillroll.plans.common import Shop
+from tillroll.schemas import FEED_SCHEMAS
 from tillroll.sources.tables import stored_orders
+from tillroll.streaming.ingest import ingest_batch
 
 
 def plan_text(df) -> str:
@@ -83,9 +85,9 @@ def test_top_values_keep_k_rows_per_task(spark, sf001):
 
 
 def test_stream_cuts_stored_ids_to_the_micro_batch(spark, sf001):
-    from tillroll.schemas import FEED_SCHEMAS
-    from tillroll.streaming.ingest import ACCEPTED_SCHEMA, ingest_batch
     feed = spark.read.schema(FEED_SCHEMAS["purchase_feed"]).parquet(f"{sf001}/purchase_feed.parquet")
-    accepted, _ = ingest_batch(feed, stored_orders(spark, sf001), spark.createDataFrame([], ACCEPTED_SCHEMA))
-    text = plan_text(accepted)
-    assert "LeftSemi" in text
+    accepted, _ = ingest_batch(feed, stored_orders(spark, sf001))
+    assert "LeftSemi" in plan_text(accepted)
+    stored = [scan for scan in scans(accepted) if "purchases.parquet" in scan]
+    assert len(stored) == 1 and "ReadSchema: struct<order_id:bigint>" in stored[0]
+    assert "PushedFilters: [Or(" in stored[0]       # one of the ranges of the micro-batch's ids

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 
 from comparing import compare_with_sql
+from tillroll.operators.quality import rule_suite, run_checks
 from tillroll.plans import quality
 from tillroll.plans import quality_sql as sql
+from tillroll.plans.common import Shop
 
 CASES = [
     ("run_checks", sql.RUN_CHECKS_SQL, True),
@@ -64,3 +68,13 @@ def test_approx_distinct_within_five_percent(spark, request, folder):
             assert est == 0
         else:
             assert abs(est - row.unique_values) <= 0.05 * row.unique_values, (key, est, row.unique_values)
+
+
+def test_buyer_rule_counts_a_stored_summary(spark, odd):
+    """With a summary of one row fewer than the customers have, the gap changes by one."""
+    stored = Shop(spark, odd).stored_tables()
+    rule = [r for r in rule_suite() if r.rule_id == 16]
+    summary = stored.customers.select("customer_id").distinct()
+    gaps = [run_checks(replace(stored, customer_summary=rows), rule).first().actual
+            for rows in (None, summary, summary.limit(summary.count() - 1))]
+    assert gaps[0] == gaps[1] and abs(gaps[1] - gaps[2]) == 1

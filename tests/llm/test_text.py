@@ -7,6 +7,7 @@ import random
 from datetime import datetime
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tillroll.llm import (decontamination, language, packing, quality, revisits, token_count, url_filter)
@@ -112,6 +113,28 @@ def test_every_language_is_learnt(spark, monkeypatch):
     assert len(language.fit_languages(labelled)) == 1200
 
 
+def test_languages_hold_few_texts_at_a_time(spark, monkeypatch):
+    """However many rows arrive at once, features are made for at most 500 of them."""
+    def features(texts, make=language.features):
+        assert len(texts) <= 500
+        return make(texts)
+
+    rows = spark.range(3000, numPartitions=1).selectExpr(
+        "id as doc_id", "concat(if(id % 2 = 0, 'the house of water ', 'der die und haus '), id) as text",
+        "if(id % 2 = 0, 'en', 'de') as lang")
+    model = language.fit_languages(rows, per_language=50)
+    sent = []
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda df, run, schema: sent.append((df.columns, run)))
+    language.predict_languages(rows, model, ["doc_id", "text"])
+    (columns, run), = sent
+    assert columns == ["doc_id", "text"]        # no second copy of the texts
+    monkeypatch.setattr(language, "features", features)
+    batch = pa.RecordBatch.from_pylist([r.asDict() for r in rows.select("doc_id", "text").collect()])
+    found = [row for part in run(iter([batch])) for row in part.to_pylist()]
+    assert [r["doc_id"] for r in found] == list(range(3000))
+    assert all(r["lang_pred"] == ("de" if r["doc_id"] % 2 else "en") for r in found)
+
+
 def test_grades_on_held_out_documents(spark):
     """Made-up texts: plain words, shouting, and insults, graded 2, 1 and 0."""
     rng = random.Random(4)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.shared import settle, shingles, word_hashes
+from tillroll.llm.shared import settle, shingles, slices, word_hashes
 
 #: Words in the shortest run that counts as copied.
 SEED = 5
@@ -105,7 +105,7 @@ def _finder(words_with_bits: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]],
     """Keep documents that hold a run the bitmap knows, cut down to such stretches."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap = words_with_bits
-        for batch in batches:
+        for batch in slices(batches):
             keep, stretches, runs = [], [], []
             for i, text in enumerate(batch.column("text").to_pylist()):
                 words = word_hashes(text)

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.llm.shared import slices
+
 #: Languages by family; a language listed nowhere is a family of its own.
 FAMILIES = {
     "germanic": ["da", "de", "en", "nl", "no", "sv"],
@@ -126,18 +128,20 @@ def fit_languages(labelled: DataFrame, per_language: int = 800, most: int = 8000
               .groupBy("doc_id", "lang").agg(F.min("text").cast("binary").alias("text")))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = features(batch.column("text").to_pylist()).astype(np.float16)
+        for part in slices(batches):
+            rows = features(part.column("text").to_pylist()).astype(np.float16)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("lang"), pa.array([r.tobytes() for r in rows], pa.binary())], ["lang", "x"])
+                [part.column("lang"), pa.array([r.tobytes() for r in rows], pa.binary())], ["lang", "x"])
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         langs, rows = [], []
         for batch in batches:
             langs += batch.column("lang").to_pylist()
-            rows += [np.frombuffer(x.as_buffer(), np.float16).astype(np.float32) for x in batch.column("x")]
+            rows += [np.frombuffer(x.as_buffer(), np.float16) for x in batch.column("x")]
         if rows:
-            model = LanguageModel(np.stack(rows), np.array(langs, object), families)
+            x = np.stack(rows, dtype=np.float32, casting="safe")
+            rows.clear()
+            model = LanguageModel(x, np.array(langs, object), families)
             yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
 
     found = (sample.select("lang", "text").mapInArrow(describe, "lang string, x binary")
@@ -155,23 +159,23 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None, carry: list[
     schema = T.StructType([*docs.select(*kept).schema.fields, T.StructField("lang_pred", T.StringType()),
                            T.StructField("score", T.DoubleType())])
 
+    # Texts that are returned anyway are sent to Python once.
+    sent = docs.select(*kept, *([] if "text" in kept else ["text"]))
+    sent_text = sent.columns.index("text")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            langs, scores = [], []
-            texts = batch.column(len(kept)).to_pylist()
-            for at in range(0, len(texts), 500):
-                part = texts[at:at + 500]
-                lang, score = (model.predict(features(part)) if model
-                               else ([UNDETERMINED] * len(part), np.zeros(len(part))))
-                letters = np.array([has_letter(t) for t in part])
-                langs += [name if ok else UNDETERMINED for name, ok in zip(lang, letters)]
-                scores.append(np.where(letters, score, 0.0))
+        for part in slices(batches):
+            texts = part.column(sent_text).cast(pa.binary()).to_pylist()
+            langs, scores = (model.predict(features(texts)) if model
+                             else ([UNDETERMINED] * len(texts), np.zeros(len(texts))))
+            letters = np.array([has_letter(t) for t in texts])
+            langs = [name if ok else UNDETERMINED for name, ok in zip(langs, letters)]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:len(kept)], pa.array(langs, pa.string()),
-                 pa.array(np.concatenate(scores) if scores else [], pa.float64())],
+                [*part.columns[:len(kept)], pa.array(langs, pa.string()),
+                 pa.array(np.where(letters, scores, 0.0), pa.float64())],
                 [*kept, "lang_pred", "score"])
 
-    return docs.select(*kept, F.col("text").cast("binary").alias("_bytes")).mapInArrow(run, schema)
+    return sent.mapInArrow(run, schema)
 
 
 def held_out(doc_id: str = "doc_id", parts: int = 4, part: int = 2) -> Column:

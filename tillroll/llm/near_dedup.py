@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.shared import components, settle, shingle_set
+from tillroll.llm.shared import components, settle, shingle_set, slices
 
 #: Bands of minima; the rows in a band follow from the threshold.
 BANDS = 40
@@ -59,7 +59,7 @@ def _sketcher(k: int, rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
         multipliers = rng.integers(1, 2**31, BANDS * rows, np.uint32) * np.uint32(2) + np.uint32(1)
         mixers = rng.integers(1, 2**63, (BANDS, rows), np.uint64) * np.uint64(2) + np.uint64(1)
         width = -(-BANDS * rows // 32)
-        for batch in batches:
+        for batch in slices(batches):
             sizes, names, bands, bits = [], [], [], []
             for text in batch.column("text").to_pylist():
                 full = shingle_set(text, k)

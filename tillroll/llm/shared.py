@@ -2,29 +2,26 @@
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tillroll.session import run_folder
+from tillroll.sources.files import settle
 
 #: Odd multipliers that mix the hashes of neighbouring words into one hash.
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                  0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], dtype=np.uint64)
 
 
-def settle(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` to the cluster's shared folder and read it back.
-
-    Later steps then start from finished files: they survive the loss of any
-    executor and never repeat the work behind ``df``.
-    """
-    path = f"{run_folder(df.sparkSession, job)}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in parts of at most ``rows``, which bounds what a task holds as Python objects."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
 
 
 def join_counted(rows: DataFrame, groups: DataFrame, key: str, frequent: int = 1000) -> DataFrame:

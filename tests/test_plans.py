@@ -49,6 +49,12 @@ def test_orders_with_one_version_are_read_in_part(spark, sf001):
     assert sum("payment_method" in scan for scan in found) == 1
 
 
+def test_profile_counts_each_column_on_its_own(spark, sf001):
+    columns = [scan.split("ReadSchema: struct<")[1].split(">")[0] for scan in scans(quality.profile_table(spark, sf001))]
+    assert len(columns) == 35 and len({c.split(":")[0] for c in columns}) > 25
+    assert all(c.count(":") == 1 for c in columns)
+
+
 def test_dedupe_limits_rows_before_the_shuffle(spark, sf001):
     text = plan_text(current_rows(stored_orders(spark, sf001), "order_id"))
     assert "WindowGroupLimit" in text

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from tillroll.operators.current import current_rows
+from tillroll.operators import current
+from tillroll.operators.current import current_orders, current_rows
 from tillroll.operators.quality import run_checks
 from tillroll.plans import quality, reports
 from tillroll.plans.common import Shop
@@ -49,6 +50,26 @@ def test_orders_with_one_version_are_read_in_part(spark, sf001):
     assert sum("payment_method" in scan for scan in found) == 1
 
 
+def test_orders_with_one_version_are_not_shuffled(spark, sf001, monkeypatch):
+    """Not even when no table counts as small; with very many repeated keys one shuffle settles all rows."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = current_orders(stored_orders(spark, sf001))
+        text, rows = plan_text(found), sorted(found.collect(), key=str)
+        monkeypatch.setattr(current, "FEW_KEYS", 0)
+        settled = current_orders(stored_orders(spark, sf001))
+        assert "SortMergeJoin" not in text and text.count("BroadcastHashJoin") == 2
+        assert "Join" not in plan_text(settled) and sorted(settled.collect(), key=str) == rows
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_segments_read_the_orders_once(spark, sf001):
+    """The stored buyers stand in for them afterwards."""
+    found = scans(reports.learn_customer_segments(spark, sf001))
+    assert found and not any("purchases.parquet" in scan for scan in found)
+
+
 def test_profile_counts_each_column_on_its_own(spark, sf001):
     columns = [scan.split("ReadSchema: struct<")[1].split(">")[0] for scan in scans(quality.profile_table(spark, sf001))]
     assert len(columns) == 35 and len({c.split(":")[0] for c in columns}) > 25

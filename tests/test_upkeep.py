@@ -5,6 +5,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.custom_checks import CustomCheck
@@ -141,3 +142,9 @@ def test_loads_only_add_files_to_the_orders(spark, odd, tmp_path):
     assert files.items() < now.items()
     assert (stats.rows_before, stats.rows_after) == (before, load_table(spark, out, "orders").count())
     assert load_table(spark, out, "orders").groupBy("order_id").count().where("count > 1").isEmpty()
+
+
+def test_summaries_keep_no_table_in_memory(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(DataFrame, "persist", lambda *_: pytest.fail("whole tables in memory"))
+    written = {r.summary_name: r.rows_written for r in reports.refresh_summaries(spark, sf001, str(tmp_path)).collect()}
+    assert written["customer_summary"] == Shop(spark, sf001).customers.count()

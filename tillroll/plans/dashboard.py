@@ -92,7 +92,7 @@ def incremental_summary_refresh(spark: SparkSession, data_dir: str, out_dir: str
         refresh_summaries(spark, data_dir, earlier, as_of)
     load_all(spark, data_dir, out_dir, as_of)
     old, new = Shop(spark, data_dir, as_of, summary_dir=earlier), Shop(spark, data_dir, as_of, current_dir=out_dir)
-    save_table(new.orders.join(old.orders.select("order_id"), "order_id", "left_anti"), out_dir, "new_orders")
+    save_table(new.orders.join(old.stored_orders.select("order_id"), "order_id", "left_anti"), out_dir, "new_orders")
     added = load_table(spark, out_dir, "new_orders")
     days = [r.day for r in summaries.delivered(added).select(F.to_date("order_date").alias("day")).distinct().collect()]
 

@@ -142,7 +142,6 @@ def enforce_order_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _write_load(spark: SparkSession, result: merge.LoadResult, name: str, out_dir: str) -> DataFrame:
     save_table(result.table, out_dir, name, append=result.append)
-    result.release()
     written = load_table(spark, out_dir, name)
     save_json(result.stats(name, written), out_dir, f"{name}_load_stats")
     return written
@@ -245,7 +244,6 @@ def load_all(spark: SparkSession, data_dir: str, out_dir: str, as_of: datetime |
             result = load(incoming[name], as_of, _decisions(spark, out_dir, name))
             _save_decisions(result, incoming[name], out_dir, name)
             save_table(result.table, out_dir, name, append=result.append)
-            result.release()
             stored[name] = (load_table(spark, out_dir, name), None)
             stats.append(result.stats(name, table(name)))
         except (PySparkException, Py4JJavaError) as error:

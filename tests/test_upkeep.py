@@ -148,3 +148,9 @@ def test_summaries_keep_no_table_in_memory(spark, sf001, tmp_path, monkeypatch):
     monkeypatch.setattr(DataFrame, "persist", lambda *_: pytest.fail("whole tables in memory"))
     written = {r.summary_name: r.rows_written for r in reports.refresh_summaries(spark, sf001, str(tmp_path)).collect()}
     assert written["customer_summary"] == Shop(spark, sf001).customers.count()
+
+
+def test_a_day_of_orders_has_one_file(spark, sf001, tmp_path):
+    loading.incremental_daily_refresh(spark, sf001, out_dir=str(tmp_path))
+    days = [d for d in tmp_path.glob("orders/v_*/order_day=*")]
+    assert len(days) > 100 and all(len(list(d.glob("*.parquet"))) == 1 for d in days)

@@ -356,7 +356,8 @@ def incremental_daily_refresh(spark: SparkSession, data_dir: str, as_of: datetim
     recomputing only the days the new orders touch.
 
     Stored and new orders are each written once, partitioned by order day, and the
-    summary by sale day.  The touched days
+    summary by sale day.  The orders of a day are brought together for that, so each day has few
+    files.  The touched days
     (at most one per calendar day, so a short list) become a partition filter:
     Spark reads only those days' order files, and dynamic partition overwrite
     rewrites only those days of the summary.  Every other day keeps its rows.
@@ -370,12 +371,12 @@ def incremental_daily_refresh(spark: SparkSession, data_dir: str, as_of: datetim
     before.write.mode("errorifexists").partitionBy("sale_date").parquet(summary_path)
     with_day = F.to_date("order_date").alias(ORDER_DAY)
     dated = shop.orders.select("*", with_day)
-    save_table(dated, out_dir, ORDERS.name, partition_by=[ORDER_DAY])
+    save_table(dated.hint("rebalance", F.col(ORDER_DAY)), out_dir, ORDERS.name, partition_by=[ORDER_DAY])
     held = load_table(spark, out_dir, ORDERS.name, schema=dated.schema)
     inserted, _ = merge.new_orders(merge.typed_order_lines(shop.feed(ORDERS), shop.stored_customers,
                                                            shop.stored_products), held, as_of)
     dated = inserted.select("*", with_day)
-    save_table(dated, out_dir, "new_orders", partition_by=[ORDER_DAY])
+    save_table(dated.hint("rebalance", F.col(ORDER_DAY)), out_dir, "new_orders", partition_by=[ORDER_DAY])
     new = load_table(spark, out_dir, "new_orders", schema=dated.schema)
     days = [r[ORDER_DAY] for r in delivered(new).select(ORDER_DAY).distinct().collect()]
     if days:

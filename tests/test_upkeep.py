@@ -12,7 +12,7 @@ from tillroll.operators.custom_checks import CustomCheck
 from tillroll.plans import dashboard, loading, quality, reports
 from tillroll.plans.common import Shop
 from tillroll.schemas import CUSTOMERS, ORDERS, PRODUCTS
-from tillroll.sources.files import load_table
+from tillroll.sources.files import current_folders, load_table, save_table
 
 VIEWS = {"top_customers": "total_spent", "top_products": "total_revenue", "customer_rfm_segments": "monetary",
          "sales_trends_daily": "total_revenue", "monthly_performance": "total_revenue",
@@ -154,3 +154,19 @@ def test_a_day_of_orders_has_one_file(spark, sf001, tmp_path):
     loading.incremental_daily_refresh(spark, sf001, out_dir=str(tmp_path))
     days = [d for d in tmp_path.glob("orders/v_*/order_day=*")]
     assert len(days) > 100 and all(len(list(d.glob("*.parquet"))) == 1 for d in days)
+
+
+def test_runs_are_compared_by_what_they_wrote(spark, sf001, tmp_path):
+    """Rows added to a table and rows of a table written anew."""
+    out, orders = str(tmp_path), Shop(spark, sf001).orders.limit(50).localCheckpoint()
+    save_table(orders, out, "orders")
+    first = current_folders(spark, out, "orders")
+    figures = ["rows_before", "rows_after", "rows_changed"]
+    assert loading._compare_runs(spark, ORDERS, out, first).select(*figures).first() == (50, 50, 0)
+    dearer = orders.limit(3).withColumn("quantity", F.lit(99))
+    save_table(dearer.unionByName(orders.limit(1).withColumn("order_id", F.lit(-1).cast("long"))), out, "orders", append=True)
+    found = loading._compare_runs(spark, ORDERS, out, first)
+    assert found.select(*figures).first() == (50, 54, 3)
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    save_table(orders.withColumn("quantity", F.lit(99)), out, "orders")
+    assert loading._compare_runs(spark, ORDERS, out, first).select(*figures).first() == (50, 50, 50)

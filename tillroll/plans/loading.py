@@ -21,9 +21,9 @@ from tillroll.operators.current import current_orders
 from tillroll.operators.summaries import daily_sales_summary as daily_summary_of
 from tillroll.operators.summaries import delivered
 from tillroll.plans.common import Shop, evaluated
-from tillroll.schemas import CUSTOMERS, ORDER_FILE_COLUMNS, ORDERS, PRODUCTS
+from tillroll.schemas import CUSTOMERS, ORDER_FILE_COLUMNS, ORDERS, PRODUCTS, TableSpec
 from tillroll.session import run_folder, shared_folder
-from tillroll.sources.files import (append_part, load_parts, load_table, read_csv, save_json, save_table,
+from tillroll.sources.files import (append_part, current_folders, load_parts, load_table, read_csv, save_json, save_table,
                                     write_csv)
 
 # --- cleaning ------------------------------------------------------------------------------
@@ -263,6 +263,28 @@ def load_all_batches(spark: SparkSession, data_dir: str, as_of: datetime | None
     return load_all(spark, data_dir, out_dir or run_folder(spark, "load_all"), as_of)
 
 
+def _compare_runs(spark: SparkSession, spec: TableSpec, out_dir: str, earlier: list[str]) -> DataFrame:
+    """One row: rows of a saved table before and after a run, and keys in both whose rows differ.
+
+    ``earlier`` are the folders that held the table before.  Where the run kept them all and added
+    others, their rows are the same by themselves and only those in the added folders can differ.
+    """
+    later = current_folders(spark, out_dir, spec.name)
+    added = [folder for folder in later if folder not in earlier]
+    grown = len(later) == len(earlier) + len(added)
+
+    def rows(folders: list[str], run: str) -> DataFrame:
+        return (spark.read.schema(spec.schema).parquet(*folders)
+                .select(spec.key, F.struct(*spec.columns).alias(run)))
+
+    old, new = rows(earlier, "old"), rows(added if grown and added else later, "new")
+    changed = (old.join(new, spec.key).where(~F.col("old").eqNullSafe(F.col("new")))
+               .agg(F.count(F.lit(1)).alias("rows_changed")))
+    before, after = (spark.read.schema(spec.schema).parquet(*folders).agg(F.count(F.lit(1)).alias(name))
+                     for folders, name in ((earlier, "rows_before"), (later, "rows_after")))
+    return before.crossJoin(after).crossJoin(changed).select(F.lit(spec.name).alias("table_name"), "*")
+
+
 def load_all_batches_rerun(spark: SparkSession, data_dir: str, as_of: datetime | None = None,
                            out_dir: str | None = None) -> DataFrame:
     """Run the whole load twice, the second time on the tables that the first one
@@ -270,18 +292,9 @@ def load_all_batches_rerun(spark: SparkSession, data_dir: str, as_of: datetime |
     out_dir = out_dir or run_folder(spark, "load_twice")
     load_all(spark, data_dir, out_dir, as_of)
     specs = (CUSTOMERS, PRODUCTS, ORDERS)
-    first = {spec.name: load_table(spark, out_dir, spec.name) for spec in specs}
+    first = {spec.name: current_folders(spark, out_dir, spec.name) for spec in specs}
     processed = load_all(spark, data_dir, out_dir, as_of).select("table_name", "rows_processed")
-    found = []
-    for spec in specs:
-        old, new = (df.select(spec.key, F.struct(*spec.columns).alias(run))
-                    for df, run in ((first[spec.name], "old"), (load_table(spark, out_dir, spec.name), "new")))
-        both = old.join(new, spec.key, "full")
-        found.append(both.agg(
-            F.lit(spec.name).alias("table_name"), F.count("old").alias("rows_before"),
-            F.count("new").alias("rows_after"),
-            F.count_if(F.col("old").isNotNull() & F.col("new").isNotNull() & ~F.col("old").eqNullSafe(F.col("new")))
-            .alias("rows_changed")))
+    found = [_compare_runs(spark, spec, out_dir, first[spec.name]) for spec in specs]
     return (reduce(DataFrame.unionByName, found).join(processed, "table_name")
             .select("table_name", "rows_before", "rows_processed", "rows_after",
                     (F.col("rows_after") - F.col("rows_before")).alias("rows_added"), "rows_changed"))

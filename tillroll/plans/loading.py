@@ -23,8 +23,8 @@ from tillroll.operators.summaries import delivered
 from tillroll.plans.common import Shop, evaluated
 from tillroll.schemas import CUSTOMERS, ORDER_FILE_COLUMNS, ORDERS, PRODUCTS, TableSpec
 from tillroll.session import run_folder, shared_folder
-from tillroll.sources.files import (append_part, current_folders, load_parts, load_table, read_csv, save_json, save_table,
-                                    write_csv)
+from tillroll.sources.files import (append_part, current_folders, load_parts, load_table, read_csv, save_json,
+                                    save_table, write_csv)
 
 # --- cleaning ------------------------------------------------------------------------------
 
